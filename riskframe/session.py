@@ -1,0 +1,30 @@
+"""Starting Spark, and keeping it busy with several jobs at once."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+CONCURRENT_JOBS = 8
+
+
+def get_session(app_name: str = "riskframe") -> SparkSession:
+    """The session for command-line runs. Master, memory and folders come from `spark-submit`."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
+
+
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side and return their results in order.
+
+    The actions inherit the caller's job group, so cancelling the caller cancels them too.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        return list(pool.map(lambda action: action(), inheriting))
