@@ -1,0 +1,35 @@
+"""How rows are spread over tasks when the work per row is heavy."""
+
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+
+_MAX_ROWS_PER_TASK = 2_000_000
+
+
+@contextmanager
+def cached_in_fixed_layout(
+    df: DataFrame, key: str, row_count: int, columns: Sequence[Column | str]
+) -> Iterator[DataFrame]:
+    """Cache `columns` of `df` for an iterative fit, laid out by the unique `key` alone.
+
+    MLlib seeds its random draws per partition. Fixing the partitions and the order within them makes
+    a fit independent of the input's files and of the cluster's size, and lets a lost partition be
+    rebuilt exactly. Each pass pays per row and per partition, so both grow with the square root of
+    the data until the partitions are full.
+    """
+    partitions = max(1, math.isqrt(row_count // 1000), math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    cached = df.repartition(partitions, key).sortWithinPartitions(key).select(*columns).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def on_all_cores(df: DataFrame, key: str) -> DataFrame:
+    """Spread a table of fewer files than there are cores by its `key`; larger tables stay as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if len(df.inputFiles()) < cores else df
