@@ -1,6 +1,6 @@
 """From a model's output to probabilities and decisions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,12 +15,22 @@ _SHRINK = 2.0**-520
 
 
 def log_odds(intercept: Column, terms: Sequence[tuple[Column, Column]]) -> Column:
-    """`intercept` plus the (input, weight) products; never NaN for finite numbers.
+    """`intercept` plus the (input, weight) products; never NaN for finite numbers."""
+    return _without_overflow(intercept, lambda start, product: sum((product(*term) for term in terms), start))
 
-    Huge inputs can overflow to infinities of both signs. The sum is then redone at a smaller scale.
-    """
-    plain = sum((x * weight for x, weight in terms), intercept)
-    shrunk = sum(((x * _SHRINK) * (weight * _SHRINK) for x, weight in terms), F.lit(0.0))
+
+def array_log_odds(intercept: Column, inputs: Column, weights: Column) -> Column:
+    """`log_odds` for arrays of inputs and weights."""
+    return _without_overflow(
+        intercept,
+        lambda start, product: F.aggregate(F.zip_with(inputs, weights, product), start, lambda z, term: z + term),
+    )
+
+
+def _without_overflow(intercept: Column, add_up: Callable[[Column, Callable], Column]) -> Column:
+    """Huge inputs can overflow to infinities of both signs. The sum is then redone at a smaller scale."""
+    plain = add_up(intercept, lambda x, weight: x * weight)
+    shrunk = add_up(F.lit(0.0), lambda x, weight: (x * _SHRINK) * (weight * _SHRINK))
     return F.coalesce(finite(plain), shrunk / _SHRINK / _SHRINK + intercept)
 
 

@@ -1 +1 @@
-"""Risk classifiers: fitting them with MLlib, tuning, saving and applying them."""
+"""Risk classifiers: fitting, tuning, saving and applying them."""

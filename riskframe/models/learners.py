@@ -1,4 +1,4 @@
-"""The three model families. An instance is one setting of a family's parameters; MLlib fits it."""
+"""The three model families. An instance is one setting of a family's parameters."""
 
 import math
 from collections.abc import Hashable, Iterator, Sequence
@@ -12,28 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import LABEL, ROW_NO
+from riskframe.models import newton
 from riskframe.models.inputs import feature_values, zero_filled
 from riskframe.models.linear import LinearModel
 from riskframe.models.trees import SCORES, Cut, TreeEnsemble
-from riskframe.operators.layout import cached_in_fixed_layout
+from riskframe.operators.layout import cached, in_fixed_layout
 from riskframe.operators.sampling import CLASSES, FOLD, ClassCounts, Split, balanced_weight
+from riskframe.sources.storage import checkpoint
 
 type Model = LinearModel | TreeEnsemble
 
-_VALUES = "values"
+_KEY, _VALUES = "key", "values"
 # MLlib's deepest tree, which stands in for no limit.
 _MAX_DEPTH = 30
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows as a zero-filled feature array, the label and the fold."""
+    """Training rows as a unique key, a zero-filled feature array, the label and the fold."""
 
     rows: DataFrame
     features: Sequence[str]
     counts: ClassCounts
     seed: int
 
+    @property
+    def row_count(self) -> int:
+        return sum(self.counts.values())
+
     @property
     def has_both_classes(self) -> bool:
         return all(self.counts.values())
@@ -41,25 +47,32 @@ class TrainingSet:
     @property
     def base_rate(self) -> float:
         """The smoothed share of class 1: the best guess when a class is absent and nothing can be learned."""
-        return (self.counts[1] + 1) / (sum(self.counts.values()) + 2)
+        return (self.counts[1] + 1) / (self.row_count + 2)
+
+    def weighted(self, balanced: bool) -> DataFrame:
+        """The feature `values`, the `label` and a `weight` that is 1 unless classes are `balanced`."""
+        weight = balanced_weight(self.counts) if balanced else F.lit(1.0)
+        return self.rows.select(_VALUES, F.col(LABEL).cast("double").alias("label"), weight.alias("weight"))
+
+    def for_mllib(self, balanced: bool, work_per_row: int = 1) -> DataFrame:
+        """The same with a `features` vector, laid out so that the fit is reproducible.
 
-    def for_mllib(self, balanced: bool) -> DataFrame:
-        """`features`, `label` and `weight`. Their metadata spares MLlib the scans that would find their sizes."""
+        MLlib runs hundreds of jobs and ships the rows' whole lineage with each, so that is cut here.
+        The metadata spares it the scans that would find the numbers of features and classes.
+        """
+        laid_out = replace(self, rows=in_fixed_layout(self.rows, _KEY, self.row_count, work_per_row))
         width = {"ml_attr": {"num_attrs": len(self.features)}}
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
-        return self.rows.select(
-            array_to_vector(F.col(_VALUES)).alias("features", metadata=width),
-            F.col(LABEL).cast("double").alias("label", metadata=classes),
-            (balanced_weight(self.counts) if balanced else F.lit(1.0)).alias("weight"),
-        )
+        features = array_to_vector(F.col(_VALUES)).alias("features", metadata=width)
+        label = F.col("label").alias("label", metadata=classes)
+        return checkpoint(laid_out.weighted(balanced).select(features, label, "weight"))
 
 
 @contextmanager
 def training_set(split: Split, features: Sequence[str], seed: int = 42, key: str = ROW_NO) -> Iterator[TrainingSet]:
     """The training side of `split`, cached for as long as models are being fitted to it."""
     values = F.array(*zero_filled(feature_values(split.rows, features)))
-    narrow = split.train.select(key, values.alias(_VALUES), LABEL, FOLD)
-    with cached_in_fixed_layout(narrow, key, split.train_rows, [_VALUES, LABEL, FOLD]) as rows:
+    with cached(split.train.select(F.col(key).alias(_KEY), values.alias(_VALUES), LABEL, FOLD)) as rows:
         yield TrainingSet(rows, features, split.train_counts(), seed)
 
 
@@ -72,25 +85,33 @@ class Logistic:
     balanced: bool = True
 
     def fit(self, data: TrainingSet) -> LinearModel:
-        if not data.has_both_classes:
-            prior = math.log(data.base_rate / (1 - data.base_rate))
-            return LinearModel(data.features, [0.0] * len(data.features), prior)
-        # MLlib averages the loss over the row weights, and those sum to the number of rows.
-        penalty = 1 / (self.c * sum(data.counts.values()))
-        learner = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", maxIter=1000)
-        model = learner.fit(data.for_mllib(self.balanced))
-        return LinearModel(data.features, model.coefficients.toArray().tolist(), model.intercept)
+        return self._fit_each([self.c], data)[0]
 
     def fit_group(self) -> Hashable:
         """Settings with the same group can all be scored from one fit."""
-        return self
+        return self.family, self.balanced
 
-    @staticmethod
-    def score_group(settings: Sequence["Logistic"], data: TrainingSet, held_out: DataFrame) -> DataFrame:
-        """Fit once on `data` and add `SCORES`, one per setting of a group, to `held_out` training rows."""
-        values = [F.col(_VALUES)[place] for place in range(len(data.features))]
-        probability = settings[0].fit(data).probability(values)
-        return held_out.withColumn(SCORES, F.array_repeat(probability, len(settings)))
+    def score_group(self, settings: Sequence["Logistic"], data: TrainingSet, held_out: DataFrame) -> DataFrame:
+        """Fit once on `data` and add `SCORES`, one per setting of this group, to `held_out` training rows."""
+        models = self._fit_each([setting.c for setting in settings], data)
+        return held_out.withColumn(SCORES, F.array(*(model.array_probability(F.col(_VALUES)) for model in models)))
+
+    def _fit_each(self, c_values: Sequence[float], data: TrainingSet) -> list[LinearModel]:
+        width = len(data.features)
+        if not data.has_both_classes:
+            fits = [[0.0] * width + [math.log(data.base_rate / (1 - data.base_rate))]] * len(c_values)
+        elif width <= newton.MAX_WIDTH:
+            fits = newton.fit_logistic(data.weighted(self.balanced), width, [1 / c for c in c_values]).tolist()
+        else:
+            fits = [self._fit_wide(c, data) for c in c_values]
+        return [LinearModel(data.features, weights, intercept) for *weights, intercept in fits]
+
+    def _fit_wide(self, c: float, data: TrainingSet) -> list[float]:
+        # MLlib averages the loss over the row weights, and those sum to the number of rows.
+        penalty = 1 / (c * data.row_count)
+        learner = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", maxIter=1000)
+        model = learner.fit(data.for_mllib(self.balanced))
+        return [*model.coefficients.toArray().tolist(), model.intercept]
 
 
 @dataclass(frozen=True)
@@ -114,14 +135,13 @@ class Forest:
         learner = RandomForestClassifier(
             numTrees=self.tree_count, maxDepth=self.cut.depth, weightCol="weight", cacheNodeIds=True, seed=data.seed
         )
-        model = learner.fit(data.for_mllib(self.balanced))
+        model = learner.fit(data.for_mllib(self.balanced, work_per_row=4))
         return TreeEnsemble.from_mllib(spark, model, data.features).without_splits_under(self.min_split)
 
     def fit_group(self) -> Hashable:
         return self.family, self.balanced
 
-    @staticmethod
-    def score_group(settings: Sequence["Forest"], data: TrainingSet, held_out: DataFrame) -> DataFrame:
+    def score_group(self, settings: Sequence["Forest"], data: TrainingSet, held_out: DataFrame) -> DataFrame:
         cuts = [setting.cut for setting in settings]
         trees, depths, min_splits = zip(*cuts)
         largest = replace(settings[0], tree_count=max(trees), max_depth=max(depths), min_split=min(min_splits))
@@ -147,8 +167,7 @@ class Boosting:
     def fit_group(self) -> Hashable:
         return self.family, self.learning_rate, self.max_depth
 
-    @staticmethod
-    def score_group(settings: Sequence["Boosting"], data: TrainingSet, held_out: DataFrame) -> DataFrame:
+    def score_group(self, settings: Sequence["Boosting"], data: TrainingSet, held_out: DataFrame) -> DataFrame:
         longest = max(settings, key=lambda setting: setting.stages)
         return longest.fit(data).score_cuts(held_out, F.col(_VALUES), [Cut(setting.stages) for setting in settings])
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import PROBABILITY
-from riskframe.functions.risk import log_odds, sigmoid
+from riskframe.functions.risk import array_log_odds, log_odds, sigmoid
 from riskframe.models.inputs import feature_values, zero_filled
 from riskframe.sources.small import small_table
 
@@ -25,9 +25,14 @@ class LinearModel:
         terms = [(value, F.lit(weight)) for value, weight in zip(values, self.weights, strict=True)]
         return sigmoid(log_odds(F.lit(self.intercept), terms))
 
+    def array_probability(self, values: Column) -> Column:
+        """The same for an array of values. The expression stays small however many features there are."""
+        return sigmoid(array_log_odds(F.lit(self.intercept), values, F.lit(list(self.weights)).cast("array<double>")))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `risk_probability`. Missing features count as 0, as they did in training."""
-        return rows.withColumn(PROBABILITY, self.probability(zero_filled(feature_values(rows, self.features))))
+        values = F.array(*zero_filled(feature_values(rows, self.features))).cast("array<double>")
+        return rows.withColumn(PROBABILITY, values).withColumn(PROBABILITY, self.array_probability(F.col(PROBABILITY)))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per feature, and one for the intercept."""

@@ -4,8 +4,7 @@ MLlib does the fitting. It can neither start from given centres nor revive an em
 those two cases run Lloyd's steps as DataFrame aggregates. Only per-cluster sums leave the executors.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.layout import cached_in_fixed_layout
+from riskframe.operators.layout import in_fixed_layout
 
 MAX_STEPS = 300
 
@@ -115,10 +114,8 @@ def _squared_error(clusters: Sequence[Cluster]) -> float:
     return sum(cluster.squared_error for cluster in clusters)
 
 
-@contextmanager
-def complete_points(df: DataFrame, key: str, columns: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows of `df` that have all of `columns`, cached for the many passes of a fit."""
+def complete_points(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The rows of `df` that have all of `columns`, as points to cache for a `Space`."""
     complete = df.dropna(subset=list(columns))
-    doubles = [F.col(name).cast("double") for name in columns]
-    with cached_in_fixed_layout(complete, key, complete.count(), doubles) as points:
-        yield points
+    laid_out = in_fixed_layout(complete, key, complete.count(), work_per_row=2)
+    return laid_out.select(*(F.col(name).cast("double") for name in columns))

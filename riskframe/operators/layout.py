@@ -1,32 +1,38 @@
-"""How rows are spread over tasks when the work per row is heavy."""
+"""How rows are spread over tasks for iterative fits and other heavy work."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
+# Starting a task costs about as much as simple work on this many rows.
+_TASK_COST_IN_ROWS = 4_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
-@contextmanager
-def cached_in_fixed_layout(
-    df: DataFrame, key: str, row_count: int, columns: Sequence[Column | str]
-) -> Iterator[DataFrame]:
-    """Cache `columns` of `df` for an iterative fit, laid out by the unique `key` alone.
+def in_fixed_layout(df: DataFrame, key: str, row_count: int, work_per_row: int = 1) -> DataFrame:
+    """Lay `df` out for an iterative fit, by its unique `key` and its size alone.
 
     MLlib seeds its random draws per partition. Fixing the partitions and the order within them makes
     a fit independent of the input's files and of the cluster's size, and lets a lost partition be
-    rebuilt exactly. Each pass pays per row and per partition, so both grow with the square root of
-    the data until the partitions are full.
+    rebuilt exactly. Each pass pays per row and per task, so the number of partitions grows with the
+    square root of the work until they are full.
     """
-    partitions = max(1, math.isqrt(row_count // 1000), math.ceil(row_count / _MAX_ROWS_PER_TASK))
-    cached = df.repartition(partitions, key).sortWithinPartitions(key).select(*columns).persist()
+    balanced = math.isqrt(row_count * work_per_row // _TASK_COST_IN_ROWS)
+    partitions = max(1, balanced, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """`df`, computed in full and kept on the executors. Lost blocks are rebuilt from its lineage."""
+    df.persist()
     try:
-        cached.count()
-        yield cached
+        df.count()
+        yield df
     finally:
-        cached.unpersist()
+        df.unpersist()
 
 
 def on_all_cores(df: DataFrame, key: str) -> DataFrame:

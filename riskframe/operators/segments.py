@@ -20,6 +20,7 @@ from riskframe.functions.times import time_literal
 from riskframe.operators import kmeans, rfm
 from riskframe.operators.encoding import fit_scales
 from riskframe.operators.kmeans import Point
+from riskframe.operators.layout import cached
 from riskframe.operators.skew import join_balanced
 from riskframe.session import run_together
 from riskframe.sources.small import collect_at_most, small_table
@@ -52,7 +53,7 @@ def _doubles(names: Sequence[str]) -> str:
 
 @contextmanager
 def _space(customers: DataFrame, standardise: bool = True) -> Iterator[kmeans.Space]:
-    with kmeans.complete_points(customers, CUSTOMER, RFM) as points:
+    with cached(kmeans.complete_points(customers, CUSTOMER, RFM)) as points:
         deviations = [scale.deviation or 1.0 for scale in fit_scales(points, RFM).values()]
         # One divisor for all three keeps unscaled clusters as they are and MLlib's tolerance meaningful.
         yield kmeans.Space(points, RFM, deviations if standardise else [math.hypot(*deviations)] * len(RFM))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from riskframe.columns import RAW_TYPES, ROW_NO
+from riskframe.operators.layout import cached
 from riskframe.sources import storage
 
 RAW_TRANSACTION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ({ROW_NO: "bigint"} | RAW_TYPES).items())
@@ -52,12 +53,9 @@ def start_batches(
     """Start a job that calls `apply` with each batch and its id. After a stop, the last one can come again."""
 
     def with_cached(batch: DataFrame, batch_id: int) -> None:
-        # Counting reads the whole batch, which stateful operators need even if `apply` skips it.
-        batch.persist().count()
-        try:
+        # Caching reads the whole batch, which stateful operators need even if `apply` skips it.
+        with cached(batch):
             apply(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(with_cached), output_path, interval)
 
