@@ -44,6 +44,11 @@ RAW_TYPES = TRANSACTION_TYPES | {TIME: "string"}
 # A delivery without one of these cannot be used.
 REQUIRED_COLUMNS = (CUSTOMER, FRAUD, TRANSACTION, TIME, VALUE)
 
+# Keys of column metadata: the levels of a one-hot array, and the CSV header of a column that Spark
+# renamed because it differs from another in case alone, as one-hot levels can.
+LEVELS_KEY = "levels"
+HEADER_KEY = "header"
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a step needs."""

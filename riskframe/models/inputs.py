@@ -17,15 +17,25 @@ from riskframe.operators.sampling import FOLD, labelled_rows
 _NOT_FEATURES = (ROW_NO, CUSTOMER, MATRIX_CUSTOMER, LABEL, SPLIT, FOLD)
 
 
+def _by_name(matrix: DataFrame) -> dict[str, Column]:
+    """All entries of `matrix`. A name that repeats, as the level "nan" does beside null, gets a `_`."""
+    available = {}
+    for field in matrix.schema:
+        for name, value in entries(field):
+            while name in available:
+                name += "_"
+            available[name] = value
+    return available
+
+
 def feature_columns(matrix: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     """Everything in `matrix` but keys, label and `exclude`, in column order."""
-    fields = (field for field in matrix.schema if field.name not in (*_NOT_FEATURES, *exclude))
-    return list(dict.fromkeys(name for field in fields for name, _ in entries(field) if name not in exclude))
+    return [name for name in _by_name(matrix) if name not in (*_NOT_FEATURES, *exclude)]
 
 
 def feature_values(matrix: DataFrame, features: Sequence[str]) -> list[Column]:
     """Each of `features` as a double, null where it is missing or not finite."""
-    available = {name: value for field in matrix.schema for name, value in entries(field)}
+    available = _by_name(matrix)
     absent = [name for name in features if name not in available]
     if absent:
         raise MissingColumnsError(f"The model needs features that the input lacks: {', '.join(absent)}")

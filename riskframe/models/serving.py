@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.columns import PROBABILITY, RFM, RISK_CLASS, require_columns
 from riskframe.functions.risk import log_odds, risk_class, sigmoid
 from riskframe.models.linear import LinearModel
+from riskframe.sources import storage
 from riskframe.sources.small import collect_at_most, small_table
 
 VERSION = "model_version"
@@ -45,12 +46,14 @@ class ProductionModel:
         return rows.withColumn(PROBABILITY, probability).withColumn(RISK_CLASS, risk_class(F.col(PROBABILITY)))
 
 
-def publish(spark: SparkSession, path: str, version: int, stage: str, model: LinearModel) -> None:
-    """Append a model of the three raw measures to the table of versions at `path`."""
-    if tuple(model.features) != RFM:
-        raise ValueError(f"Requests carry only {', '.join(RFM)}")
-    row = (version, stage, model.intercept, *model.weights)
-    small_table(spark, [row], _SCHEMA).write.mode("append").parquet(path)
+def publish(spark: SparkSession, path: str, stage: str, model: LinearModel) -> int:
+    """Append a model of the three raw measures to the table of versions at `path`; return its number."""
+    if not isinstance(model, LinearModel) or tuple(model.features) != RFM:
+        raise ValueError(f"Requests are answered by logistic models of exactly {', '.join(RFM)}")
+    earlier = spark.read.schema(_SCHEMA).parquet(path) if storage.exists(spark, path) else small_table(spark, [], _SCHEMA)
+    version = (earlier.agg(F.max(VERSION)).first()[0] or 0) + 1
+    small_table(spark, [(version, stage, model.intercept, *model.weights)], _SCHEMA).write.mode("append").parquet(path)
+    return version
 
 
 def compare_versions(requests: DataFrame, versions: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from riskframe.columns import named
+from riskframe.columns import HEADER_KEY, LEVELS_KEY, named
 from riskframe.functions.numbers import finite, snap_to_zero, varies
 from riskframe.operators.profiling import LEVEL, stack_levels
 from riskframe.operators.quantiles import NAME, finite_columns
@@ -20,7 +20,6 @@ from riskframe.sources.small import collect_at_most
 # Each level is a column of a dense matrix. More than this is an identifier, not a category.
 MAX_LEVELS = 100_000
 NULL_LEVEL_NAME = "nan"
-_LEVELS_KEY = "levels"
 
 type Levels = Sequence[str | None]
 
@@ -77,7 +76,7 @@ def one_hot(name: str, levels: Levels, alias: str) -> Column:
     place = F.coalesce(F.array_position(F.lit(texts).cast("array<string>"), value).cast("int"), F.lit(null_place))
     zeros = F.array_repeat(F.lit(0), len(levels))
     marked = F.concat(F.slice(zeros, 1, place - 1), F.array(F.lit(1)), F.slice(zeros, 1, len(levels) - place))
-    return F.when(place > 0, marked).otherwise(zeros).alias(alias, metadata={_LEVELS_KEY: level_names(levels)})
+    return F.when(place > 0, marked).otherwise(zeros).alias(alias, metadata={LEVELS_KEY: level_names(levels)})
 
 
 def level_names(levels: Levels) -> list[str]:
@@ -88,9 +87,9 @@ def level_names(levels: Levels) -> list[str]:
 def entries(field: StructField) -> list[tuple[str, Column]]:
     """The (name, value) of each entry of a one-hot column, or of any other column itself."""
     column = named(field.name)
-    if _LEVELS_KEY not in field.metadata:
-        return [(field.name, column)]
-    return [(f"{field.name}_{level}", column[place]) for place, level in enumerate(field.metadata[_LEVELS_KEY])]
+    if LEVELS_KEY not in field.metadata:
+        return [(field.metadata.get(HEADER_KEY, field.name), column)]
+    return [(f"{field.name}_{level}", column[place]) for place, level in enumerate(field.metadata[LEVELS_KEY])]
 
 
 def with_column_per_level(matrix: DataFrame) -> DataFrame:

@@ -29,18 +29,20 @@ def decode(requests: DataFrame) -> DataFrame:
     The other statuses are `malformed`, `missing_field` and `not_a_number`.
 
     `from_json` stops reading after the first value and would accept anything behind it. So the body
-    is parsed as the first item of a list whose second item holds the body's own hash, which no body
-    can supply. If that item arrives in its place, the body was exactly one value.
+    is parsed in a list between two seals that hold its own hash, which no body can supply. If the
+    list comes out as seal, item, seal, then the body was exactly one value.
     """
     body, items, seal = F.col("body"), F.col("_envelope.items"), F.col(_SEAL)
-    envelope = F.concat(F.lit('{"items":['), body, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]}'))
+    sealing = F.concat(F.lit(f'{{"{_SEAL}":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"items":['), sealing, F.lit(","), body, F.lit(","), sealing, F.lit("]}"))
     is_one_object = (
         body.rlike(r"\A[ \t\r\n]*+\{")
         & F.col("_envelope.broken").isNull()
-        & (F.size(items) == 2)
-        & (F.get(items, 1)[_SEAL] == seal)
+        & (F.size(items) == 3)
+        & (F.get(items, 0)[_SEAL] == seal)
+        & (F.get(items, 2)[_SEAL] == seal)
     )
-    texts = [F.get(items, 0)[name] for name in RFM]
+    texts = [F.get(items, 1)[name] for name in RFM]
     status = (
         F.when(~is_one_object.eqNullSafe(True), "malformed")
         .when(_any_null(texts), "missing_field")

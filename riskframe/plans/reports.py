@@ -50,14 +50,14 @@ def profile_transactions(spark: SparkSession, input_path: str, output_path: str)
 def report_activity(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Report overall volume, volume by hour of day, and each customer's count, value and fraud rate.
 
-    Writes `overview` and `hourly_volume`, and writes and returns `customers`, with a CSV copy.
+    Writes `dataset_overview` and `hourly_volume`, and writes and returns `customers`, with a CSV copy.
     """
     storage.require_apart(spark, input_path, output_path)
     raw = read_transactions(spark, input_path)
     require_columns(raw, REQUIRED_COLUMNS)
     cleaned = transactions.clean(raw)
     report = {
-        "overview": lambda: transactions.overview(cleaned),
+        "dataset_overview": lambda: transactions.overview(cleaned),
         "hourly_volume": lambda: transactions.volume_by_hour_of_day(cleaned),
         "customers": lambda: transactions.customer_activity(cleaned),
     }

@@ -11,7 +11,7 @@ from riskframe.operators.upkeep import DELIVERY_NO
 from riskframe.plans import features, incremental
 from riskframe.queries import sql
 from riskframe.queries.inputs import SNAPSHOT, delivery, history, location, table
-from riskframe.sources.storage import scratch_path
+from riskframe.sources.storage import scratch_path, write_text
 
 ENRICHED_COLUMNS = (ROW_NO, CUSTOMER, *RFM, "rfm_cluster", LABEL, *behavior.BEHAVIOR_FEATURES, *CYCLICAL_FEATURES)
 
@@ -168,7 +168,7 @@ def transform_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new delivery's matrix, from the saved and reloaded state that was fitted on the history."""
     folder = scratch_path(spark, "features")
     state = f"{folder}/{features.ENCODER}"
-    MatrixEncoder.fit(history(spark, data_dir)).save(spark, state)
+    write_text(spark, state, MatrixEncoder.fit(history(spark, data_dir)).to_json())
     return features.encode_delivery(spark, location(data_dir, "new_transactions"), state, folder)
 
 
@@ -200,6 +200,6 @@ def enrich_new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new delivery, enriched with the saved snapshot and segments of the history."""
     folder = scratch_path(spark, "enrich")
     state = f"{folder}/{features.ENRICHMENT}"
-    Enrichment.fit(history(spark, data_dir), SNAPSHOT).save(spark, state)
+    write_text(spark, state, Enrichment.fit(history(spark, data_dir), SNAPSHOT).to_json())
     enriched = features.enrich_delivery(spark, location(data_dir, "new_transactions"), state, folder)
     return enriched.select(*ENRICHED_COLUMNS)

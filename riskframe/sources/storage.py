@@ -116,9 +116,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def as_json(document: Any) -> str:
+    """Fitted state or settings in a form that people can read. Times become ISO text."""
+    return json.dumps(document, indent=2, default=datetime.isoformat)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Save fitted state or settings in a form that people can read. Times become ISO text."""
-    write_text(spark, path, json.dumps(document, indent=2, default=datetime.isoformat))
+    """Write one small JSON file."""
+    write_text(spark, path, as_json(document))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -15,6 +15,7 @@ from riskframe.sources import storage
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -64,12 +65,17 @@ def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """All fields as text. Files are split among tasks unless a quoted field spans lines."""
     unclosed_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
     spans_lines = not spark.read.text(path).where(unclosed_quote).isEmpty()
-    return spark.read.options(**_CSV_DIALECT, multiLine=spans_lines).csv(path)
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=spans_lines)
+    table = reader.csv(path)
+    headers = zip(table.columns, reader.csv(path, header=False).first() or ())
+    renamed = {name: {HEADER_KEY: header} for name, header in headers if header and header != name}
+    return table.select(*(named(name).alias(name, metadata=renamed.get(name)) for name in table.columns))
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Trim and lower-case the column names and put underscores for spaces."""
-    names = [name.strip().lower().replace(" ", "_") for name in df.columns]
+    headers = (field.metadata.get(HEADER_KEY, field.name) for field in df.schema)
+    names = [header.strip().lower().replace(" ", "_") for header in headers]
     colliding = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if colliding:
         raise ValueError(f"Column names collide once normalised: {', '.join(colliding)}")
@@ -83,7 +89,8 @@ def with_inferred_types(text: DataFrame, declared: Mapping[str, str]) -> DataFra
     if unknown:
         kinds = text.select(*(field_kind(named(name)).alias(name) for name in unknown))
         types.update(zip(unknown, kinds.agg(*(inferred_type(named(name)) for name in unknown)).first()))
-    return text.select(*(parse_field(named(name), types[name]).alias(name) for name in text.columns))
+    typed = (parse_field(named(f.name), types[f.name]).alias(f.name, metadata=f.metadata) for f in text.schema)
+    return text.select(*typed)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
