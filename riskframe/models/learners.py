@@ -161,7 +161,9 @@ class Boosting:
         spark = data.rows.sparkSession
         if not data.has_both_classes:
             return TreeEnsemble.constant(spark, data.features, data.base_rate)
-        learner = GBTClassifier(maxIter=self.stages, stepSize=self.learning_rate, maxDepth=self.max_depth, seed=data.seed)
+        learner = GBTClassifier(
+            maxIter=self.stages, stepSize=self.learning_rate, maxDepth=self.max_depth, seed=data.seed
+        )
         return TreeEnsemble.from_mllib(spark, learner.fit(data.for_mllib(balanced=False)), data.features)
 
     def fit_group(self) -> Hashable:

@@ -50,8 +50,8 @@ def publish(spark: SparkSession, path: str, stage: str, model: LinearModel) -> i
     """Append a model of the three raw measures to the table of versions at `path`; return its number."""
     if not isinstance(model, LinearModel) or tuple(model.features) != RFM:
         raise ValueError(f"Requests are answered by logistic models of exactly {', '.join(RFM)}")
-    earlier = spark.read.schema(_SCHEMA).parquet(path) if storage.exists(spark, path) else small_table(spark, [], _SCHEMA)
-    version = (earlier.agg(F.max(VERSION)).first()[0] or 0) + 1
+    newest = spark.read.parquet(path).agg(F.max(VERSION)).first()[0] if storage.exists(spark, path) else None
+    version = (newest or 0) + 1
     small_table(spark, [(version, stage, model.intercept, *model.weights)], _SCHEMA).write.mode("append").parquet(path)
     return version
 

@@ -132,14 +132,17 @@ class TreeEnsemble:
             scored = scored.withColumn("_leaf_sums", _leaf_sums(arrays, len(self.features), remaining)(values))
             sums = [so_far + F.col("_leaf_sums")[place] for place, so_far in enumerate(sums)]
             trees_done += len(tree_ids)
-        scores = (sigmoid(total) if self.boosted else total / min(cut.trees, trees_done) for cut, total in zip(cuts, sums))
+        means = (total / min(cut.trees, trees_done) for cut, total in zip(cuts, sums))
+        scores = map(sigmoid, sums) if self.boosted else means
         return scored.withColumn(SCORES, F.array(*scores)).drop("_leaf_sums")
 
     def importances(self, top: int = 15) -> DataFrame:
         """The `top` features by their share of the impurity decrease, every tree weighing the same."""
-        gains = self.nodes.where(F.col("feature").isNotNull()).groupBy("tree_id", "feature").agg(F.sum("gain").alias("gain"))
         shares = (
-            gains.withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_id"))))
+            self.nodes.where(F.col("feature").isNotNull())
+            .groupBy("tree_id", "feature")
+            .agg(F.sum("gain").alias("gain"))
+            .withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_id"))))
             .groupBy("feature")
             .sum("share")
         )

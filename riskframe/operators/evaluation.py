@@ -36,14 +36,18 @@ def _usable(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     return labelled_rows(scored).select(*by, *columns).where(F.col(_SCORE).isNotNull())
 
 
+def _total(counts: Column) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def _class_sums() -> list[Column]:
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("positives", "negatives")]
+    return [_total(F.col(name)).alias(name) for name in ("positives", "negatives")]
 
 
 def _cell_sums() -> list[Column]:
     predicted = predicted_class(F.col(_SCORE))
     return [
-        F.coalesce(F.sum(F.when(predicted == guess, F.col("positives" if truth else "negatives"))), F.lit(0)).alias(name)
+        _total(F.when(predicted == guess, F.col("positives" if truth else "negatives"))).alias(name)
         for name, (truth, guess) in CELLS.items()
     ]
 

@@ -100,7 +100,8 @@ def revised_sequences(table: RevisionTable, transactions: DataFrame) -> DataFram
         .agg(last_settled.alias("anchor"))
         .select(*(f"anchor.{name}" for name in inputs), (F.col("anchor")[RUNS] - 1).alias("earlier_runs"))
     )
-    displaced = table.newest(history.where(position > F.col("since"))).select(*inputs, F.struct(*features).alias("stored"))
+    displaced = table.newest(history.where(position > F.col("since")))
+    displaced = displaced.select(*inputs, F.struct(*features).alias("stored"))
     together = anchors.unionByName(displaced, allowMissingColumns=True).unionByName(rows, allowMissingColumns=True)
     earlier_runs = F.col("earlier_runs")
     recomputed = behavior.with_sequence_features(checkpoint(together), earlier_runs=F.coalesce(earlier_runs, F.lit(0)))

@@ -21,7 +21,9 @@ from riskframe.sources.tables import read_matrix, read_parquet, read_transaction
 
 
 def _load(spark: SparkSession, model_path: str, node_table: bool) -> Model:
-    return TreeEnsemble.from_heap_table(read_parquet(spark, model_path)) if node_table else load_model(spark, model_path)
+    if node_table:
+        return TreeEnsemble.from_heap_table(read_parquet(spark, model_path))
+    return load_model(spark, model_path)
 
 
 def score_matrix(

@@ -51,8 +51,10 @@ def _histograms(values: str, bins: int, count_name: str) -> str:
 def _densities(values: str, bins: int) -> str:
     return f"""WITH spans AS (SELECT measure_name, count(x) AS n, min(x) AS lo, max(x) AS hi,
         stddev_samp(x) * pow(n, -0.2) AS h FROM {values} GROUP BY 1 HAVING lo < hi),
-    points AS (SELECT *, lo + point_no * (hi - lo) / 199 AS p FROM (SELECT *, unnest(range(200)) AS point_no FROM spans)),
-    curve AS (SELECT measure_name, point_no, p, n, lo, hi, avg(exp(-pow((p - x) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS d
+    points AS (SELECT *, lo + point_no * (hi - lo) / 199 AS p
+        FROM (SELECT *, unnest(range(200)) AS point_no FROM spans)),
+    curve AS (SELECT measure_name, point_no, p, n, lo, hi,
+            avg(exp(-pow((p - x) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS d
         FROM points JOIN {values} USING (measure_name) GROUP BY ALL)
     SELECT measure_name, point_no::INT AS point_no, p AS x, if(d < 1e-30, 0, d) AS density,
         density * n * (hi - lo) / {bins} AS expected_count FROM curve"""
@@ -92,7 +94,8 @@ def customer_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_activity(spark, location(data_dir, "raw_transactions"), scratch_path(spark, "activity"))
 
 
-ORDERED_PREVIEW_SQL = f"""SELECT (row_number() OVER (ORDER BY customerid NULLS LAST, t NULLS LAST, row_no))::INT AS place,
+ORDERED_PREVIEW_SQL = f"""SELECT
+    (row_number() OVER (ORDER BY customerid NULLS LAST, t NULLS LAST, row_no))::INT AS place,
     row_no, customerid, transactionid, t AS start_time, value FROM {sql.HISTORY} QUALIFY place <= 5"""
 
 
@@ -147,7 +150,8 @@ def _levels(name: str, columns: Sequence[str]) -> str:
     return f"({' UNION ALL '.join(selects)})"
 
 
-CATEGORY_COUNTS_SQL = f"SELECT *, count(*) AS row_count FROM {_levels('raw_transactions', CATEGORICAL_COLUMNS)} GROUP BY ALL"
+CATEGORY_COUNTS_SQL = f"""SELECT *, count(*) AS row_count
+FROM {_levels("raw_transactions", CATEGORICAL_COLUMNS)} GROUP BY ALL"""
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:

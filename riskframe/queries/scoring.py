@@ -81,7 +81,8 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COMPARE_MODEL_VERSIONS_SQL = f"""WITH valid AS MATERIALIZED (FROM ({VALIDATE_REQUESTS_SQL}) WHERE status = 'ok'),
 production AS (SELECT request_id, risk_class FROM {sql.scored("valid")}),
-replayed AS (SELECT model_version, stage, request_id, {sql.PROBABILITY} AS p FROM model_versions LEFT JOIN valid ON true)
+replayed AS (SELECT model_version, stage, request_id, {sql.PROBABILITY} AS p
+    FROM model_versions LEFT JOIN valid ON true)
 SELECT model_version, stage, count(p) AS request_count, avg(p) AS mean_probability,
     count(*) FILTER (p >= 0.5) AS high_risk_count,
     if(bool_or(stage = 'Production') OVER (), count(*) FILTER (p >= 0.5 AND risk_class = 0), NULL) AS newly_high,

@@ -89,10 +89,14 @@ MATRIX_RFM = """(SELECT id__customerid AS customerid,
 FROM model_features WHERE id__customerid IS NOT NULL GROUP BY 1)"""
 
 CLASSIFICATION_METRICS = """
-    count(*) FILTER (is_high_risk = 1 AND score > 0.5) AS tp, count(*) FILTER (is_high_risk = 0 AND score > 0.5) AS fp,
-    count(*) FILTER (is_high_risk = 0 AND score <= 0.5) AS tn, count(*) FILTER (is_high_risk = 1 AND score <= 0.5) AS fn,
-    coalesce((tp + tn) / nullif(count(*), 0), 0) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score,
-    coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score"""
+    count(*) FILTER (is_high_risk = 1 AND score > 0.5) AS tp,
+    count(*) FILTER (is_high_risk = 0 AND score > 0.5) AS fp,
+    count(*) FILTER (is_high_risk = 0 AND score <= 0.5) AS tn,
+    count(*) FILTER (is_high_risk = 1 AND score <= 0.5) AS fn,
+    coalesce((tp + tn) / nullif(count(*), 0), 0) AS accuracy,
+    coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score,
+    coalesce(tp / nullif(tp + fn, 0), 0) AS recall_score,
+    coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score"""
 
 # The Mann-Whitney form of the area, over rows from `with_midranks`.
 ROC_AUC = """(sum(midrank * is_high_risk) - sum(is_high_risk) * (sum(is_high_risk) + 1) / 2)

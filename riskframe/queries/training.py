@@ -28,7 +28,8 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.label_distribution(_matrix(spark, data_dir))
 
 
-TRAINING_FRAME_SQL = """SELECT row_no, is_high_risk::DOUBLE AS label, [if(isfinite(x), x, 0) FOR x IN stored] AS features,
+TRAINING_FRAME_SQL = """SELECT row_no, is_high_risk::DOUBLE AS label,
+    [if(isfinite(x), x, 0) FOR x IN stored] AS features,
     len([1 FOR x IN stored IF NOT coalesce(isfinite(x), false)])::INT AS missing_count
 FROM (SELECT row_no, is_high_risk, list_value(*COLUMNS(* EXCLUDE (row_no, customerid, is_high_risk))) AS stored
     FROM labelled_features WHERE is_high_risk IN (0, 1))"""

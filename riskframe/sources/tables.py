@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.columns import LABEL, MATRIX_CUSTOMER, RAW_TYPES, ROW_NO, named
+from riskframe.columns import HEADER_KEY, LABEL, MATRIX_CUSTOMER, RAW_TYPES, ROW_NO, named
 from riskframe.functions.csv_text import field_kind, inferred_type, parse_field, without_marker
 from riskframe.sources import storage
 
@@ -21,6 +21,8 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_MAX_HEADER_LINES = 1_000
+
 # CSV columns whose type is never guessed.
 _DECLARED_TYPES = RAW_TYPES | {ROW_NO: "bigint", MATRIX_CUSTOMER: "string", LABEL: "int"}
 
@@ -64,14 +66,25 @@ def _read(spark: SparkSession, path: str, normalize: bool) -> DataFrame:
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """All fields as text. Files are split among tasks unless a quoted field spans lines."""
     unclosed_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    spans_lines = not spark.read.text(path).where(unclosed_quote).isEmpty()
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=spans_lines)
+    reader = spark.read.options(**_CSV_DIALECT)
+    if not spark.read.text(path).where(unclosed_quote).isEmpty():
+        reader = reader.options(multiLine=True, lineSep=_record_ending(spark, path))
     table = reader.csv(path)
     headers = zip(table.columns, reader.csv(path, header=False).first() or ())
     renamed = {name: {HEADER_KEY: header} for name, header in headers if header and header != name}
     return table.select(*(named(name).alias(name, metadata=renamed.get(name)) for name in table.columns))
 
 
+def _record_ending(spark: SparkSession, path: str) -> str:
+    """The first line break outside quotes. Spark would take the very first, even from inside a header."""
+    quotes = 0
+    for (line,) in spark.read.text(path, lineSep="\n").take(_MAX_HEADER_LINES):
+        quotes += line.count('"')
+        if quotes % 2 == 0:
+            return "\r\n" if line.endswith("\r") else "\n"
+    raise ValueError(f"The header of {path} has a quote that is never closed")
+
+
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Trim and lower-case the column names and put underscores for spaces."""
     headers = (field.metadata.get(HEADER_KEY, field.name) for field in df.schema)

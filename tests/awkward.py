@@ -24,7 +24,7 @@ _ARROW_TYPES = {
 }
 
 FEATURES = ("num__amount", "num__recency", "num__frequency", "num__monetary", "behavioral__value_zscore")
-_FEATURE_SCHEMA = ", ".join(f"{name} double" for name in FEATURES)
+_MATRIX_SCHEMA = "row_no bigint, " + ", ".join(f"{name} double" for name in FEATURES)
 
 _NON_FINITE = (None, math.nan, math.inf, -math.inf)
 _ODD_TIMES = (
@@ -170,8 +170,8 @@ def write_tables(folder: Path, row_limit: int | None = None) -> str:
         "raw_transactions": (RAW_TRANSACTION_SCHEMA, transactions(300, seed=1)),
         "new_transactions": (RAW_TRANSACTION_SCHEMA, transactions(120, seed=2)),
         "export_files": (FILE_SCHEMA, [(n, "export.csv", text) for n, text in enumerate(FILE_CONTENTS * 2)]),
-        "model_features": (f"row_no bigint, {_FEATURE_SCHEMA}, id__customerid string", _matrix(100, seed=3)),
-        "labelled_features": (f"row_no bigint, {_FEATURE_SCHEMA}, customerid string, is_high_risk int", _matrix(200, 4)),
+        "model_features": (f"{_MATRIX_SCHEMA}, id__customerid string", _matrix(100, seed=3)),
+        "labelled_features": (f"{_MATRIX_SCHEMA}, customerid string, is_high_risk int", _matrix(200, seed=4)),
         "holdout_scores": ("run_id bigint, transactionid string, is_high_risk int, score double", _scores(seed=5)),
         "score_requests": (REQUEST_SCHEMA, requests(60, seed=6)),
         "orders": ("o_custkey bigint, o_orderdate timestamp_ntz, o_totalprice double", orders),
@@ -205,6 +205,11 @@ def write_tables(folder: Path, row_limit: int | None = None) -> str:
     write_table(
         folder / "saved_segments.parquet",
         "cluster_id bigint, " + ", ".join(f"{part}_{m} double" for part in ("centre", "scale") for m in measures),
-        [(9, 60, 5, 300, 30, 10, 500), (4, 60, 5, 300, 30, 10, 500), (2, 5, 8, 400, 20, 10, 400), (0, 0, 90, 0, 9, 9, 99)],
+        [
+            (9, 60, 5, 300, 30, 10, 500),
+            (4, 60, 5, 300, 30, 10, 500),
+            (2, 5, 8, 400, 20, 10, 400),
+            (0, 0, 90, 0, 9, 9, 99),
+        ],
     )
     return str(folder)

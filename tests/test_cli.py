@@ -11,6 +11,8 @@ from riskframe.queries.inputs import location, table
 from riskframe.sources.tables import write_csv
 from tests.comparing import assert_matches_sql, assert_rows
 
+AMOUNT_CHARTS = ["amount_histogram", "amount_density", "amount_box_stats"]
+
 
 def run(*arguments) -> int:
     return cli.main([str(argument) for argument in arguments])
@@ -34,7 +36,7 @@ def test_missing_input_and_missing_columns_give_a_message(spark, awkward_data, t
 @pytest.mark.parametrize(
     ("job", "tables"),
     [
-        ("profile", ["category_counts", "correlation_matrix", "amount_histogram", "amount_density", "amount_box_stats"]),
+        ("profile", ["category_counts", "correlation_matrix", *AMOUNT_CHARTS]),
         ("activity", ["dataset_overview", "hourly_volume"]),
     ],
 )

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.operators import evaluation, quantiles, transactions
 from riskframe.queries import evaluation as evaluation_queries

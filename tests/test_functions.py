@@ -94,7 +94,8 @@ def test_overflowing_terms_still_give_a_probability(spark):
         return risk.sigmoid(risk.log_odds(F.lit(1.0), [(a, F.lit(4.0)), (b, F.lit(-4.0))]))
 
     balanced = pytest.approx(1 / (1 + math.exp(-1)))
-    cases = {(1.5e308, 1e308): 1.0, (1e308, 1.5e308): 0.0, (1e308, 1e308): balanced, (0.0, 175.0): 0.0, (None, 1.0): None}
+    cases = {(1.5e308, 1e308): 1.0, (1e308, 1.5e308): 0.0, (1e308, 1e308): balanced}
+    cases |= {(0.0, 175.0): 0.0, (None, 1.0): None}
     assert evaluate(spark, probability, "a double, b double", cases) == cases
 
 

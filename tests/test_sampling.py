@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import sampling
 from riskframe.queries import training
+from riskframe.queries.inputs import table
 from tests.comparing import assert_rows
 
 class_counts = st.fixed_dictionaries({0: st.integers(0, 10**13), 1: st.integers(0, 10**13)})
 
 
 def labelled(spark, rows):
-    return spark.range(rows).selectExpr("id AS row_no", "CASE id % 7 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE 0 END is_high_risk")
+    label = "CASE id % 7 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE 0 END"
+    return spark.range(rows).selectExpr("id AS row_no", f"{label} AS is_high_risk")
 
 
 @given(class_counts)
@@ -73,5 +75,5 @@ def test_customers_stay_on_one_side(spark, awkward_data, tiny_slices):
     held_out = Counter(row.label for row in customers if row.split_name == "test")
     assert held_out.total() == math.ceil(len(customers) / 5)
     assert held_out == Counter(sampling.held_out_counts(Counter(row.label for row in customers), 0.2))
-    used = spark.read.parquet(f"{awkward_data}/labelled_features.parquet").where("is_high_risk < 2").dropna(subset="customerid")
+    used = table(spark, awkward_data, "labelled_features").where("is_high_risk < 2 AND customerid IS NOT NULL")
     assert_rows(rows.select("row_no"), used.select("row_no"))

@@ -48,7 +48,8 @@ def test_customers_are_clustered_on_standardised_measures(spark, request, data):
 def test_labels_do_not_depend_on_the_partitioning(spark):
     draw = random.Random(0)
     rows = [(f"c{n}", draw.randrange(300), draw.randrange(50), draw.random()) for n in range(9000)]
-    one, other = small_table(spark, rows, CUSTOMERS).coalesce(1), small_table(spark, rows[::-1], CUSTOMERS).repartition(7)
+    one = small_table(spark, rows, CUSTOMERS).coalesce(1)
+    other = small_table(spark, rows[::-1], CUSTOMERS).repartition(7)
     assert_rows(Segmentation.fit(one).assign(one), Segmentation.fit(other).assign(other))
 
 
@@ -100,7 +101,8 @@ def test_enrichment_clusters_unscaled_measures_and_applies_to_later_data(spark,
     def statement(rows):
         customers = sql.rfm(rows, sql.SNAPSHOT_TIME, "transactionid")
         return f"""SELECT row_no, customerid, recency, frequency, monetary, days_since_last, value_zscore,
-            category_change_count, {sql.cyclical()} FROM {sql.behavior(rows)} LEFT JOIN {customers} USING (customerid)"""
+            category_change_count, {sql.cyclical()}
+        FROM {sql.behavior(rows)} LEFT JOIN {customers} USING (customerid)"""
 
     enriched, later = features.enrich_transactions(spark, awkward_data), features.enrich_new_batch(spark, awkward_data)
     assert_proxy_labels(enriched, "rfm_cluster", standardise=False)

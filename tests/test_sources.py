@@ -46,6 +46,15 @@ def test_a_plain_csv_file_gets_clean_names_types_and_row_numbers(spark, tmp_path
     )
 
 
+@pytest.mark.parametrize(("ending", "quoted"), [("\n", "\r\n"), ("\r\n", "\n")])
+def test_a_line_break_in_the_header_is_not_taken_for_the_record_ending(spark, tmp_path, ending, quoted):
+    source = tmp_path / "matrix.csv"
+    source.write_bytes(f'"two{quoted}lines",row_no{ending}1,7{ending}0,8{ending}'.encode())
+    matrix = tables.read_matrix(spark, str(source))
+    assert matrix.columns == [f"two{quoted}lines", "row_no"]
+    assert_rows(matrix, [(1, 7), (0, 8)])
+
+
 def test_colliding_column_names_are_refused(spark, tmp_path):
     source = tmp_path / "data.csv"
     source.write_text("Value,value \n1,2\n")

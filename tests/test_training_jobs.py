@@ -59,16 +59,17 @@ def test_recency_is_among_the_most_important_features(spark, medium_data):
 def test_the_forest_job_records_each_version_and_never_learns_from_test_rows(spark, awkward_data, tmp_path):
     source, models = location(awkward_data, "labelled_features"), f"{tmp_path}/models"
     first = training.train_forest(spark, source, models, grid=SMALL_GRID)
+    cells, curve = (spark.read.parquet(f"{models}/v0001/{name}") for name in ("confusion_matrix", "roc_curve"))
     metrics = spark.read.parquet(f"{models}/v0001/metrics").first()
     assert metrics.roc_auc == pytest.approx(auc(held_out(first)))
     assert metrics.tp == held_out(first).where("is_high_risk = 1 AND predicted_class = 1").count()
     assert Forest(**json.loads(metrics.best_params)) in SMALL_GRID
-    assert spark.read.parquet(f"{models}/v0001/confusion_matrix").agg(F.sum("row_count")).first()[0] == metrics.test_rows
-    assert spark.read.parquet(f"{models}/v0001/roc_curve").agg(F.min("tpr"), F.max("tpr")).first() == (0, 1)
+    assert cells.agg(F.sum("row_count")).first()[0] == metrics.test_rows
+    assert curve.agg(F.min("tpr"), F.max("tpr")).first() == (0, 1)
 
     is_test = F.col("row_no").isin([row.row_no for row in held_out(first).collect()])
-    altered = spark.read.parquet(source).withColumn("num__recency", F.when(is_test, 99.0).otherwise(F.col("num__recency")))
-    altered.repartition(3).write.parquet(f"{tmp_path}/altered")
+    recency = F.when(is_test, 99.0).otherwise(F.col("num__recency"))
+    spark.read.parquet(source).withColumn("num__recency", recency).repartition(3).write.parquet(f"{tmp_path}/altered")
     second = training.train_forest(spark, f"{tmp_path}/altered", models, grid=SMALL_GRID)
     assert Path(models, "v0002", "model.json").exists()
     assert_rows(second.where(~is_test), first.where(~is_test))
@@ -98,7 +99,8 @@ def test_the_comparison_saves_every_family_and_the_champion(spark, small_data, t
     assert all(row.tp + row.fp + row.tn + row.fn == row.test_rows for row in results)
     assert_rows(spark.read.parquet(f"{tmp_path}/results").drop("recorded_at"), results)
     for family in ("logistic_regression", "random_forest", "gradient_boosting"):
-        assert {"model.json", "roc_curve", "confusion_matrix"} <= {path.name for path in (tmp_path / family).glob("*/*")}
+        written = {path.name for path in (tmp_path / family / "v0001").iterdir()}
+        assert {"model.json", "roc_curve", "confusion_matrix"} <= written
     saved = json.loads((tmp_path / "champion/v0001/model.json").read_text())
     assert saved["family"] == champion.model
     assert (tmp_path / "champion/v0001/feature_importance").exists() == (saved["kind"] == "trees")
