@@ -8,12 +8,12 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.columns import MissingColumnsError
 from riskframe.models.serving import NoProductionModelError
 from riskframe.plans import end_to_end, features, incremental, ingest, labels, reports, scoring, training
-from riskframe.session import get_session
 from riskframe.streaming import files, requests, transactions
 
 JOBS: dict[str, Callable] = {
@@ -79,6 +79,17 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(app_name: str) -> SparkSession:
+    """Master, memory and folders come from `spark-submit`."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
@@ -86,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("riskframe").setLevel(logging.INFO)
     name = arguments.pop("job")
     try:
-        result = JOBS[name](get_session(f"riskframe {name}"), **arguments)
+        result = JOBS[name](_session(f"riskframe {name}"), **arguments)
         if isinstance(result, StreamingQuery):
             result.awaitTermination()
     except _USAGE_ERRORS as error:

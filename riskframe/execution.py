@@ -1,10 +1,15 @@
-"""How rows are spread over tasks for iterative fits and other heavy work."""
+"""Steering how Spark runs a plan, never what it computes: layout, caching, filters and concurrency."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CONCURRENT_JOBS = 8
 
 # Starting a task costs about as much as simple work on this many rows.
 _TASK_COST_IN_ROWS = 4_000
@@ -39,3 +44,23 @@ def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     """Spread a table of fewer files than there are cores by its `key`; larger tables stay as they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, key) if len(df.inputFiles()) < cores else df
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """`df.where(condition)` for a condition on columns that are costly to compute.
+
+    Catalyst pushes a filter below a projection by copying the projection's expressions into it, so
+    a parser or a model would run again for each mention. A generator stays where it is put.
+    """
+    once_or_never = F.array_repeat(F.lit(True), condition.cast("int"))
+    return df.withColumn("_kept", F.explode(once_or_never)).drop("_kept")
+
+
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side and return their results in order.
+
+    The actions inherit the caller's job group, so cancelling the caller cancels them too.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        return list(pool.map(lambda action: action(), inheriting))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import LABEL, ROW_NO
+from riskframe.execution import cached, in_fixed_layout
 from riskframe.models import newton
 from riskframe.models.inputs import feature_values, zero_filled
 from riskframe.models.linear import LinearModel
 from riskframe.models.trees import SCORES, Cut, TreeEnsemble
-from riskframe.operators.layout import cached, in_fixed_layout
 from riskframe.operators.sampling import CLASSES, FOLD, ClassCounts, Split, balanced_weight
 from riskframe.sources.storage import checkpoint
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import LABEL, PROBABILITY
+from riskframe.execution import keep_where
 from riskframe.functions.numbers import finite, ratio_or_zero
 from riskframe.functions.risk import predicted_class
 from riskframe.operators.sampling import labelled_rows
@@ -33,7 +34,7 @@ def _usable(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     """One row per usable input row, as a count of 1 under `positives` or `negatives`."""
     label = F.col(LABEL).cast("bigint")
     columns = (finite(F.col(score)).alias(_SCORE), label.alias("positives"), (1 - label).alias("negatives"))
-    return labelled_rows(scored).select(*by, *columns).where(F.col(_SCORE).isNotNull())
+    return keep_where(labelled_rows(scored).select(*by, *columns), F.col(_SCORE).isNotNull())
 
 
 def _total(counts: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.layout import in_fixed_layout
+from riskframe.execution import in_fixed_layout
 
 MAX_STEPS = 300
 

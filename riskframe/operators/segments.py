@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.columns import CLUSTER, CUSTOMER, FRAUD, LABEL, RFM, ROW_NO, named, require_columns
+from riskframe.execution import cached, run_together
 from riskframe.functions.times import time_literal
 from riskframe.operators import kmeans, rfm
 from riskframe.operators.encoding import fit_scales
 from riskframe.operators.kmeans import Point
-from riskframe.operators.layout import cached
 from riskframe.operators.skew import join_balanced
-from riskframe.session import run_together
 from riskframe.sources.small import collect_at_most, small_table
 from riskframe.sources.storage import checkpoint
 

@@ -51,7 +51,8 @@ class Slicing:
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         in_group = Window.partitionBy("position.owner").orderBy("position")
         chosen = (
-            df.sample(stride / slice_rows, seed=0)
+            # Unlike `sample`, a filter is pushed down to the scan, ahead of any parsing.
+            df.where(F.rand(seed=0) < stride / slice_rows)
             .select(uncut._position().alias("position"))
             .withColumn("place", F.row_number().over(in_group))
             .where(F.col("place") % stride == 0)

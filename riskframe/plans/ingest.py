@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import ROW_NO, TIME
-from riskframe.session import run_together
+from riskframe.execution import run_together
 from riskframe.sources import exports, storage
 from riskframe.sources.tables import write_parquet
 

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import AMOUNT, CATEGORY, CHANNEL, FRAUD, REQUIRED_COLUMNS, ROW_NO, require_columns
+from riskframe.execution import run_together
 from riskframe.operators import distributions, profiling, transactions
 from riskframe.operators.quantiles import NAME
-from riskframe.session import run_together
 from riskframe.sources import storage
 from riskframe.sources.tables import read_transactions, write_csv, write_parquet
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import CUSTOMER, PROBABILITY, RISK_CLASS, ROW_NO, TIME, VALUE, require_columns
+from riskframe.execution import on_all_cores
 from riskframe.functions.risk import risk_class
 from riskframe.models.learners import Model
 from riskframe.models.serving import VERSION, ProductionModel
@@ -13,7 +14,6 @@ from riskframe.models.store import load_model
 from riskframe.models.trees import TreeEnsemble
 from riskframe.operators import rfm
 from riskframe.operators.evaluation import Ranking
-from riskframe.operators.layout import on_all_cores
 from riskframe.operators.sampling import labelled_rows
 from riskframe.operators.transactions import clean
 from riskframe.sources import storage

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import RFM
+from riskframe.execution import keep_where
 from riskframe.models import serving
 from riskframe.operators import requests
 from riskframe.plans import scoring
@@ -92,5 +93,5 @@ FROM replayed LEFT JOIN production USING (request_id) GROUP BY model_version, st
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved version, the decisions on the logged requests that would differ from production's."""
-    valid = validate_requests(spark, data_dir).where(F.col("status") == requests.OK).select(*RFM)
+    valid = keep_where(validate_requests(spark, data_dir), F.col("status") == requests.OK).select(*RFM)
     return serving.compare_versions(valid, table(spark, data_dir, "model_versions"))

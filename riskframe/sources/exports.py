@@ -1,13 +1,14 @@
 """CSV exports from branch desks: many small files, each with a header of its own.
 
 A delivery is a table of (`file_id`, `file_name`, `content`). Headers are checked once per file,
-then lines become rows and are typed where they lie, so loading needs no shuffle.
+then lines become rows and are typed where they lie. Only the lines of large files are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import REQUIRED_COLUMNS, TIME, TRANSACTION_TYPES, require_columns
+from riskframe.execution import keep_where
 from riskframe.functions import csv_text
 from riskframe.functions.times import parse_time
 from riskframe.sources import storage
@@ -15,6 +16,10 @@ from riskframe.sources import storage
 FILE_SCHEMA = "file_id bigint, file_name string, content string"
 CSV_FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True, "wholetext": True}
 
+# The lines of a larger file are parsed by many tasks, in blocks.
+LARGE_FILE_BYTES = 2**20
+_LINES_PER_BLOCK = 2_000
+
 
 def read_files(spark: SparkSession, path: str, packed: bool) -> DataFrame:
     """A delivery, either `packed` in a Parquet table or as the CSV files below a folder."""
@@ -53,16 +58,24 @@ def _with_headers(files: DataFrame) -> DataFrame:
 
 def _lines(files: DataFrame) -> DataFrame:
     """One row per line, header included, with its `fields` and its `fault`, if any."""
-    places = {f"{name}_place": F.array_position("names", name).cast("int") - 1 for name in TRANSACTION_TYPES}
+
+    def exploded(some_files: DataFrame) -> DataFrame:
+        places = {f"{name}_place": F.array_position("names", name).cast("int") - 1 for name in TRANSACTION_TYPES}
+        return (
+            _with_headers(some_files)
+            .withColumns({"width": F.size("names"), **places})
+            .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
+            .drop("content", "lines", "header")
+        )
+
+    is_large, block = F.octet_length("content") > LARGE_FILE_BYTES, F.floor(F.col("line_index") / _LINES_PER_BLOCK)
     fault = (
         F.when(F.col("fields").isNull(), "broken_quoting")
         .when(F.size("fields") > F.col("width"), "too_many_fields")
     )
     return (
-        _with_headers(files)
-        .withColumns({"width": F.size("names"), **places})
-        .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
-        .drop("content", "lines", "header")
+        exploded(files.where(~is_large))
+        .unionByName(exploded(files.where(is_large)).repartition("file_id", block))
         .withColumns(
             {
                 "line_no": F.col("line_index") + 1,
@@ -74,8 +87,10 @@ def _lines(files: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_lines(files: DataFrame) -> DataFrame:
-    return _lines(files).where((F.col("status") == "ok") & F.col("is_data"))
+def _data_lines(files: DataFrame, faulty: bool) -> DataFrame:
+    """The faulty or the well-formed data lines of the acceptable files."""
+    wanted = (F.col("status") == "ok") & F.col("is_data") & (F.col("fault").isNotNull() == faulty)
+    return keep_where(_lines(files), wanted)
 
 
 def _field(name: str) -> Column:
@@ -88,7 +103,7 @@ def typed_rows(files: DataFrame, strict_times: bool = False) -> DataFrame:
 
     Fields that do not fit their type become null. With `strict_times`, a bad time stops the load.
     """
-    records = _accepted_lines(files).where(F.col("fault").isNull())
+    records = _data_lines(files, faulty=False)
     text = records.select("file_id", "line_no", *(_field(name).alias(name) for name in TRANSACTION_TYPES))
     return text.withColumns(
         {name: csv_text.parse_field(F.col(name), kind, strict_times) for name, kind in TRANSACTION_TYPES.items()}
@@ -97,15 +112,11 @@ def typed_rows(files: DataFrame, strict_times: bool = False) -> DataFrame:
 
 def quarantined(files: DataFrame) -> DataFrame:
     """What `typed_rows` leaves out, with a `reason` and its whole `text`. A file has no `line_no`."""
-    rejected = (
-        _with_headers(files)
-        .where(F.col("status") != "ok")
-        .select("file_id", "file_name", F.col("status").alias("reason"), F.col("content").alias("text"))
+    rejected = keep_where(_with_headers(files), F.col("status") != "ok").select(
+        "file_id", "file_name", F.col("status").alias("reason"), F.col("content").alias("text")
     )
-    malformed = (
-        _accepted_lines(files)
-        .where(F.col("fault").isNotNull())
-        .select("file_id", "file_name", "line_no", F.col("fault").alias("reason"), F.col("line").alias("text"))
+    malformed = _data_lines(files, faulty=True).select(
+        "file_id", "file_name", "line_no", F.col("fault").alias("reason"), F.col("line").alias("text")
     )
     return malformed.unionByName(rejected, allowMissingColumns=True)
 
@@ -144,8 +155,7 @@ def column_types(files: DataFrame) -> DataFrame:
     # Header lines stay in, without a kind, so that a column with no data still gets its row.
     is_record = F.col("is_data") & F.col("fault").isNull()
     fields = (
-        _lines(files)
-        .where(F.col("status") == "ok")
+        keep_where(_lines(files), F.col("status") == "ok")
         .select(is_record.alias("is_record"), "fields", F.posexplode_outer("names").alias("place", "column_name"))
         .withColumn("text", csv_text.unquote(F.get("fields", F.col("place"))))
         .withColumn("kind", F.when(F.col("is_record"), csv_text.field_kind(F.col("text"))))

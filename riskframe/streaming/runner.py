@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from riskframe.columns import RAW_TYPES, ROW_NO
-from riskframe.operators.layout import cached
+from riskframe.execution import cached
 from riskframe.sources import storage
 
 RAW_TRANSACTION_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ({ROW_NO: "bigint"} | RAW_TYPES).items())

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from riskframe.models.trees import TreeEnsemble
+from riskframe.operators.evaluation import classification_metrics
 from riskframe.operators.features import with_unscaled_features
 from riskframe.queries import features, ingest, profiling, scoring, training
 from riskframe.queries.inputs import SNAPSHOT, history, table
@@ -48,8 +50,11 @@ def test_row_by_row_results_need_no_shuffle_and_no_python(spark, small_data, pla
     assert not shuffles(plan) and "Python" not in plan
 
 
-def test_files_are_parsed_without_a_shuffle(spark, small_data, plan_of):
-    assert not shuffles(plan_of(exports.typed_rows(table(spark, small_data, "export_files"))))
+def test_files_are_split_once_and_only_large_ones_are_shuffled(spark, small_data, plan_of):
+    plan = plan_of(exports.typed_rows(table(spark, small_data, "export_files")))
+    small_files, large_files, _ = plan.split("FileScan")
+    assert not shuffles(small_files) and len(shuffles(large_files)) == 1
+    assert small_files.count(r"\r?\n") == large_files.count(r"\r?\n") == 1
 
 
 def test_the_customer_join_reuses_the_partitioning_of_the_windows(spark, small_data, plan_of):
@@ -73,5 +78,12 @@ def test_the_preview_is_a_top_k(spark, small_data, plan_of):
     assert "TakeOrderedAndProject" in plan and not shuffles(plan)
 
 
-def test_each_request_body_is_parsed_once(spark, small_data, plan_of):
-    assert plan_of(scoring.validate_requests(spark, small_data)).count("from_json") == 1
+@pytest.mark.parametrize("query", [scoring.validate_requests, scoring.compare_model_versions])
+def test_each_request_body_is_parsed_once(spark, small_data, plan_of, query):
+    assert plan_of(query(spark, small_data)).count("from_json") == 1
+
+
+def test_evaluating_a_forest_runs_it_once(spark, small_data, plan_of):
+    forest = TreeEnsemble.from_heap_table(table(spark, small_data, "forest_nodes"))
+    metrics = classification_metrics(forest.score(table(spark, small_data, "labelled_features")))
+    assert plan_of(metrics).count("ArrowEvalPython") == 1

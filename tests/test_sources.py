@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskframe.plans.ingest import load_exports
-from riskframe.sources import storage, tables
+from riskframe.sources import exports, storage, tables
 from riskframe.sources.revisions import REVISION, RevisionTable
 from riskframe.sources.small import TooLargeError, collect_at_most, small_table
 from tests import awkward
@@ -98,6 +98,13 @@ def test_a_folder_of_files_loads_like_the_packed_delivery(spark, awkward_data, t
     assert packed.select("row_no").distinct().count() == packed.count() > 0
 
 
+def test_large_files_load_like_small_ones(spark, awkward_data, monkeypatch):
+    delivery = spark.read.parquet(f"{awkward_data}/export_files.parquet")
+    in_place = exports.typed_rows(delivery)
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 100)
+    assert_rows(exports.typed_rows(delivery), in_place)
+
+
 def test_the_quarantine_gives_reasons_and_a_strict_load_replaces_nothing(spark, awkward_data, tmp_path):
     source = f"{awkward_data}/export_files.parquet"
     loaded = load_exports(spark, source, str(tmp_path), packed=True).count()
