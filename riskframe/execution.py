@@ -9,11 +9,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.sources.storage import file_size
+
 CONCURRENT_JOBS = 8
 
 # Starting a task costs about as much as simple work on this many rows.
 _TASK_COST_IN_ROWS = 4_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
 def in_fixed_layout(df: DataFrame, key: str, row_count: int, work_per_row: int = 1) -> DataFrame:
@@ -40,10 +43,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that a large stage is meant to have."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """Bound the number of tasks that read `df`, since a single task has to merge a sketch from each."""
+    return df.coalesce(4 * parallelism(df.sparkSession))
+
+
 def on_all_cores(df: DataFrame, key: str) -> DataFrame:
-    """Spread a table of fewer files than there are cores by its `key`; larger tables stay as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if len(df.inputFiles()) < cores else df
+    """Spread a table by its `key` if its files are too few and too small to occupy every core."""
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores or (files and len(files) * file_size(spark, files[0]) > cores * _BYTES_PER_SCAN_TASK):
+        return df
+    return df.repartition(cores, key)
 
 
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:

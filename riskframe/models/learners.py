@@ -84,6 +84,11 @@ class Logistic:
     c: float = 1.0
     balanced: bool = True
 
+    @property
+    def parameters(self) -> dict:
+        """The tuned values, under the names that result tables use."""
+        return {"C": self.c}
+
     def fit(self, data: TrainingSet) -> LinearModel:
         return self._fit_each([self.c], data)[0]
 
@@ -124,6 +129,10 @@ class Forest:
     min_split: int = 2
     balanced: bool = False
 
+    @property
+    def parameters(self) -> dict:
+        return {"n_estimators": self.tree_count, "max_depth": self.max_depth, "min_samples_split": self.min_split}
+
     @property
     def cut(self) -> Cut:
         return Cut(self.tree_count, self.max_depth or _MAX_DEPTH, self.min_split)
@@ -157,6 +166,10 @@ class Boosting:
     learning_rate: float = 0.1
     max_depth: int = 3
 
+    @property
+    def parameters(self) -> dict:
+        return {"n_estimators": self.stages, "learning_rate": self.learning_rate, "max_depth": self.max_depth}
+
     def fit(self, data: TrainingSet) -> TreeEnsemble:
         spark = data.rows.sparkSession
         if not data.has_both_classes:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import LABEL, PROBABILITY
-from riskframe.execution import keep_where
+from riskframe.execution import for_sketching, keep_where
 from riskframe.functions.numbers import finite, ratio_or_zero
 from riskframe.functions.risk import predicted_class
+from riskframe.operators.quantiles import even_shares
 from riskframe.operators.sampling import labelled_rows
 from riskframe.operators.skew import bisect, running_totals
 from riskframe.sources.storage import checkpoint
@@ -149,9 +150,9 @@ def approximate_roc_auc(scored: DataFrame, score: str = PROBABILITY, by: Sequenc
     Such a bin holds at most 1/512 of class 1 plus the sketch's error, and half of that is the bound.
     """
     usable = _usable(scored, score, by).withColumn("group", F.struct(F.lit(0), *by))
-    shares = F.expr(f"array({', '.join(f'{step / _AUC_BINS}D' for step in range(1, _AUC_BINS))})")
-    quantiles = F.percentile_approx(_SCORE, shares, _AUC_SKETCH_ACCURACY)
-    edges = checkpoint(usable.where(F.col("positives") == 1).groupBy("group").agg(quantiles.alias("edges")))
+    quantiles = F.percentile_approx(_SCORE, even_shares(_AUC_BINS), _AUC_SKETCH_ACCURACY)
+    class_one = for_sketching(usable.where(F.col("positives") == 1))
+    edges = checkpoint(class_one.groupBy("group").agg(quantiles.alias("edges")))
     if edges.count() > _MAX_BINNED_GROUPS:
         return Ranking.of(scored, score, by).roc_auc()
 

@@ -4,24 +4,29 @@ Spark's `percentile` buffers every distinct value of a group in one place. Here
 ranked with distributed running totals, and read off at the wanted ranks.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import named
+from riskframe.execution import for_sketching
 from riskframe.functions.numbers import finite, varies
 from riskframe.operators.skew import running_totals
+from riskframe.sources.small import collect_at_most, small_table
 from riskframe.sources.storage import checkpoint
 
 NAME = "column_name"
 X = "x"
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_SKETCH_ACCURACY = 10_000
-# Half the width of a bracket, as a share of the rows. From `_SKETCH_ACCURACY` rows up it covers
-# the sketch's rank error and the two neighbouring ranks between which a quartile interpolates.
-_MARGIN = 4 / _SKETCH_ACCURACY
+# A sample of about this many rows suggests where the quartiles lie. It never decides a result.
+_SAMPLE_ROWS = 500_000
+_GRID_STEPS = 500
+_STANDARD_ERRORS = 6
 
 
 def finite_columns(names: Sequence[str]) -> dict[str, Column]:
@@ -35,14 +40,29 @@ def stack(df: DataFrame, measures: Mapping[str, Column], keep: Sequence[str] = (
     return df.select(*keep, F.inline(F.array(*pairs))).where(F.col(X).isNotNull())
 
 
-def quartiles(values: DataFrame, groups: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Per group, the linearly interpolated quartiles of `X`. A row stands for `weight` equal rows."""
+def even_shares(steps: int) -> Column:
+    """The constant array 1/steps, 2/steps, ... that stops short of 1."""
+    return F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps))})")
+
+
+def quartiles(
+    values: DataFrame, groups: Sequence[str], weight: str | None = None, lump_by: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group, the linearly interpolated quartiles of `X`. A row stands for `weight` equal rows.
+
+    Values that agree on `lump_by`, which must keep their order, are counted together and not ranked.
+    A quartile that falls among such values is null.
+    """
+    x, lowest = F.col(X), F.col("lowest")
     copies = F.sum(weight) if weight else F.count("*")
-    counts = checkpoint(values.groupBy(*groups, X).agg(copies.alias("copies")))
-    ranked = running_totals(counts, groups, [F.col(X)], ["copies"])
+    lumps = values.groupBy(*groups, *(lump_by or [x])).agg(
+        copies.alias("copies"), F.min(x).alias("lowest"), varies(x).alias("is_mixed")
+    )
+    ranked = running_totals(checkpoint(lumps), groups, [lowest], ["copies"])
 
     def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("copies_so_far") > rank, F.col(X)))
+        holds_rank = rank.between(F.col("copies_so_far") - F.col("copies"), F.col("copies_so_far") - 1)
+        return F.min(F.when(holds_rank & ~F.col("is_mixed"), lowest))
 
     def quantile(share: float) -> Column:
         rank = share * (F.col("copies_in_all") - 1)
@@ -57,13 +77,13 @@ def describe(
 ) -> DataFrame:
     """Per measure: `value_count`, mean, sample deviation, extremes and exact quartiles, in two scans.
 
-    The first scan takes the moments, the aggregates that `also` gives for the measure's name, and
-    a sketch that brackets each quartile. The second ranks only the values inside the brackets,
-    about one in 400, so almost nothing is shuffled.
+    The first scan takes the moments, the aggregates that `also` gives for the measure's name, and a
+    sample that brackets each quartile (Floyd and Rivest, 1975). The second counts every value but
+    ranks only those inside the brackets. Should a bracket miss, all values are ranked instead.
     """
-    edges = [share + side * _MARGIN for share in QUARTILES.values() for side in (-1, 1)]
 
     def first_look(name: str, x: Column) -> Column:
+        sampled = F.when(F.col("_is_sampled"), x)
         return F.struct(
             F.lit(name).alias(NAME),
             *also(name),
@@ -72,30 +92,49 @@ def describe(
             F.when(varies(x), F.stddev_samp(x)).when(F.count(x) > 1, 0.0).alias("std"),
             F.min(x).alias("minimum"),
             F.max(x).alias("maximum"),
-            F.percentile_approx(x, edges, _SKETCH_ACCURACY).alias("brackets"),
+            F.count(sampled).alias("sample_size"),
+            F.percentile_approx(sampled, even_shares(_GRID_STEPS)).alias("grid"),
         )
 
     aliases = {name: f"_measure{place}" for place, name in enumerate(measures)}
-    measured = df.withColumns({aliases[name]: measure for name, measure in measures.items()})
+    is_sampled = F.rand(seed=0) * df.count() < _SAMPLE_ROWS
+    measured = df.withColumns({"_is_sampled": is_sampled} | {aliases[name]: x for name, x in measures.items()})
     looks = F.array(*(first_look(name, F.col(alias)) for name, alias in aliases.items()))
-    summary = checkpoint(measured.agg(looks.alias("looks")).select(F.inline("looks")))
-
-    # Both broadcast sides have one row per measure.
-    coarse = stack(df, measures).join(F.broadcast(summary), NAME).withColumn(X, _coarsened())
-    described = summary.join(F.broadcast(quartiles(coarse, [NAME])), NAME, "left")
-    return described.select(*summary.drop("maximum", "brackets").columns, *QUARTILES, "maximum")
-
+    summary = measured.agg(looks.alias("looks")).select(F.inline("looks"))
+    statistics = summary.drop("maximum", "sample_size", "grid").columns
+    summary = checkpoint(summary.select(*statistics, "maximum", *_brackets()))
+
+    # `summary` and `found` have one row per measure.
+    values = stack(df, measures)
+    bracketed = quartiles(values.join(F.broadcast(summary), NAME), [NAME], lump_by=_lumps_between_brackets())
+    rows = collect_at_most(bracketed, len(measures), "measures")
+    missed = any(row[name] is None for row in rows for name in QUARTILES)
+    found = quartiles(values, [NAME]) if missed else small_table(df.sparkSession, rows, bracketed.schema)
+    return summary.join(F.broadcast(found), NAME, "left").select(*statistics, *QUARTILES, "maximum")
+
+
+def _brackets() -> list[Column]:
+    """Per quartile, the sample's values well below and above it; infinite where the sample runs out."""
+    margin = F.try_divide(F.lit(_STANDARD_ERRORS * 0.5), F.sqrt("sample_size"))
+
+    def edge(step: Column, beyond: float) -> Column:
+        return F.coalesce(F.get("grid", step.cast("int") - 1), F.lit(beyond))
+
+    return [
+        bound
+        for name, share in QUARTILES.items()
+        for bound in (
+            edge(F.floor((share - margin) * _GRID_STEPS), -math.inf).alias(f"{name}_from"),
+            edge(F.ceil((share + margin) * _GRID_STEPS), math.inf).alias(f"{name}_to"),
+        )
+    ]
 
-def _coarsened() -> Column:
-    """`X` if it lies in a bracket, else the nearest bracket edge below it, or the lowest edge.
 
-    This keeps the order of the values, so every rank that falls in a bracket keeps its value.
-    """
-    x, edges = F.col(X), F.col("brackets")
-    result = F.when(F.col("value_count") < _SKETCH_ACCURACY, x)
-    for low in reversed(range(0, 2 * len(QUARTILES), 2)):
-        result = result.when(x >= edges[low], F.least(x, edges[low + 1]))
-    return result.otherwise(edges[0])
+def _lumps_between_brackets() -> list[Column]:
+    x = F.col(X)
+    is_inside = reduce(or_, (x.between(F.col(f"{name}_from"), F.col(f"{name}_to")) for name in QUARTILES))
+    brackets_below = sum((x > F.col(f"{name}_to")).cast("int") for name in QUARTILES)
+    return [brackets_below.alias("brackets_below"), F.when(is_inside, x).alias("inside")]
 
 
 def approximate_quartiles(
@@ -104,7 +143,7 @@ def approximate_quartiles(
     """Quartiles in one scan, each within `rank_error` (a share of the rows) of its true rank."""
     estimates = F.percentile_approx(X, list(QUARTILES.values()), int(1 / rank_error) + 1)
     return (
-        stack(df, finite_columns(columns), by)
+        stack(for_sketching(df), finite_columns(columns), by)
         .groupBy(*by, NAME)
         .agg(
             F.count("*").alias("value_count"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from riskframe.execution import parallelism
 from riskframe.sources.small import collect_at_most
 
 SLICE = "_slice"
@@ -117,8 +118,7 @@ class Slicing:
 
 def _slice_rows(df: DataFrame, row_count: int) -> int:
     spark = df.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    slices = min(_SLICES_PER_PARTITION * parallelism(spark), _MAX_SLICES)
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     return max(smallest, row_count // slices + 1)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.columns import AMOUNT, CUSTOMER, FRAUD, ROW_NO, TIME, TRANSACTION, VALUE
+from riskframe.execution import for_sketching
 from riskframe.functions.numbers import finite
 from riskframe.functions.times import epoch_seconds, hour_start, is_bad_time, wall_clock
 from riskframe.operators.quantiles import QUARTILES, describe
@@ -110,7 +111,7 @@ def active_customers(transactions: DataFrame, sketch_bits: int = 14) -> DataFram
     """
     # The ids are hashed first because the sketch would skip an empty one.
     sketch = F.theta_sketch_agg(F.xxhash64(CUSTOMER), sketch_bits).alias("customers")
-    known = transactions.where(F.col(CUSTOMER).isNotNull())
+    known = for_sketching(transactions).where(F.col(CUSTOMER).isNotNull())
     days = _volume_by(known, F.col(TIME).cast("date").alias("day"), sketch)
     day = F.col("day").cast("string")
     return (

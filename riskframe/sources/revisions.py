@@ -9,7 +9,6 @@ import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,103 +19,86 @@ from riskframe.sources import storage
 REVISION = "revision"
 
 
-class _Revision(NamedTuple):
-    """A committed write. Its marker and its folder are both named by these fields."""
-
-    number: str
-    kind: str
-    delivery: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return "-".join(self)
-
-
 @dataclass(frozen=True)
 class RevisionTable:
     """A table that grows by deliveries. With `keys` they are upserts; without, appends.
 
-    An upsert writes only the rows that changed, and readers take each key's newest version. After
-    `compact_after` upserts the whole table is written once more, which keeps reads short.
+    An upsert writes only the rows that changed, and readers take each key's newest version. To keep
+    reads short, every 16th write absorbs the 15 before it, every 256th the 255 before it, and so on
+    for the given `fan_in`. A row is thus rewritten only a few times, and the first delivery never.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
-    compact_after: int = 24
+    fan_in: int = 16
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery of this name has been committed."""
-        digest = _digest(delivery)
-        return any(revision.delivery == digest for revision in self._revisions())
+        return storage.matches_any(self.spark, f"{self.path}/commits/*-{_digest(delivery)}-*")
 
     def revision_count(self) -> int:
         """How many deliveries have been committed."""
-        return len(self._revisions())
+        last = storage.last_name(self.spark, f"{self.path}/commits")
+        return _number(last) + 1 if last else 0
 
     def commit(self, delivery: str, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add `rows`, at most one per key, unless this delivery is in the table already."""
         if self.has(delivery):
             return
-        revisions = self._revisions()
-        kind = "changes" if revisions else "full"
-        rows = rows.withColumn(REVISION, F.lit(len(revisions)))
-        if self.keys and len(_since_last_full(revisions)) > self.compact_after:
-            kind, rows = "full", self.newest(self.versions().unionByName(rows))
-        revision = _Revision(f"{len(revisions):010d}", kind, _digest(delivery), uuid.uuid4().hex[:12])
-        folder = self._folder(revision)
-        rows.write.parquet(folder)
-        about = {"delivery": delivery, "notes": dict(notes or {}), "schema": rows.schema.jsonValue()}
-        storage.write_json(self.spark, f"{folder}/_about.json", about)
-        storage.write_text(self.spark, f"{self.path}/commits/{revision.name}", "", replace=False)
+        number, span = self.revision_count(), 1
+        while number and number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        live = self._last_commit()["live"] if number else []
+        kept = [name for name in live if _number(name) <= number - span]
+        rows = rows.withColumn(REVISION, F.lit(number))
+        if absorbed := live[len(kept) :]:
+            rows = rows.unionByName(self._scan(absorbed))
+            rows = self.newest(rows) if self.keys else rows
+
+        # Each attempt has a folder of its own, so nothing is ever overwritten.
+        name = f"{number:010d}-{_digest(delivery)}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/data/{name}")
+        about = {"delivery": delivery, "notes": notes, "live": [*kept, name], "schema": rows.schema.jsonValue()}
+        storage.write_json(self.spark, f"{self.path}/data/{name}/_about.json", about)
+        storage.write_text(self.spark, f"{self.path}/commits/{name}", "")
 
     def read(self) -> DataFrame:
-        """The current rows, each with the `revision` that last wrote it."""
-        full, *changes = self._live()
+        """The current rows, each with the `revision` that last changed it."""
+        base, *changes = self._last_commit()["live"]
         if not (self.keys and changes):
-            return self._scan([full, *changes])
+            return self.versions()
         changed = self._scan(changes)
-        unchanged = self._scan([full]).join(changed, list(self.keys), "left_anti")
+        unchanged = self._scan([base]).join(changed, list(self.keys), "left_anti")
         return self.newest(changed).unionByName(unchanged)
 
     def versions(self) -> DataFrame:
         """Current and superseded rows. Narrowing these before `newest` spares shuffling the table."""
-        return self._scan(self._live())
+        return self._scan(self._last_commit()["live"])
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        """The newest of `versions` per key. Compaction bounds the number of versions of a key."""
+        """The newest of `versions` per key. A key has at most a few dozen versions."""
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(REVISION)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
-    def notes(self) -> dict:
+    def notes(self) -> dict | None:
         """The notes that came with the last commit."""
-        return self._about(self._live()[-1])["notes"]
+        return self._last_commit()["notes"]
 
-    def _revisions(self) -> list[_Revision]:
-        return [_Revision(*name.split("-")) for name in storage.list_names(self.spark, f"{self.path}/commits")]
-
-    def _live(self) -> list[_Revision]:
-        live = _since_last_full(self._revisions())
-        if not live:
+    def _last_commit(self) -> dict:
+        last = storage.last_name(self.spark, f"{self.path}/commits")
+        if last is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return live
-
-    def _folder(self, revision: _Revision) -> str:
-        return f"{self.path}/data/{revision.name}"
-
-    def _about(self, revision: _Revision) -> dict:
-        return storage.read_json(self.spark, f"{self._folder(revision)}/_about.json")
+        return storage.read_json(self.spark, f"{self.path}/data/{last}/_about.json")
 
-    def _scan(self, revisions: Sequence[_Revision]) -> DataFrame:
-        schema = StructType.fromJson(self._about(revisions[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self._folder, revisions))
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._last_commit()["schema"])
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in names))
 
 
 def _digest(delivery: str) -> str:
     return hashlib.sha256(delivery.encode()).hexdigest()[:24]
 
 
-def _since_last_full(revisions: list[_Revision]) -> list[_Revision]:
-    start = max((place for place, revision in enumerate(revisions) if revision.kind == "full"), default=0)
-    return revisions[start:]
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from datetime import datetime
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, which is named by an encoded URI as `DataFrame.inputFiles` gives it."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches the path or glob `pattern`."""
     file_system, location = _locate(spark, pattern)
@@ -68,6 +75,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The last of `list_names`, without fetching the others from the JVM."""
+    file_system, location = _locate(spark, f"{folder}/*")
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def describe_files(spark: SparkSession, pattern: str) -> list[dict]:
     """Name, size and modification time of what matches `pattern`: enough to notice a changed input."""
     file_system, location = _locate(spark, pattern)
@@ -94,10 +108,10 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"The output {output} overlaps the input {source}")
 
 
-def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
-    """Write one small UTF-8 file. Without `replace`, an existing file is an error."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, replace)
+    stream = file_system.create(location)
     try:
         stream.write(bytearray(text.encode()))
     finally:

@@ -60,7 +60,11 @@ def test_a_balanced_join_equals_a_plain_one(skewed):
 
 
 @pytest.mark.parametrize("rows", [1, 2, 4, 9_999, 10_000, 10_001, 120_002])
-def test_quartiles_are_exact_on_both_sides_of_the_bracketing_threshold(spark, rows):
+@pytest.mark.parametrize("brackets", ["sound", "too narrow"])
+def test_quartiles_are_exact_whatever_the_sample_suggests(spark, monkeypatch, rows, brackets):
+    monkeypatch.setattr(quantiles, "_SAMPLE_ROWS", 10_000)
+    if brackets == "too narrow":
+        monkeypatch.setattr(quantiles, "_STANDARD_ERRORS", 0)
     shapes = {"spread": "hash(id) / 7", "sorted": "id * id", "tied": "if(id % 3 = 0, 5, id % 11)", "two": "id % 2"}
     table = spark.range(rows, numPartitions=13).selectExpr(*(f"double({x}) AS {name}" for name, x in shapes.items()))
     values = table.toArrow()

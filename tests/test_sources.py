@@ -125,15 +125,19 @@ def test_the_quarantine_gives_reasons_and_a_strict_load_replaces_nothing(spark,
     )
 
 
-def test_upserts_apply_once_and_survive_compaction(spark, tmp_path):
-    table, expected = RevisionTable(spark, str(tmp_path), ["key"], compact_after=2), {}
+def test_deliveries_apply_once_and_survive_being_absorbed(spark, tmp_path):
+    upserts = RevisionTable(spark, f"{tmp_path}/upserts", ["key"], fan_in=2)
+    appends = RevisionTable(spark, f"{tmp_path}/appends", fan_in=2)
+    delivered = []
     for number in range(6):
-        changes = {key: number for key in (number, number // 2, 0)}
-        expected |= changes
-        table.commit(f"delivery {number}", small_table(spark, changes.items(), "key int, value int"))
-        table.commit("delivery 0", small_table(spark, [(0, -1)], "key int, value int"))
-        assert_rows(table.read().drop(REVISION), expected.items())
-    assert table.revision_count() == 6
+        changes = [(key, number) for key in {number, number // 2, 0}]
+        delivered += changes
+        for table in (upserts, appends):
+            table.commit(f"delivery {number}", small_table(spark, changes, "key int, value int"))
+            table.commit(f"delivery {number // 2}", small_table(spark, [(0, -1)], "key int, value int"))
+        assert_rows(upserts.read().drop(REVISION), dict(delivered).items())
+        assert_rows(appends.read().drop(REVISION), delivered)
+    assert upserts.revision_count() == 6 and upserts.versions().count() < len(delivered)
 
 
 def test_an_interrupted_commit_leaves_no_trace(spark, tmp_path, monkeypatch):

@@ -63,7 +63,7 @@ def test_the_forest_job_records_each_version_and_never_learns_from_test_rows(spa
     metrics = spark.read.parquet(f"{models}/v0001/metrics").first()
     assert metrics.roc_auc == pytest.approx(auc(held_out(first)))
     assert metrics.tp == held_out(first).where("is_high_risk = 1 AND predicted_class = 1").count()
-    assert Forest(**json.loads(metrics.best_params)) in SMALL_GRID
+    assert json.loads(metrics.best_params) in [setting.parameters for setting in SMALL_GRID]
     assert cells.agg(F.sum("row_count")).first()[0] == metrics.test_rows
     assert curve.agg(F.min("tpr"), F.max("tpr")).first() == (0, 1)
 
