@@ -144,7 +144,7 @@ class Forest:
         learner = RandomForestClassifier(
             numTrees=self.tree_count, maxDepth=self.cut.depth, weightCol="weight", cacheNodeIds=True, seed=data.seed
         )
-        model = learner.fit(data.for_mllib(self.balanced, work_per_row=4))
+        model = learner.fit(data.for_mllib(self.balanced, work_per_row=6))
         return TreeEnsemble.from_mllib(spark, model, data.features).without_splits_under(self.min_split)
 
     def fit_group(self) -> Hashable:

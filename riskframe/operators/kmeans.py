@@ -31,14 +31,13 @@ class Cluster(NamedTuple):
 
 def squared_distance(columns: Sequence[str], centre: Point, scale: Point) -> str:
     """SQL for the squared distance of a row to `centre`, each column in units of its `scale`."""
-    offsets = (f"((`{name}` - {at!r}D) / {unit!r}D)" for name, at, unit in zip(columns, centre, scale))
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
+    return " + ".join(f"pow((`{name}` - {at!r}D) / {unit!r}D, 2)" for name, at, unit in zip(columns, centre, scale))
 
 
 def nearest(distances: Sequence[str]) -> Column:
-    """The 0-based place of the smallest of `distances`, the first among equals; null if they are."""
-    candidates = f"array({', '.join(distances)})"
-    return F.expr(f"int(array_position({candidates}, array_min({candidates}))) - 1")
+    """The 0-based place of the smallest of `distances`, the first among equals."""
+    candidates = (f"named_struct('distance', {distance}, 'place', {place})" for place, distance in enumerate(distances))
+    return F.expr(f"array_min(array({', '.join(candidates)})).place")
 
 
 @dataclass(frozen=True)

@@ -37,7 +37,8 @@ def finite_columns(names: Sequence[str]) -> dict[str, Column]:
 def stack(df: DataFrame, measures: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """One row (`keep`..., `NAME`, `X`) for each non-null value of each measure."""
     pairs = (F.struct(F.lit(name).alias(NAME), measure.alias(X)) for name, measure in measures.items())
-    return df.select(*keep, F.inline(F.array(*pairs))).where(F.col(X).isNotNull())
+    stacked = F.array(*pairs).cast(f"array<struct<{NAME}: string, {X}: double>>")
+    return df.select(*keep, F.inline(stacked)).where(F.col(X).isNotNull())
 
 
 def even_shares(steps: int) -> Column:
@@ -73,13 +74,14 @@ def quartiles(
 
 
 def describe(
-    df: DataFrame, measures: Mapping[str, Column], also: Callable[[str], Sequence[Column]] = lambda name: ()
+    df: DataFrame, measures: Mapping[str, Column | None], also: Callable[[str], Sequence[Column]] = lambda name: ()
 ) -> DataFrame:
     """Per measure: `value_count`, mean, sample deviation, extremes and exact quartiles, in two scans.
 
     The first scan takes the moments, the aggregates that `also` gives for the measure's name, and a
     sample that brackets each quartile (Floyd and Rivest, 1975). The second counts every value but
     ranks only those inside the brackets. Should a bracket miss, all values are ranked instead.
+    A measure that is None has no values and gets only the aggregates of `also`.
     """
 
     def first_look(name: str, x: Column) -> Column:
@@ -97,15 +99,16 @@ def describe(
         )
 
     aliases = {name: f"_measure{place}" for place, name in enumerate(measures)}
+    as_doubles = {aliases[name]: F.lit(x).cast("double") for name, x in measures.items()}
     is_sampled = F.rand(seed=0) * df.count() < _SAMPLE_ROWS
-    measured = df.withColumns({"_is_sampled": is_sampled} | {aliases[name]: x for name, x in measures.items()})
+    measured = df.withColumns({"_is_sampled": is_sampled} | as_doubles)
     looks = F.array(*(first_look(name, F.col(alias)) for name, alias in aliases.items()))
     summary = measured.agg(looks.alias("looks")).select(F.inline("looks"))
     statistics = summary.drop("maximum", "sample_size", "grid").columns
     summary = checkpoint(summary.select(*statistics, "maximum", *_brackets()))
 
     # `summary` and `found` have one row per measure.
-    values = stack(df, measures)
+    values = stack(df, {name: x for name, x in measures.items() if x is not None})
     bracketed = quartiles(values.join(F.broadcast(summary), NAME), [NAME], lump_by=_lumps_between_brackets())
     rows = collect_at_most(bracketed, len(measures), "measures")
     missed = any(row[name] is None for row in rows for name in QUARTILES)

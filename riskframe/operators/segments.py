@@ -9,7 +9,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -93,13 +94,14 @@ class Segmentation:
         rows = [(cluster_id, *centre, *scale) for cluster_id, centre, scale in self.segments]
         return small_table(spark, rows, f"{CLUSTER} bigint, {_doubles([*_CENTRES, *_SCALES])}")
 
-    def cluster(self, columns: Sequence[str] = RFM) -> Column:
-        """The id of the segment nearest to the measures in `columns`; null if one of them is."""
+    def cluster(self) -> Column:
+        """The id of the segment nearest to a row's measures; null if one of them is."""
         if not self.segments:
             return F.lit(None).cast("bigint")
-        distances = [kmeans.squared_distance(columns, centre, scale) for _, centre, scale in self.segments]
+        distances = [kmeans.squared_distance(RFM, centre, scale) for _, centre, scale in self.segments]
         ids = F.lit([segment.cluster_id for segment in self.segments]).cast("array<bigint>")
-        return F.get(ids, kmeans.nearest(distances))
+        is_complete = reduce(and_, (F.col(measure).isNotNull() for measure in RFM))
+        return F.when(is_complete, F.get(ids, kmeans.nearest(distances)))
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add each customer's `cluster_id` and `is_high_risk`; a projection, so it works on streams."""

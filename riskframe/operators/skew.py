@@ -20,8 +20,12 @@ from riskframe.sources.small import collect_at_most
 
 SLICE = "_slice"
 
-MIN_SLICE_ROWS_SETTING = "spark.riskframe.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 10_000
+# One task gets through a smaller group faster than slicing it would, whatever its share of the table.
+MIN_HOT_ROWS_SETTING = "spark.riskframe.minHotRows"
+_DEFAULT_MIN_HOT_ROWS = 40_000
+# Without groups there is no other source of parallelism, so slicing starts much earlier.
+_MAX_ROWS_IN_GLOBAL_WINDOW = 1_000
+
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 65_536
 _SAMPLES_PER_SLICE = 32
@@ -44,19 +48,21 @@ class Slicing:
     @classmethod
     def of(cls, df: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> "Slicing":
         """Find the hot groups of `df` and cut them along `order`, which should tell rows apart."""
-        uncut = cls(groups, order)
-        row_count = df.count()
-        slice_rows = _slice_rows(df, row_count)
-        if row_count <= slice_rows:
+        spark, uncut, row_count = df.sparkSession, cls(groups, order), df.count()
+        min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
+        if not groups:
+            min_hot_rows = min(min_hot_rows, _MAX_ROWS_IN_GLOBAL_WINDOW)
+        if row_count <= min_hot_rows:
             return uncut
+        slice_rows = row_count // min(_SLICES_PER_PARTITION * parallelism(spark), _MAX_SLICES) + 1
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        in_group = Window.partitionBy("position.owner").orderBy("position")
+        group = Window.partitionBy("position.owner")
         chosen = (
             # Unlike `sample`, a filter is pushed down to the scan, ahead of any parsing.
             df.where(F.rand(seed=0) < stride / slice_rows)
             .select(uncut._position().alias("position"))
-            .withColumn("place", F.row_number().over(in_group))
-            .where(F.col("place") % stride == 0)
+            .withColumns({"place": F.row_number().over(group.orderBy("position")), "size": F.count("*").over(group)})
+            .where((F.col("place") % stride == 0) & (F.col("size") >= min_hot_rows * stride / slice_rows))
             .select("position.owner", "place", F.to_json("position", _CUT_FORMAT).alias("cut"))
         )
         rows = sorted(collect_at_most(chosen, 2 * _MAX_SLICES, "slices"))
@@ -116,13 +122,6 @@ class Slicing:
         return F.struct(self._owner().alias("owner"), *parts)
 
 
-def _slice_rows(df: DataFrame, row_count: int) -> int:
-    spark = df.sparkSession
-    slices = min(_SLICES_PER_PARTITION * parallelism(spark), _MAX_SLICES)
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    return max(smallest, row_count // slices + 1)
-
-
 def bisect(df: DataFrame, result: str, cut_count: int, reaches: Callable[[int, Column], Column]) -> DataFrame:
     """Count into column `result` how many of `cut_count` sorted cuts each row reaches.
 

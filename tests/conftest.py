@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from riskframe.operators.skew import MIN_SLICE_ROWS_SETTING
+from riskframe.operators.skew import MIN_HOT_ROWS_SETTING
 from tests import awkward
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -32,9 +32,9 @@ def spark() -> SparkSession:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Makes groups of a few rows count as hot, so that small inputs take the paths of large ones."""
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    spark.conf.set(MIN_HOT_ROWS_SETTING, "2")
     yield
-    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    spark.conf.unset(MIN_HOT_ROWS_SETTING)
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ from riskframe.operators import behavior, quantiles
 from riskframe.operators.skew import SLICE, Slicing, join_balanced, running_totals
 from tests.comparing import assert_rows
 
-ROWS = 150_000
+ROWS = 180_000
 
 
 @pytest.fixture(scope="module")
