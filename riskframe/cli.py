@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.columns import MissingColumnsError
 from riskframe.models.serving import NoProductionModelError
 from riskframe.plans import end_to_end, features, incremental, ingest, labels, reports, scoring, training
+from riskframe.sources.storage import OverlapError
 from riskframe.streaming import files, requests, transactions
 
 JOBS: dict[str, Callable] = {
@@ -48,7 +49,7 @@ JOBS: dict[str, Callable] = {
 }
 
 # Mistakes in the input or the locations, which deserve a message and not a stack trace.
-_USAGE_ERRORS = (FileNotFoundError, FileExistsError, MissingColumnsError, NoProductionModelError)
+_USAGE_ERRORS = (FileNotFoundError, FileExistsError, OverlapError, MissingColumnsError, NoProductionModelError)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

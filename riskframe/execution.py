@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from riskframe.sources.storage import file_size
 
-CONCURRENT_JOBS = 8
-
 # Starting a task costs about as much as simple work on this many rows.
 _TASK_COST_IN_ROWS = 4_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_MAX_FITS_AT_ONCE = 32
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
 
@@ -27,9 +26,21 @@ def in_fixed_layout(df: DataFrame, key: str, row_count: int, work_per_row: int =
     rebuilt exactly. Each pass pays per row and per task, so the number of partitions grows with the
     square root of the work until they are full.
     """
+    return df.repartition(_fit_partitions(row_count, work_per_row), key).sortWithinPartitions(key)
+
+
+def _fit_partitions(row_count: int, work_per_row: int = 1) -> int:
     balanced = math.isqrt(row_count * work_per_row // _TASK_COST_IN_ROWS)
-    partitions = max(1, balanced, math.ceil(row_count / _MAX_ROWS_PER_TASK))
-    return df.repartition(partitions, key).sortWithinPartitions(key)
+    return max(1, balanced, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+
+
+def fits_at_once(spark: SparkSession, row_count: int) -> int:
+    """How many fits to run side by side.
+
+    Small fits mostly wait between their jobs, so it takes many to fill the cores. A large one fills
+    them alone, and each further one would only cache another copy of the rows.
+    """
+    return min(_MAX_FITS_AT_ONCE, math.ceil(3 * spark.sparkContext.defaultParallelism / _fit_partitions(row_count)))
 
 
 @contextmanager
@@ -72,11 +83,11 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_kept", F.explode(once_or_never)).drop("_kept")
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     The actions inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         inheriting = [inheritable_thread_target(spark)(action) for action in actions]
         return list(pool.map(lambda action: action(), inheriting))

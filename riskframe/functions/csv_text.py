@@ -25,7 +25,7 @@ _BYTE_ORDER_MARK = "\ufeff"
 def split_lines(content: Column) -> Column:
     """The lines of a file, without line endings or a leading byte order mark."""
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return F.split(text, r"\r?\n")
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column) -> Column:

@@ -29,7 +29,7 @@ CYCLICAL_FEATURES = ("hour_sin", "hour_cos", "weekday_sin")
 
 def parse_time(text: Column) -> Column:
     """The wall clock written in an ISO date or date-time; null for any other text."""
-    return F.nullif(F.regexp_extract(text, _TIME, 1), F.lit("")).try_cast("timestamp_ntz")
+    return F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
 
 
 def is_bad_time(text: Column) -> Column:

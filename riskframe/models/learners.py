@@ -65,7 +65,9 @@ class TrainingSet:
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(CLASSES)}}
         features = array_to_vector(F.col(_VALUES)).alias("features", metadata=width)
         label = F.col("label").alias("label", metadata=classes)
-        return checkpoint(laid_out.weighted(balanced).select(features, label, "weight"))
+        # Short binary fractions add up exactly, so the order in which tasks finish cannot tip a split.
+        weight = (F.rint(F.col("weight") * 2**16) / 2**16).alias("weight")
+        return checkpoint(laid_out.weighted(balanced).select(features, label, weight))
 
 
 @contextmanager

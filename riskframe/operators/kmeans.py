@@ -74,7 +74,8 @@ class Space:
     def _mllib_centres(self, k: int, seed: int) -> list[Point]:
         scaled = F.array(*(F.col(name) / unit for name, unit in zip(self.columns, self.scale)))
         features = self.points.select(array_to_vector(scaled).alias("features"))
-        model = KMeans(k=k, seed=seed, maxIter=MAX_STEPS).fit(features)
+        # The default block solver fails when there are fewer distinct points than clusters.
+        model = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, solver="row").fit(features)
         return [(centre * self.scale).tolist() for centre in model.clusterCenters()]
 
     def _occupied(self, centres: Sequence[Point]) -> list[Cluster]:

@@ -33,7 +33,15 @@ LAST_TIME = "last_time"
 MATRIX_RFM = {measure: f"num__{measure}" for measure in RFM}
 
 # How each total combines with another of the same customer.
-TOTALS = {LAST_TIME: F.max, "row_count": F.sum, "id_count": F.sum, "value_count": F.sum, "value_sum": F.sum}
+TOTALS = {
+    LAST_TIME: F.max,
+    "row_count": F.sum,
+    "id_count": F.sum,
+    "value_count": F.sum,
+    "value_sum": F.sum,
+    "value_min": F.min,
+    "value_max": F.max,
+}
 
 
 class Frequency(StrEnum):
@@ -51,6 +59,8 @@ def customer_totals(transactions: DataFrame, *more: Column, by: Sequence[Column]
         F.count(TRANSACTION if TRANSACTION in transactions.columns else F.lit(None)).alias("id_count"),
         F.count(VALUE).alias("value_count"),
         F.sum(VALUE).alias("value_sum"),
+        F.min(VALUE).alias("value_min"),
+        F.max(VALUE).alias("value_max"),
         *more,
     )
 
@@ -70,7 +80,8 @@ def measures(snapshot: Column, frequency: Frequency = Frequency.ROWS) -> dict[st
     return {
         "recency": whole_days(F.col(LAST_TIME), snapshot),
         "frequency": F.col(frequency.value),
-        "monetary": F.try_divide("value_sum", "value_count"),
+        # The bounds make the mean of equal values exact. Standardising would blow up an error in the last digit.
+        "monetary": F.least(F.greatest(F.try_divide("value_sum", "value_count"), "value_min"), "value_max"),
     }
 
 
@@ -90,7 +101,7 @@ def customer_rfm(
     The transactions are scanned once: the totals are checkpointed if they also have to give the
     snapshot, or if the result will be `reused`.
     """
-    totals = customer_totals(transactions).select(CUSTOMER, LAST_TIME, frequency.value, "value_count", "value_sum")
+    totals = customer_totals(transactions).drop(*(other.value for other in Frequency if other != frequency))
     if reused or snapshot is None:
         totals = checkpoint(totals)
     return with_measures(totals, snapshot or latest_time(totals), frequency).select(CUSTOMER, *RFM)

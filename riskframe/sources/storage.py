@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class OverlapError(ValueError):
+    """A job's output lies in its input, or the other way about."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data, which every executor can reach and which outlives them."""
     context = spark.sparkContext
@@ -105,7 +109,7 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Stop if `source` and `output` overlap, since writing would then change the input."""
     one, other = (_locate(spark, path)[1].toString().rstrip("/") + "/" for path in (source, output))
     if one.startswith(other) or other.startswith(one):
-        raise ValueError(f"The output {output} overlaps the input {source}")
+        raise OverlapError(f"The output {output} overlaps the input {source}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -54,7 +54,7 @@ def test_files_are_split_once_and_only_large_ones_are_shuffled(spark, small_data
     plan = plan_of(exports.typed_rows(table(spark, small_data, "export_files")))
     small_files, large_files, _ = plan.split("FileScan")
     assert not shuffles(small_files) and len(shuffles(large_files)) == 1
-    assert small_files.count(r"\r?\n") == large_files.count(r"\r?\n") == 1
+    assert small_files.count("split(replace(") == large_files.count("split(replace(") == 1
 
 
 def test_the_customer_join_reuses_the_partitioning_of_the_windows(spark, small_data, plan_of):

@@ -61,6 +61,12 @@ def test_every_distinct_point_gets_a_cluster_even_among_many_copies(spark, disti
     assert {row.k for row in count_sweep(customers, [2, 3, 4]).collect()} == set(range(2, distinct + 1))
 
 
+@pytest.mark.parametrize("point", [(0, 0, 0.0), (0, 1, 25.0)])
+def test_a_lone_customer_is_its_own_risky_segment(spark, point):
+    customers = small_table(spark, [("only", *point)], CUSTOMERS)
+    assert_rows(Segmentation.fit(customers).assign(customers), [("only", *point, 0, 1)])
+
+
 def test_frequency_and_money_only_break_ties_in_recency(spark):
     customers = small_table(spark, [("a", 5, 2, 1.0), ("b", 9, 3, 1.0), ("c", 9, 1, 8.0)], CUSTOMERS)
     flagged = Segmentation.fit(customers).assign(customers).where("is_high_risk = 1")
