@@ -121,7 +121,8 @@ def test_labelled_transactions_keep_every_row_and_column(spark, awkward_data, ti
     raw = table(spark, awkward_data, "raw_transactions")
     assert_proxy_labels(labels.label_transactions(spark, f"{awkward_data}/raw_transactions.parquet", str(tmp_path)))
     written = spark.read.parquet(f"{tmp_path}/labelled")
-    assert_rows(written.drop("cluster_id", "is_high_risk"), raw)
+    assert written.columns == [*raw.columns, *RFM, "cluster_id", "is_high_risk"]
+    assert_rows(written.select(*raw.columns), raw)
     assert read_matrix(spark, f"{tmp_path}/labelled.csv").columns == [*raw.columns, "cluster_id", "is_high_risk"]
 
     report = json.loads(Path(tmp_path, "label_report.json").read_text())
