@@ -15,6 +15,7 @@ from riskframe.operators.behavior import BEHAVIOR_FEATURES, GAP, RUNS
 from riskframe.operators.skew import join_balanced
 from riskframe.sources.revisions import REVISION, RevisionTable
 from riskframe.sources.storage import checkpoint
+from riskframe.sources.tables import stage
 
 CLOCK = "latest_time"
 DELIVERY_NO = "delivery_no"
@@ -75,7 +76,7 @@ def revised_behavior(table: RevisionTable, transactions: DataFrame) -> DataFrame
 
     earlier = table.newest(_rows_of(table, rows.select(CUSTOMER).distinct()))
     earlier = earlier.select(*inputs, F.struct(*BEHAVIOR_FEATURES).alias("stored"))
-    together = checkpoint(earlier.unionByName(rows, allowMissingColumns=True))
+    together = stage(earlier.unionByName(rows, allowMissingColumns=True))
     recomputed = behavior.with_behavior_features(together, position=BEHAVIOR_KEYS)
     return _changed(recomputed, BEHAVIOR_FEATURES).select(*inputs, *BEHAVIOR_FEATURES)
 

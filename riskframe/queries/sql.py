@@ -4,41 +4,49 @@ from riskframe.queries.inputs import SNAPSHOT
 
 
 def finite(number: str) -> str:
+    """`number` as a double, or null if it is NaN or infinite."""
     return f"CASE WHEN isfinite({number}) THEN ({number})::DOUBLE END"
 
 
 def number(text: str) -> str:
+    """The finite number in `text`, else null."""
     pattern = r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {finite(f'try_cast({text} AS DOUBLE)')} END"
 
 
 def time(text: str) -> str:
+    """The wall clock in `text`, else null."""
     pattern = r" *\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)? *"
     return rf"""CASE WHEN regexp_full_match({text}, '{pattern}') AND trim({text}) NOT LIKE '0000%'
         THEN try_cast(regexp_replace(trim({text}), '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) END"""
 
 
 def days(start: str, end: str) -> str:
+    """Elapsed days, floored."""
     return f"floor((epoch_us({end}) - epoch_us({start})) / 86400e6)::BIGINT"
 
 
 def cyclical(prefix: str = "") -> str:
+    """The three time features of `t`."""
     return f"""sin(2 * pi() * hour(t) / 24) AS {prefix}hour_sin, cos(2 * pi() * hour(t) / 24) AS {prefix}hour_cos,
         sin(2 * pi() * (isodow(t) - 1) / 7) AS {prefix}weekday_sin"""
 
 
 def cleaned(name: str) -> str:
+    """A table of raw transactions with finite sums and the parsed time `t`."""
     return f"""(SELECT * REPLACE ({finite("value")} AS value, {finite("amount")} AS amount),
         {time("transactionstarttime")} AS t FROM {name})"""
 
 
 def rfm(rows: str, snapshot: str | None = None, counted: str = "*") -> str:
+    """The measures per customer of cleaned `rows`, by default at their latest time."""
     snapshot = snapshot or f"(SELECT max(t) FROM {rows})"
     return f"""(SELECT customerid, {days("max(t)", snapshot)} AS recency, count({counted}) AS frequency,
         avg(value) AS monetary FROM {rows} WHERE customerid IS NOT NULL GROUP BY customerid)"""
 
 
 def segmented(customers: str) -> str:
+    """`customers` with their saved segment and its flag."""
     return f"""(SELECT *, (cluster_id = (SELECT s.cluster_id FROM saved_segments s
         ORDER BY centre_recency DESC, centre_frequency, centre_monetary, s.cluster_id LIMIT 1))::INT AS is_high_risk
     FROM (SELECT *, CASE WHEN recency + monetary IS NOT NULL THEN (
@@ -50,6 +58,7 @@ def segmented(customers: str) -> str:
 
 
 def behavior(rows: str, position: str = "row_no") -> str:
+    """Cleaned `rows` with the three behavioural features."""
     return f"""(SELECT * EXCLUDE (gap, zscore, opens),
         if(customerid IS NULL, NULL, gap) AS days_since_last,
         if(customerid IS NULL, NULL, zscore) AS value_zscore,
@@ -69,6 +78,7 @@ PROBABILITY = """1 / (1 + exp(-(
 
 
 def scored(rows: str) -> str:
+    """`rows` of measures with the production model's version, probability and class."""
     return f"""(SELECT r.*, model_version, {PROBABILITY} AS risk_probability,
         (risk_probability >= 0.5)::INT AS risk_class
     FROM {rows} r JOIN model_versions
@@ -104,5 +114,6 @@ ROC_AUC = """(sum(midrank * is_high_risk) - sum(is_high_risk) * (sum(is_high_ris
 
 
 def with_midranks(rows: str, group: str = "NULL") -> str:
+    """`rows` with the rank of their `score` in `group`, ties sharing the mean of their ranks."""
     return f"""(SELECT *, rank() OVER (PARTITION BY {group} ORDER BY score)
         + (count(*) OVER (PARTITION BY {group}, score) - 1) / 2 AS midrank FROM {rows})"""

@@ -60,7 +60,7 @@ def _read(spark: SparkSession, path: str, normalize: bool) -> DataFrame:
         return table
     if ROW_NO not in table.columns:
         table = table.select(F.monotonically_increasing_id().alias(ROW_NO), "*")
-    return write_parquet(table, storage.scratch_path(spark, "input"))
+    return stage(table)
 
 
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -134,6 +134,11 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Like a checkpoint, but as Parquet: for a large table of which later passes read only some columns."""
+    return write_parquet(df, storage.scratch_path(df.sparkSession, "stage"))
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Only a table that Spark wrote, or began to write, may be replaced: a mistyped path harms nothing else."""
     if storage.exists(spark, f"{path}/_SUCCESS"):

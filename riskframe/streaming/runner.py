@@ -5,7 +5,8 @@ an `interval` it works through the files that have arrived and stops; with one,
 "30 seconds", it keeps running.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -60,6 +61,22 @@ def start_batches(
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(with_cached), output_path, interval)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Jobs started in this block keep their state in `count` partitions.
+
+    A job takes that number from the shuffle setting as it starts, and commits a file for each
+    partition in every batch, however little state there is.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def delivery_name(batch_id: int) -> str:
     """The name under which a table recognises a batch that comes again."""
     return f"batch {batch_id}"

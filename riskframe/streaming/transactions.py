@@ -21,6 +21,9 @@ from riskframe.sources.revisions import REVISION, RevisionTable
 from riskframe.sources.tables import read_parquet, read_transactions
 from riskframe.streaming import runner
 
+# A decade has fewer than 90,000 hours.
+_HOURLY_STATE_PARTITIONS = 8
+
 
 def _arrivals(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     storage.require_apart(spark, input_path, output_path)
@@ -40,7 +43,8 @@ def stream_volume(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _hours(spark, output_path).commit(runner.delivery_name(batch_id), batch)
 
-    return runner.start_batches(changed_hours, upsert, output_path, interval, output_mode="update")
+    with runner.state_partitions(spark, _HOURLY_STATE_PARTITIONS):
+        return runner.start_batches(changed_hours, upsert, output_path, interval, output_mode="update")
 
 
 def read_volume(spark: SparkSession, output_path: str) -> DataFrame:
