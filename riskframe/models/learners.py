@@ -25,6 +25,8 @@ type Model = LinearModel | TreeEnsemble
 _KEY, _VALUES = "key", "values"
 # MLlib's deepest tree, which stands in for no limit.
 _MAX_DEPTH = 30
+# MLlib assembles a forest in one JVM, so its size must not grow with the data.
+MAX_LEAVES = 2**16
 
 
 @dataclass(frozen=True)
@@ -123,7 +125,11 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest that splits nodes of `min_split` or more drawn rows. No `max_depth` is no limit."""
+    """A random forest that splits nodes of `min_split` or more drawn rows. No `max_depth` is no limit.
+
+    Where neither the depth nor the number of rows keeps a tree near `MAX_LEAVES`, leaves get a
+    minimum size that does. That concerns trees deeper than 16 on more than 131,000 rows.
+    """
 
     family: ClassVar[str] = "Random Forest"
     tree_count: int = 100
@@ -144,7 +150,12 @@ class Forest:
         if not data.has_both_classes:
             return TreeEnsemble.constant(spark, data.features, data.base_rate)
         learner = RandomForestClassifier(
-            numTrees=self.tree_count, maxDepth=self.cut.depth, weightCol="weight", cacheNodeIds=True, seed=data.seed
+            numTrees=self.tree_count,
+            maxDepth=self.cut.depth,
+            minInstancesPerNode=1 if 2**self.cut.depth <= MAX_LEAVES else max(1, data.row_count // MAX_LEAVES),
+            weightCol="weight",
+            cacheNodeIds=True,
+            seed=data.seed,
         )
         model = learner.fit(data.for_mllib(self.balanced, work_per_row=6))
         return TreeEnsemble.from_mllib(spark, model, data.features).without_splits_under(self.min_split)

@@ -97,6 +97,8 @@ class Slicing:
 
     def join_groups(self, sliced: DataFrame, per_group: DataFrame, how: str = "left") -> DataFrame:
         """Join a table with one row per group, giving each slice of a hot group its own copy."""
+        # Equal keys of different types would hash differently.
+        per_group = per_group.withColumns({key: F.col(key).cast(sliced.schema[key].dataType) for key in self.groups})
         if not self.cuts:
             return sliced.join(per_group, list(self.groups), how)
         owners = F.from_json(F.lit(str(list(self.owners))), "array<bigint>")

@@ -70,8 +70,11 @@ def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     if not spark.read.text(path).where(unclosed_quote).isEmpty():
         reader = reader.options(multiLine=True, lineSep=_record_ending(spark, path))
     table = reader.csv(path)
-    headers = zip(table.columns, reader.csv(path, header=False).first() or ())
-    renamed = {name: {HEADER_KEY: header} for name, header in headers if header and header != name}
+    headers = list(reader.csv(path, header=False).first() or ())
+    if headers == table.columns:
+        # Spark binds fields by position; this has it stop at a file whose header differs from the first.
+        return reader.csv(path, schema=table.schema, header=True, enforceSchema=False)
+    renamed = {name: {HEADER_KEY: header} for name, header in zip(table.columns, headers) if header and header != name}
     return table.select(*(named(name).alias(name, metadata=renamed.get(name)) for name in table.columns))
 
 
@@ -102,8 +105,13 @@ def with_inferred_types(text: DataFrame, declared: Mapping[str, str]) -> DataFra
     if unknown:
         kinds = text.select(*(field_kind(named(name)).alias(name) for name in unknown))
         types.update(zip(unknown, kinds.agg(*(inferred_type(named(name)) for name in unknown)).first()))
-    typed = (parse_field(named(f.name), types[f.name]).alias(f.name, metadata=f.metadata) for f in text.schema)
-    return text.select(*typed)
+
+    def typed(name: str) -> Column:
+        # Other tools write an integer column that has gaps as 0.0, 1.0 and so on.
+        is_whole = types[name] in ("int", "bigint")
+        return parse_field(F.regexp_replace(named(name), r"\.0+\z", "") if is_whole else named(name), types[name])
+
+    return text.select(*(typed(field.name).alias(field.name, metadata=field.metadata) for field in text.schema))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -85,6 +85,16 @@ def test_a_cut_of_a_large_ensemble_is_the_small_one(split, data, large, small, c
     assert_rows(from_large, probabilities(small.fit(data), split.rows))
 
 
+def test_unlimited_trees_stop_growing_with_the_data(data, monkeypatch):
+    def most_leaves(forest):
+        leaves = forest.fit(data).nodes.where("feature IS NULL").groupBy("tree_id").count()
+        return leaves.agg(F.max("count")).first()[0]
+
+    assert most_leaves(Forest(5, None)) > 8
+    monkeypatch.setattr(learners, "MAX_LEAVES", 4)
+    assert most_leaves(Forest(5, None)) <= 8
+
+
 def test_a_depth_cut_answers_from_inner_nodes(spark, awkward_data):
     forest = TreeEnsemble.from_heap_table(table(spark, awkward_data, "forest_nodes"))
     scored = forest.score_cuts(spark.range(1), F.lit([1.0, 1.0]), [Cut(depth=1), Cut(depth=2), Cut(trees=1)])

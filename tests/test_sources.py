@@ -6,6 +6,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -55,6 +56,19 @@ def test_a_line_break_in_the_header_is_not_taken_for_the_record_ending(spark, tm
     assert_rows(matrix, [(1, 7), (0, 8)])
 
 
+def test_whole_numbers_may_be_written_as_decimals(spark, tmp_path):
+    source = tmp_path / "matrix.csv"
+    source.write_text("row_no,is_high_risk\n1,1.0\n2,\n3,0.5\n")
+    assert_rows(tables.read_matrix(spark, str(source)), [(1, 1), (2, None), (3, None)])
+
+
+def test_files_with_different_headers_are_not_read_as_one_table(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("Value,Amount\n1,2\n")
+    (tmp_path / "other.csv").write_text("Amount,Value\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        tables.read_transactions(spark, str(tmp_path))
+
+
 def test_colliding_column_names_are_refused(spark, tmp_path):
     source = tmp_path / "data.csv"
     source.write_text("Value,value \n1,2\n")
