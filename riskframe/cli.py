@@ -81,11 +81,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _session(app_name: str) -> SparkSession:
-    """Master, memory and folders come from `spark-submit`."""
+    """Master, memory and folders come from `spark-submit`.
+
+    A job is alone in its application. Without isolation, its batches can reuse each other's generated code.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from riskframe.sources.storage import file_size
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_HASH_ENTRY_BYTES = 48
+
 # Starting a task costs about as much as simple work on this many rows.
 _TASK_COST_IN_ROWS = 4_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -73,6 +76,12 @@ def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether `df` is small enough to broadcast. It is read in full, so checkpoint it first."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_ENTRY_BYTES
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     """`df.where(condition)` for a condition on columns that are costly to compute.
 

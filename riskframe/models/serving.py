@@ -34,12 +34,18 @@ class ProductionModel:
 
     @classmethod
     def load(cls, versions: DataFrame) -> "ProductionModel":
+        """Pick it from a table of versions; an error if there is none."""
         require_columns(versions, [VERSION, "stage", *_TERMS], "The table of model versions")
         row = versions.where(F.col("stage") == PRODUCTION).orderBy(F.desc(VERSION)).first()
         if row is None:
             raise NoProductionModelError(f"No model version has the stage {PRODUCTION}")
         return cls(row[VERSION], LinearModel(RFM, [row[weight] for weight in _WEIGHTS], row.intercept))
 
+    @classmethod
+    def from_dict(cls, saved: dict) -> "ProductionModel":
+        """The inverse of `dataclasses.asdict`."""
+        return cls(saved["version"], LinearModel(**saved["model"]))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `risk_probability` and `risk_class`, null where a measure is. Works on streams too."""
         probability = self.model.probability([F.col(measure) for measure in RFM])

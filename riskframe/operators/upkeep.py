@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import CATEGORY, CUSTOMER, ROW_NO, TIME, VALUE
+from riskframe.execution import fits_broadcast
 from riskframe.operators import behavior, rfm
 from riskframe.operators.behavior import BEHAVIOR_FEATURES, GAP, RUNS
 from riskframe.operators.skew import join_balanced
@@ -23,9 +24,6 @@ FIRST_REVISION = "first_revision"
 BEHAVIOR_KEYS = (DELIVERY_NO, ROW_NO)
 SEQUENCE_INPUTS = (ROW_NO, CUSTOMER, TIME, CATEGORY)
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_CUSTOMER_ROW = 96
-
 
 def clock(table: RevisionTable) -> datetime | None:
     """The latest transaction time, with or without a customer, in a table of totals."""
@@ -40,7 +38,9 @@ def merged_totals(table: RevisionTable, transactions: DataFrame) -> tuple[DataFr
     now = max(filter(None, [clock(table), rfm.latest_time(delivered)]), default=None)
     totals = delivered.where(F.col(CUSTOMER).isNotNull()).withColumn(FIRST_REVISION, F.lit(revision))
     if revision:
-        known = table.newest(table.versions().join(totals, CUSTOMER, "left_semi")).select(*totals.columns)
+        customers = totals.select(CUSTOMER)
+        customers = F.broadcast(customers) if fits_broadcast(customers) else customers
+        known = table.newest(table.versions().join(customers, CUSTOMER, "left_semi")).select(*totals.columns)
         totals = rfm.combine_totals(known.unionByName(totals), F.min(FIRST_REVISION).alias(FIRST_REVISION))
     return totals, now
 
@@ -51,8 +51,7 @@ def _rows_of(table: RevisionTable, customers: DataFrame) -> DataFrame:
     Few enough customers are broadcast, so that the table is only scanned; else the join is sliced.
     """
     customers = checkpoint(customers.where(F.col(CUSTOMER).isNotNull()))
-    size = customers.agg(F.sum(F.octet_length(CUSTOMER) + _BYTES_PER_CUSTOMER_ROW)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(customers):
         return table.versions().join(F.broadcast(customers), CUSTOMER)
     return join_balanced(table.versions(), customers, [CUSTOMER], ROW_NO, "inner")
 
@@ -94,16 +93,13 @@ def revised_sequences(table: RevisionTable, transactions: DataFrame) -> DataFram
 
     position = F.struct(*(part.alias(f"part{place}") for place, part in enumerate(behavior.history_order())))
     history = _rows_of(table, rows.groupBy(CUSTOMER).agg(F.min(position).alias("since")))
-    last_settled = F.max(F.struct(position.alias("position"), REVISION, *inputs, RUNS))
-    anchors = (
-        history.where(position < F.col("since"))
-        .groupBy(CUSTOMER)
-        .agg(last_settled.alias("anchor"))
-        .select(*(f"anchor.{name}" for name in inputs), (F.col("anchor")[RUNS] - 1).alias("earlier_runs"))
+    # One scan keeps the newest version of each displaced row and, of the rows before them, the last.
+    is_displaced = position > F.col("since")
+    latest = F.max(F.struct(position.alias("position"), REVISION, "since", *inputs, *features)).alias("row")
+    kept = history.groupBy(CUSTOMER, F.when(is_displaced, F.col(ROW_NO))).agg(latest).select("row.*")
+    resumed = kept.select(
+        *inputs, F.struct(*features).alias("stored"), F.when(~is_displaced, F.col(RUNS) - 1).alias("earlier_runs")
     )
-    displaced = table.newest(history.where(position > F.col("since")))
-    displaced = displaced.select(*inputs, F.struct(*features).alias("stored"))
-    together = anchors.unionByName(displaced, allowMissingColumns=True).unionByName(rows, allowMissingColumns=True)
-    earlier_runs = F.col("earlier_runs")
-    recomputed = behavior.with_sequence_features(checkpoint(together), earlier_runs=F.coalesce(earlier_runs, F.lit(0)))
+    together, earlier_runs = checkpoint(resumed.unionByName(rows, allowMissingColumns=True)), F.col("earlier_runs")
+    recomputed = behavior.with_sequence_features(together, earlier_runs=F.coalesce(earlier_runs, F.lit(0)))
     return _changed(recomputed.where(earlier_runs.isNull()), features).select(*inputs, *features)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.columns import PROBABILITY, RISK_CLASS
+from riskframe.execution import fits_broadcast
 from riskframe.functions.times import hour_start
 from riskframe.models.serving import VERSION, ProductionModel
 from riskframe.operators.requests import OK, REQUEST_ID, REQUEST_SCHEMA, decode
@@ -103,13 +104,16 @@ def _first_deliveries(batch: DataFrame, batch_id: int, ledger_path: str) -> Data
     batch that is run again ignores what it wrote the first time.
     """
     spark = batch.sparkSession
-    requests = batch.distinct().withColumn("day", F.col(_HOUR).cast("date").cast("string"))
+    requests = storage.checkpoint(batch.distinct()).withColumn("day", F.col(_HOUR).cast("date").cast("string"))
     days = {f"day={row.day}" for row in collect_at_most(requests.select("day").distinct(), _CALENDAR_DAYS, "days")}
     folders = [f"{ledger_path}/{name}" for name in storage.list_names(spark, ledger_path) if name in days]
     if folders:
         ledger = spark.read.schema(f"{REQUEST_ID} bigint, batch_id bigint").parquet(*folders)
-        requests = requests.join(ledger.where(F.col("batch_id") < batch_id), REQUEST_ID, "left_anti")
-    requests = storage.checkpoint(requests)
+        seen, ids = ledger.where(F.col("batch_id") < batch_id), requests.select(REQUEST_ID)
+        if fits_broadcast(ids):
+            # This leaves only the batch's own repeats to be shuffled, not whole days of the ledger.
+            seen = seen.join(F.broadcast(ids), REQUEST_ID, "left_semi")
+        requests = storage.checkpoint(requests.join(seen, REQUEST_ID, "left_anti"))
     entries = requests.select(REQUEST_ID, F.lit(batch_id).cast("bigint").alias("batch_id"), "day")
     entries.write.mode("append").partitionBy("day").parquet(ledger_path)
     return requests

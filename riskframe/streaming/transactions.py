@@ -5,13 +5,13 @@ remembered per customer lives in the output tables and not in a state store: the
 history would be a single value that one task has to load.
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.columns import CLUSTER, CUSTOMER, LABEL, PROBABILITY, RFM, RISK_CLASS, ROW_NO, require_columns
-from riskframe.functions.times import time_literal
-from riskframe.models.serving import VERSION, ProductionModel
+from riskframe.models.serving import ProductionModel
 from riskframe.operators import rfm, upkeep
 from riskframe.operators.behavior import GAP, RUNS
 from riskframe.operators.segments import attach_to_rows
@@ -114,22 +114,17 @@ def stream_customer_risk(
 ) -> StreamingQuery:
     """Keep each customer's RFM and production risk score current, starting from a history.
 
-    A batch rewrites its own customers, the idle ones whose recency it moves on to another day, and
-    any that an earlier production model scored.
+    A batch upserts its own customers with their new totals and scores. Idle customers are never
+    rewritten: the table notes the latest time and the model, and `read_customer_risk` ages them.
     """
     production = ProductionModel.load(read_parquet(spark, versions_path))
-    arrivals = _arrivals(spark, input_path, output_path)
+    arrivals = _arrivals(spark, input_path, output_path).select(*rfm.INPUTS)
     table = _risks(spark, output_path)
 
     def merge(delivery: str, raw: DataFrame) -> None:
-        changed, now = upkeep.merged_totals(table, clean(raw))
-        if table.revision_count():
-            aged = ~rfm.measures(time_literal(now))["recency"].eqNullSafe(F.col("recency"))
-            stale = table.read().where(aged | (F.col(VERSION) != production.version))
-            idle = stale.join(changed, CUSTOMER, "left_anti")
-            changed = idle.select(*changed.columns).unionByName(changed)
-        customers = rfm.with_measures(changed, now).withColumn(VERSION, F.lit(production.version).cast("bigint"))
-        table.commit(delivery, production.score(customers), {upkeep.CLOCK: now})
+        totals, now = upkeep.merged_totals(table, clean(raw))
+        notes = {upkeep.CLOCK: now, "production": asdict(production)}
+        table.commit(delivery, production.score(rfm.with_measures(totals, now)), notes)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not table.has(runner.delivery_name(batch_id)):
@@ -137,9 +132,12 @@ def stream_customer_risk(
 
     if not table.has("history"):
         merge("history", read_transactions(spark, history_path))
-    return runner.start_batches(arrivals.select(*rfm.INPUTS), upsert, output_path, interval)
+    return runner.start_batches(arrivals, upsert, output_path, interval)
 
 
 def read_customer_risk(spark: SparkSession, output_path: str) -> DataFrame:
-    """The current rows of `stream_customer_risk`."""
-    return _risks(spark, output_path).read().select(CUSTOMER, *RFM, PROBABILITY, RISK_CLASS)
+    """Every customer of `stream_customer_risk`, measured and scored as of the latest transaction."""
+    table = _risks(spark, output_path)
+    production = ProductionModel.from_dict(table.notes()["production"])
+    scored = production.score(rfm.with_measures(table.read(), upkeep.clock(table)))
+    return scored.select(CUSTOMER, *RFM, PROBABILITY, RISK_CLASS)

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskframe import execution
 from riskframe.models.serving import NoProductionModelError
-from riskframe.operators import upkeep
 from riskframe.plans import incremental, labels
 from riskframe.queries import features, streams
 from riskframe.queries.inputs import SNAPSHOT, location, table
@@ -31,6 +31,12 @@ def output(tmp_path) -> str:
     return f"{tmp_path}/output"
 
 
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request, monkeypatch) -> None:
+    if request.param == "shuffle":
+        monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", 0)
+
+
 @pytest.fixture
 def run_roughly(spark, awkward_data, inbox, tiny_slices, monkeypatch):
     """Deliver a table in parts while the job is restarted and crashes just before and just after a commit."""
@@ -86,9 +92,7 @@ def test_hourly_volume(spark, awkward_data, inbox, output, run_roughly):
     assert_matches_sql(transactions.read_volume(spark, output), streams.STREAM_HOURLY_VOLUME_SQL, awkward_data)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, upkeep.MAX_BROADCAST_BYTES])
-def test_behavior(spark, awkward_data, inbox, output, run_roughly, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(upkeep, "MAX_BROADCAST_BYTES", broadcast_bytes)
+def test_behavior(spark, awkward_data, inbox, output, run_roughly, either_join):
     run_roughly("new_transactions", lambda: transactions.stream_behavior(spark, inbox, output))
     assert_matches_sql(transactions.read_behavior(spark, output), streams.STREAM_BEHAVIOR_FEATURES_SQL, awkward_data)
 
@@ -103,7 +107,7 @@ def test_labels(spark, awkward_data, inbox, output, run_roughly, tmp_path):
     assert_matches_sql(tagged, streams.STREAM_LABEL_TRANSACTIONS_SQL, awkward_data)
 
 
-def test_customer_risk(spark, awkward_data, inbox, output, run_roughly):
+def test_customer_risk(spark, awkward_data, inbox, output, run_roughly, either_join):
     history, versions = location(awkward_data, "raw_transactions"), location(awkward_data, "model_versions")
     run_roughly("new_transactions", lambda: transactions.stream_customer_risk(spark, inbox, history, versions, output))
     assert_matches_sql(transactions.read_customer_risk(spark, output), streams.STREAM_CUSTOMER_RISK_SQL, awkward_data)
@@ -117,7 +121,7 @@ def test_answers(spark, awkward_data, inbox, output, run_roughly):
     assert_rows(answers.where("body = '{}'").select("status", "reason").distinct(), [("rejected", "missing_field")])
 
 
-def test_monitor(spark, awkward_data, inbox, output, run_roughly):
+def test_monitor(spark, awkward_data, inbox, output, run_roughly, either_join):
     versions = location(awkward_data, "model_versions")
     run_roughly("score_requests", lambda: requests.stream_monitor(spark, inbox, versions, output))
     assert_matches_sql(requests.read_monitor(spark, output), streams.STREAM_REQUEST_MONITOR_SQL, awkward_data)
