@@ -1,31 +1,40 @@
-"""Every query that has a SQL constant gives the rows of that SQL."""
+"""Every query that has a SQL constant gives the rows of that SQL, on ordinary, awkward and empty tables."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from riskframe.operators.skew import MIN_HOT_ROWS_SETTING
 from riskframe.queries import evaluation, features, ingest, profiling, scoring, segments, streams, training
 from tests.comparing import assert_matches_sql
 
-with_each_query = pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
-        for module in (ingest, profiling, features, segments, training, evaluation, scoring, streams)
-        for name, query in vars(module).items()
-        if hasattr(module, f"{name.upper()}_SQL")
-    ],
-)
+QUERIES = {
+    name: (query, getattr(module, f"{name.upper()}_SQL"))
+    for module in (ingest, profiling, features, segments, training, evaluation, scoring, streams)
+    for name, query in vars(module).items()
+    if hasattr(module, f"{name.upper()}_SQL")
+}
 
 
-@with_each_query
-def test_on_ordinary_data(spark, small_data, query, statement):
-    assert_matches_sql(query(spark, small_data), statement, small_data)
+@pytest.fixture(scope="module", params=["small_data", "awkward_data", "empty_data"])
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected comparisons for one data folder. They run side by side, as each keeps one core busy."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.path == request.path}
 
+    def compare(name: str) -> None:
+        query, statement = QUERIES[name]
+        assert_matches_sql(query(spark, data_dir), statement, data_dir)
 
-@with_each_query
-def test_on_odd_rows_with_hot_groups_sliced(spark, awkward_data, tiny_slices, query, statement):
-    assert_matches_sql(query(spark, awkward_data), statement, awkward_data)
+    # The awkward tables also take the paths of large ones, with their hot groups sliced.
+    if request.param == "awkward_data":
+        spark.conf.set(MIN_HOT_ROWS_SETTING, "2")
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in QUERIES if name in selected}
+    spark.conf.unset(MIN_HOT_ROWS_SETTING)
 
 
-@with_each_query
-def test_on_empty_tables(spark, empty_data, query, statement):
-    assert_matches_sql(query(spark, empty_data), statement, empty_data)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
