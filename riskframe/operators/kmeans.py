@@ -1,7 +1,8 @@
 """K-means over a few numeric columns, with reproducible results and no empty clusters.
 
-MLlib does the fitting. It can neither start from given centres nor revive an empty cluster, so
-those two cases run Lloyd's steps as DataFrame aggregates. Only per-cluster sums leave the executors.
+MLlib does the fitting. It can neither start from given centres nor revive an empty cluster, and it
+stops too soon when an outlier dwarfs all other distances. Those cases run Lloyd's steps as DataFrame
+aggregates, of which only per-cluster sums leave the executors.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from riskframe.execution import in_fixed_layout
 
 MAX_STEPS = 300
+# Clusters have settled when at most this share of the points lies nearer to another cluster's mean.
+_UNSETTLED_SHARE = 0.001
 
 type Point = Sequence[float]
 
@@ -52,10 +55,12 @@ class Space:
         """`k` non-empty clusters, or one per distinct point if there are fewer."""
         if self.points.isEmpty():
             return []
-        clusters = self._occupied(self._mllib_centres(k, seed) if k > 1 else [[0.0] * len(self.columns)])
+        centres = self._mllib_centres(k, seed) if k > 1 else [[0.0] * len(self.columns)]
+        clusters = _occupied(self._step(centres)[0])
+        if self._unsettled_share(clusters) > _UNSETTLED_SHARE:
+            clusters = _occupied(self.refine([cluster.mean for cluster in clusters]))
         while len(clusters) < k and (stray := self._furthest_point(clusters)):
-            revived = self.refine([*(cluster.mean for cluster in clusters), stray])
-            revived = [cluster for cluster in revived if cluster.size]
+            revived = _occupied(self.refine([*(cluster.mean for cluster in clusters), stray]))
             if _squared_error(revived) >= _squared_error(clusters):
                 break
             clusters = revived
@@ -78,8 +83,10 @@ class Space:
         model = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, solver="row").fit(features)
         return [(centre * self.scale).tolist() for centre in model.clusterCenters()]
 
-    def _occupied(self, centres: Sequence[Point]) -> list[Cluster]:
-        return [cluster for cluster in self._step(centres)[0] if cluster.size]
+    def _unsettled_share(self, clusters: Sequence[Cluster]) -> float:
+        by_centre = nearest(self._distances([cluster.centre for cluster in clusters]))
+        by_mean = nearest(self._distances([cluster.mean for cluster in clusters]))
+        return self.points.agg(F.avg((by_centre != by_mean).cast("int"))).first()[0]
 
     def _distances(self, centres: Sequence[Point]) -> list[str]:
         return [squared_distance(self.columns, centre, self.scale) for centre in centres]
@@ -110,6 +117,10 @@ class Space:
         return point if distance > 0 else None
 
 
+def _occupied(clusters: Sequence[Cluster]) -> list[Cluster]:
+    return [cluster for cluster in clusters if cluster.size]
+
+
 def _squared_error(clusters: Sequence[Cluster]) -> float:
     return sum(cluster.squared_error for cluster in clusters)
 

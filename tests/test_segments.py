@@ -33,7 +33,7 @@ def assert_proxy_labels(rows, cluster="cluster_id", standardise=True, k=3):
     means = (points / scale).groupby(customers[cluster]).mean()
     assert list(means.index) == list(range(k))
     nearest = (((points / scale).to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2).argmin(axis=1)
-    assert (nearest == customers[cluster]).mean() >= 0.99
+    assert (nearest == customers[cluster]).mean() >= 0.999
     assert (customers.is_high_risk == (customers[cluster] == means.recency.idxmax())).all()
 
 
@@ -67,6 +67,13 @@ def test_a_lone_customer_is_its_own_risky_segment(spark, point):
     assert_rows(Segmentation.fit(customers).assign(customers), [("only", *point, 0, 1)])
 
 
+def test_clusters_settle_although_an_outlier_dwarfs_their_distances(spark):
+    draw = random.Random(0)
+    rows = [(f"c{n}", draw.randrange(300), draw.randrange(50), draw.expovariate(1e-3)) for n in range(600)]
+    customers = small_table(spark, [*rows, ("outlier", 1, 1, 1e13)], CUSTOMERS)
+    assert_proxy_labels(Segmentation.fit(customers, standardise=False).assign(customers), standardise=False)
+
+
 def test_frequency_and_money_only_break_ties_in_recency(spark):
     customers = small_table(spark, [("a", 5, 2, 1.0), ("b", 9, 3, 1.0), ("c", 9, 1, 8.0)], CUSTOMERS)
     flagged = Segmentation.fit(customers).assign(customers).where("is_high_risk = 1")
