@@ -71,9 +71,8 @@ def on_all_cores(df: DataFrame, key: str) -> DataFrame:
     """Spread a table by its `key` if its files are too few and too small to occupy every core."""
     spark, files = df.sparkSession, df.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores or (files and len(files) * file_size(spark, files[0]) > cores * _BYTES_PER_SCAN_TASK):
-        return df
-    return df.repartition(cores, key)
+    is_small = 0 < len(files) < cores and len(files) * file_size(spark, files[0]) <= cores * _BYTES_PER_SCAN_TASK
+    return df.repartition(cores, key) if is_small else df
 
 
 def fits_broadcast(df: DataFrame) -> bool:
