@@ -22,8 +22,9 @@ def time(text: str) -> str:
 
 
 def days(start: str, end: str) -> str:
-    """Elapsed days, floored."""
-    return f"floor((epoch_us({end}) - epoch_us({start})) / 86400e6)::BIGINT"
+    """Elapsed days, floored; in integers, since a double loses the microseconds of a long span."""
+    span, day = f"(epoch_us({end}) - epoch_us({start}))", 86_400_000_000
+    return f"({span} // {day} - ({span} % {day} < 0)::INT)"
 
 
 def cyclical(prefix: str = "") -> str:

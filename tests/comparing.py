@@ -24,6 +24,8 @@ _TYPES = {
 def connect(data_dir: str):
     """An in-process DuckDB connection with a view for each table of `data_dir`."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
