@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.columns import MissingColumnsError
 from riskframe.models.serving import NoProductionModelError
 from riskframe.plans import end_to_end, features, incremental, ingest, labels, reports, scoring, training
+from riskframe.queries import catalog
 from riskframe.sources.storage import OverlapError
 from riskframe.streaming import files, requests, transactions
 
@@ -46,10 +47,18 @@ JOBS: dict[str, Callable] = {
     "stream-risk": transactions.stream_customer_risk,
     "stream-scores": requests.stream_scores,
     "stream-monitor": requests.stream_monitor,
+    "query": catalog.run_query,
 }
 
 # Mistakes in the input or the locations, which deserve a message and not a stack trace.
-_USAGE_ERRORS = (FileNotFoundError, FileExistsError, OverlapError, MissingColumnsError, NoProductionModelError)
+_USAGE_ERRORS = (
+    FileNotFoundError,
+    FileExistsError,
+    OverlapError,
+    MissingColumnsError,
+    NoProductionModelError,
+    catalog.UnknownQueryError,
+)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -72,7 +81,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            epilog=catalog.listing() if job is catalog.run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             if parameter.kind is not parameter.KEYWORD_ONLY:

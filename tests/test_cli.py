@@ -68,6 +68,13 @@ def test_stage_by_stage_through_csv(spark, awkward_data, tmp_path):
     assert_rows(*(spark.read.parquet(f"{tmp_path}/from_{form}/scores") for form in ("matrix", "matrix.csv")))
 
 
+def test_a_query_runs_by_name(spark, awkward_data, tmp_path, capsys):
+    assert run("query", "hourly_volume", awkward_data, tmp_path) == 0
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/hourly_volume"), profiling.HOURLY_VOLUME_SQL, awkward_data)
+    assert run("query", "daily_volume", awkward_data, tmp_path) == 1
+    assert "no query called daily_volume" in capsys.readouterr().err
+
+
 def test_a_streaming_job_catches_up_and_ends(spark, awkward_data, tmp_path):
     sources = (location(awkward_data, name) for name in ("score_requests", "model_versions"))
     assert run("stream-scores", *sources, tmp_path) == 0

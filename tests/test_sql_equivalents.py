@@ -1,19 +1,19 @@
 """Every query that has a SQL constant gives the rows of that SQL, on ordinary, awkward and empty tables."""
 
+import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from riskframe.operators.skew import MIN_HOT_ROWS_SETTING
-from riskframe.queries import evaluation, features, ingest, profiling, scoring, segments, streams, training
+from riskframe.queries import catalog
 from tests.comparing import assert_matches_sql
 
 QUERIES = {
-    name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in (ingest, profiling, features, segments, training, evaluation, scoring, streams)
-    for name, query in vars(module).items()
-    if hasattr(module, f"{name.upper()}_SQL")
+    name: (query, statement)
+    for name, query in catalog.QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 
