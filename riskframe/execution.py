@@ -1,6 +1,7 @@
 """Steering how Spark runs a plan, never what it computes: layout, caching, filters and concurrency."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -87,8 +88,8 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projection's expressions into it, so
     a parser or a model would run again for each mention. A generator stays where it is put.
     """
-    once_or_never = F.array_repeat(F.lit(True), condition.cast("int"))
-    return df.withColumn("_kept", F.explode(once_or_never)).drop("_kept")
+    once_or_never, unused_name = F.array_repeat(F.lit(True), condition.cast("int")), f"kept_{uuid.uuid4().hex}"
+    return df.withColumn(unused_name, F.explode(once_or_never)).drop(unused_name)
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

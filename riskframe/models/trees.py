@@ -128,7 +128,7 @@ class TreeEnsemble:
                 scored = storage.checkpoint(scored.withColumn(SCORES, F.array(*sums)))
                 sums = [F.col(SCORES)[place] for place in range(len(cuts))]
             remaining = [(cut.trees - trees_done, cut.depth, cut.min_split) for cut in cuts]
-            arrays = rows.sparkSession.sparkContext.broadcast(self._as_arrays(tree_ids))
+            arrays = rows.sparkSession.sparkContext.broadcast(self.as_arrays(tree_ids))
             scored = scored.withColumn("_leaf_sums", _leaf_sums(arrays, len(self.features), remaining)(values))
             sums = [so_far + F.col("_leaf_sums")[place] for place, so_far in enumerate(sums)]
             trees_done += len(tree_ids)
@@ -168,7 +168,7 @@ class TreeEnsemble:
             raise ValueError("The model has no trees")
         return passes
 
-    def _as_arrays(self, tree_ids: Sequence[int]) -> dict[str, np.ndarray]:
+    def as_arrays(self, tree_ids: Sequence[int]) -> dict[str, np.ndarray]:
         """A run of trees as flat arrays, in which children are positions and a leaf is its own child."""
         run = self.nodes.where(F.col("tree_id").between(tree_ids[0], tree_ids[-1]))
         nodes = run.fillna(-1, ["left_no", "right_no"]).toArrow().to_pandas()
