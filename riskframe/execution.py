@@ -17,7 +17,9 @@ _HASH_ENTRY_BYTES = 48
 
 # Starting a task costs about as much as simple work on this many rows.
 _TASK_COST_IN_ROWS = 4_000
-_MAX_ROWS_PER_TASK = 2_000_000
+# Lower this to spread a fit over more of a large cluster. Like the seed, it decides MLlib's random draws.
+ROWS_PER_FIT_TASK_SETTING = "spark.riskframe.rowsPerFitTask"
+_DEFAULT_ROWS_PER_FIT_TASK = 2_000_000
 _MAX_FITS_AT_ONCE = 32
 _BYTES_PER_SCAN_TASK = 128 * 2**20
 
@@ -30,12 +32,13 @@ def in_fixed_layout(df: DataFrame, key: str, row_count: int, work_per_row: int =
     rebuilt exactly. Each pass pays per row and per task, so the number of partitions grows with the
     square root of the work until they are full.
     """
-    return df.repartition(_fit_partitions(row_count, work_per_row), key).sortWithinPartitions(key)
+    return df.repartition(_fit_partitions(df.sparkSession, row_count, work_per_row), key).sortWithinPartitions(key)
 
 
-def _fit_partitions(row_count: int, work_per_row: int = 1) -> int:
+def _fit_partitions(spark: SparkSession, row_count: int, work_per_row: int = 1) -> int:
     balanced = math.isqrt(row_count * work_per_row // _TASK_COST_IN_ROWS)
-    return max(1, balanced, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    most_rows = int(spark.conf.get(ROWS_PER_FIT_TASK_SETTING, str(_DEFAULT_ROWS_PER_FIT_TASK)))
+    return max(1, balanced, math.ceil(row_count / most_rows))
 
 
 def fits_at_once(spark: SparkSession, row_count: int) -> int:
@@ -44,7 +47,8 @@ def fits_at_once(spark: SparkSession, row_count: int) -> int:
     Small fits mostly wait between their jobs, so it takes many to fill the cores. A large one fills
     them alone, and each further one would only cache another copy of the rows.
     """
-    return min(_MAX_FITS_AT_ONCE, math.ceil(3 * spark.sparkContext.defaultParallelism / _fit_partitions(row_count)))
+    cores = spark.sparkContext.defaultParallelism
+    return min(_MAX_FITS_AT_ONCE, math.ceil(3 * cores / _fit_partitions(spark, row_count)))
 
 
 @contextmanager
@@ -82,6 +86,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """`df` marked for a broadcast join if it `fits_broadcast`, and otherwise left to a shuffle join."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     """`df.where(condition)` for a condition on columns that are costly to compute.
 

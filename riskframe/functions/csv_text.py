@@ -28,6 +28,11 @@ def split_lines(content: Column) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def without_carriage_return(line: Column) -> Column:
+    """A line that was cut at a line feed, without the rest of a CRLF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def split_fields(line: Column) -> Column:
     """The fields of `line`, still quoted, or null if its quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -48,3 +48,8 @@ def parse_number(text: Column) -> Column:
 def parse_integer(text: Column, data_type: str = "int") -> Column:
     """The integer in `text` if it fits `data_type`, else null."""
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+
+
+def with_implied_zeros(text: Column) -> Column:
+    """`text` with the zeros that people and some tools leave out: `.5` as `0.5`, and `5.` as `5.0`."""
+    return F.regexp_replace(text, r"(?<![0-9])(?=\.[0-9])|(?<=[0-9]\.)(?![0-9])", "0")

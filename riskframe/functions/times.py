@@ -32,6 +32,18 @@ def parse_time(text: Column) -> Column:
     return F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
 
 
+def parse_formatted_time(text: Column, pattern: str) -> Column:
+    """The wall clock written in a Spark datetime `pattern` without a zone, such as `dd/MM/yyyy HH:mm`; else null."""
+    # Read as UTC, no clock falls into a daylight-saving gap. A signed year of six digits could overflow.
+    in_utc = F.when(~text.rlike(r"[+-][0-9]{6}"), F.concat(F.trim(text), F.lit(" Z")))
+    time = _utc_clock(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")))
+    return F.when(F.year(time).between(1, 9999), time)
+
+
+def _utc_clock(instant: Column) -> Column:
+    return time_literal(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def is_bad_time(text: Column) -> Column:
     """Whether `text` says something that is not a time. Null and blank text are only missing."""
     return (F.trim(text) != "") & parse_time(text).isNull()
@@ -49,7 +61,7 @@ def wall_clock(df: DataFrame, name: str, strict: bool = False) -> Column:
     if isinstance(data_type, StringType):
         return parse_time_strictly(column) if strict else parse_time(column)
     if isinstance(data_type, TimestampType):
-        return time_literal(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(column)
+        return _utc_clock(column)
     return column.cast("timestamp_ntz")
 
 

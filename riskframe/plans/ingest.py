@@ -1,12 +1,28 @@
-"""Loading delivered CSV files."""
+"""Loading CSV files into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskframe.columns import ROW_NO, TIME
+from riskframe.columns import REQUIRED_COLUMNS, ROW_NO, require_columns
 from riskframe.execution import run_together
+from riskframe.operators.transactions import clean
 from riskframe.sources import exports, storage
-from riskframe.sources.tables import write_parquet
+from riskframe.sources.numbering import numbered
+from riskframe.sources.tables import read_transactions, write_parquet
+
+
+def load_csv(
+    spark: SparkSession, input_path: str, output_path: str, time_format: str | None = None, strict_times: bool = False
+) -> DataFrame:
+    """Load a plain CSV file, or a folder of files with one header, into a typed table without losing a record.
+
+    Writes and returns `transactions`, whose `row_no` counts from 0 by file name and place in the file.
+    Times are ISO text or follow `time_format`, a Spark datetime pattern such as "dd/MM/yyyy HH:mm"; others
+    become null or, with `strict_times`, stop the job. So do broken quoting and surplus fields.
+    """
+    storage.require_apart(spark, input_path, output_path)
+    raw = read_transactions(spark, input_path, time_format, strict_times)
+    require_columns(raw, REQUIRED_COLUMNS)
+    return write_parquet(clean(raw), f"{output_path}/transactions")
 
 
 def load_exports(
@@ -15,19 +31,17 @@ def load_exports(
     """Load CSV files, each with its own header, into one typed table, and set aside what is unusable.
 
     The input is a folder of CSV files or, if `packed`, a Parquet table of their contents. Writes and
-    returns `transactions`, and writes `quarantine`. With `strict_times` a bad time stops the job
-    before anything is replaced.
+    returns `transactions`, and writes `quarantine`. `row_no` rises with the path or packed id of the file
+    and then with the line. With `strict_times` a bad time stops the job before anything is replaced.
     """
     storage.require_apart(spark, input_path, output_path)
-    files = exports.read_files(spark, input_path, packed)
-    if strict_times:
-        exports.typed_rows(files, strict_times=True).agg(F.max(TIME)).first()
-    rows = exports.typed_rows(files).withColumn(ROW_NO, F.monotonically_increasing_id())
-    transactions, _ = run_together(
-        spark,
-        [
-            lambda: write_parquet(rows, f"{output_path}/transactions"),
-            lambda: write_parquet(exports.quarantined(files), f"{output_path}/quarantine"),
-        ],
-    )
-    return transactions
+    parsed = storage.stage(exports.parse(exports.read_lines(spark, input_path, packed), strict_times))
+
+    def write_transactions() -> DataFrame:
+        rows = numbered(exports.accepted(parsed), ROW_NO, ["file_id" if packed else "file_name"], "line_no")
+        return write_parquet(rows.drop("file_name"), f"{output_path}/transactions")
+
+    def write_quarantine() -> DataFrame:
+        return write_parquet(exports.set_aside(parsed), f"{output_path}/quarantine")
+
+    return run_together(spark, [write_transactions, write_quarantine])[0]

@@ -1,40 +1,35 @@
-"""CSV exports from branch desks: many small files, each with a header of its own.
+"""CSV exports from branch desks: many files, each with a header of its own.
 
-A delivery is a table of (`file_id`, `file_name`, `content`). Headers are checked once per file,
-then lines become rows and are typed where they lie. Only the lines of large files are shuffled.
+A delivery is a folder of loose files, or *packed* as a table of (`file_id`, `file_name`, `content`).
+Headers are checked once per file, then lines become rows and are typed where they lie. Loose files are
+read by line, whatever their size. Of packed ones, only the lines of large files are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import REQUIRED_COLUMNS, TIME, TRANSACTION_TYPES, require_columns
-from riskframe.execution import keep_where
+from riskframe.execution import broadcast_if_small, keep_where
 from riskframe.functions import csv_text
 from riskframe.functions.times import parse_time
-from riskframe.sources import storage
+from riskframe.sources import numbering, storage
 
 FILE_SCHEMA = "file_id bigint, file_name string, content string"
-CSV_FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True, "wholetext": True}
+CSV_FOLDER_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True, "lineSep": "\n"}
 
-# The lines of a larger file are parsed by many tasks, in blocks.
+# The lines of a larger packed file are parsed by many tasks, in blocks.
 LARGE_FILE_BYTES = 2**20
 _LINES_PER_BLOCK = 2_000
 
 
-def read_files(spark: SparkSession, path: str, packed: bool) -> DataFrame:
-    """A delivery, either `packed` in a Parquet table or as the CSV files below a folder."""
+def read_lines(spark: SparkSession, path: str, packed: bool) -> DataFrame:
+    """The lines of a delivery, either `packed` in a Parquet table or as the CSV files below a folder."""
     storage.require_input(spark, path)
-    if packed:
-        files = spark.read.parquet(path)
-        require_columns(files, ["file_id", "file_name", "content"], path)
-        return files
-    return identify_files(spark.read.format("text").options(**CSV_FOLDER_OPTIONS).load(path))
-
-
-def identify_files(texts: DataFrame) -> DataFrame:
-    """Turn a scan of whole text files into a delivery. A file's id is the hash of its path."""
-    path = F.col("_metadata.file_path")
-    return texts.select(F.xxhash64(path).alias("file_id"), path.alias("file_name"), F.col("value").alias("content"))
+    if not packed:
+        return loose_lines(numbering.with_split(spark.read.format("text").options(**CSV_FOLDER_OPTIONS).load(path)))
+    files = spark.read.parquet(path)
+    require_columns(files, ["file_id", "file_name", "content"], path)
+    return packed_lines(files)
 
 
 def _with_headers(files: DataFrame) -> DataFrame:
@@ -56,41 +51,55 @@ def _with_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """One row per line, header included, with its `fields` and its `fault`, if any."""
+def _header_facts() -> dict[str, Column]:
+    places = {f"{name}_place": F.array_position("names", name).cast("int") - 1 for name in TRANSACTION_TYPES}
+    return {"width": F.size("names"), **places}
+
+
+def packed_lines(files: DataFrame) -> DataFrame:
+    """One row per line, header included, with its `fields` and its `fault`, if any.
+
+    The header line of a rejected file carries the file's content as `rejected_text`.
+    """
+    is_rejection = (F.col("status") != "ok") & (F.col("line_index") == 0)
 
     def exploded(some_files: DataFrame) -> DataFrame:
-        places = {f"{name}_place": F.array_position("names", name).cast("int") - 1 for name in TRANSACTION_TYPES}
         return (
             _with_headers(some_files)
-            .withColumns({"width": F.size("names"), **places})
+            .withColumns(_header_facts())
             .select("*", F.posexplode_outer("lines").alias("line_index", "line"))
+            .withColumn("rejected_text", F.when(is_rejection, F.col("content")))
             .drop("content", "lines", "header")
         )
 
     is_large, block = F.octet_length("content") > LARGE_FILE_BYTES, F.floor(F.col("line_index") / _LINES_PER_BLOCK)
-    fault = (
-        F.when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.size("fields") > F.col("width"), "too_many_fields")
-    )
-    return (
-        exploded(files.where(~is_large))
-        .unionByName(exploded(files.where(is_large)).repartition("file_id", block))
-        .withColumns(
-            {
-                "line_no": F.col("line_index") + 1,
-                "is_data": (F.col("line_index") > 0) & (F.col("line") != ""),
-                "fields": csv_text.split_fields(F.col("line")),
-            }
-        )
-        .withColumn("fault", fault)
+    small, large = exploded(files.where(~is_large)), exploded(files.where(is_large))
+    return _with_fields(small.unionByName(large.repartition("file_id", block)))
+
+
+def loose_lines(scan: DataFrame) -> DataFrame:
+    """Like `packed_lines`, for a scan of text files `with_split`. A file's id is the hash of its path.
+
+    A rejected file stays where it is, so its `rejected_text` is only its first line.
+    """
+    stored = storage.stage(scan.withColumn(numbering.SERIAL, F.monotonically_increasing_id()))
+    lines = numbering.numbered(stored, "line_index", restart_at=[numbering.FILE]).select(
+        F.col(numbering.FILE).alias("file_name"),
+        F.col("line_index").cast("int").alias("line_index"),
+        csv_text.without_carriage_return(F.col("value")).alias("line"),
     )
+    first_lines = lines.where("line_index = 0").select("file_name", F.col("line").alias("content"))
+    headers = _with_headers(first_lines).withColumns(_header_facts()).drop("content", "lines", "header")
+    joined = lines.join(broadcast_if_small(storage.checkpoint(headers)), "file_name")
+    return _with_fields(joined.withColumns({"file_id": F.xxhash64("file_name"), "rejected_text": F.col("line")}))
 
 
-def _data_lines(files: DataFrame, faulty: bool) -> DataFrame:
-    """The faulty or the well-formed data lines of the acceptable files."""
-    wanted = (F.col("status") == "ok") & F.col("is_data") & (F.col("fault").isNotNull() == faulty)
-    return keep_where(_lines(files), wanted)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    fields, index = F.col("fields"), F.col("line_index")
+    fault = F.when(fields.isNull(), "broken_quoting").when(F.size(fields) > F.col("width"), "too_many_fields")
+    is_data = (index > 0) & (F.col("line") != "")
+    split = {"line_no": index + 1, "is_data": is_data, "fields": csv_text.split_fields(F.col("line"))}
+    return lines.withColumns(split).withColumn("fault", fault)
 
 
 def _field(name: str) -> Column:
@@ -98,27 +107,40 @@ def _field(name: str) -> Column:
     return csv_text.unquote(F.get("fields", F.col(f"{name}_place")))
 
 
-def typed_rows(files: DataFrame, strict_times: bool = False) -> DataFrame:
-    """The transactions on the well-formed lines of acceptable files, with `file_id` and `line_no`.
+def parse(lines: DataFrame, strict_times: bool = False) -> DataFrame:
+    """A row for each data line of an acceptable file and for each other file: typed, or with a `reason`.
 
     Fields that do not fit their type become null. With `strict_times`, a bad time stops the load.
     """
-    records = _data_lines(files, faulty=False)
-    text = records.select("file_id", "line_no", *(_field(name).alias(name) for name in TRANSACTION_TYPES))
+    is_acceptable, reason = F.col("status") == "ok", F.col("reason")
+    wanted = keep_where(lines, F.when(is_acceptable, F.col("is_data")).otherwise(F.col("line_index") == 0))
+    judged = wanted.withColumn("reason", F.when(is_acceptable, F.col("fault")).otherwise(F.col("status")))
+    text = judged.select(
+        "file_id",
+        "file_name",
+        F.when(is_acceptable, F.col("line_no")).alias("line_no"),
+        reason,
+        F.when(~is_acceptable, F.col("rejected_text")).when(reason.isNotNull(), F.col("line")).alias("text"),
+        *(F.when(reason.isNull(), _field(name)).alias(name) for name in TRANSACTION_TYPES),
+    )
     return text.withColumns(
         {name: csv_text.parse_field(F.col(name), kind, strict_times) for name, kind in TRANSACTION_TYPES.items()}
     )
 
 
-def quarantined(files: DataFrame) -> DataFrame:
-    """What `typed_rows` leaves out, with a `reason` and its whole `text`. A file has no `line_no`."""
-    rejected = keep_where(_with_headers(files), F.col("status") != "ok").select(
-        "file_id", "file_name", F.col("status").alias("reason"), F.col("content").alias("text")
-    )
-    malformed = _data_lines(files, faulty=True).select(
-        "file_id", "file_name", "line_no", F.col("fault").alias("reason"), F.col("line").alias("text")
-    )
-    return malformed.unionByName(rejected, allowMissingColumns=True)
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The transactions of a `parse`, with `file_id`, `file_name` and `line_no`."""
+    return keep_where(parsed, F.col("reason").isNull()).drop("reason", "text")
+
+
+def set_aside(parsed: DataFrame) -> DataFrame:
+    """The other rows of a `parse`, with their `reason` and `text`. A whole file has no `line_no`."""
+    return parsed.where(F.col("reason").isNotNull()).drop(*TRANSACTION_TYPES)
+
+
+def typed_rows(files: DataFrame) -> DataFrame:
+    """The transactions of a packed delivery, with `file_id` and `line_no`."""
+    return accepted(parse(packed_lines(files))).drop("file_name")
 
 
 def audit(files: DataFrame) -> DataFrame:
@@ -129,7 +151,7 @@ def audit(files: DataFrame) -> DataFrame:
         return F.when(F.col("status") == "ok", F.count_if(is_data & condition))
 
     return (
-        _lines(files)
+        packed_lines(files)
         .groupBy("file_id", "status", "absent_columns")
         .agg(
             F.count_if(is_data).alias("data_lines"),
@@ -155,7 +177,7 @@ def column_types(files: DataFrame) -> DataFrame:
     # Header lines stay in, without a kind, so that a column with no data still gets its row.
     is_record = F.col("is_data") & F.col("fault").isNull()
     fields = (
-        keep_where(_lines(files), F.col("status") == "ok")
+        keep_where(packed_lines(files), F.col("status") == "ok")
         .select(is_record.alias("is_record"), "fields", F.posexplode_outer("names").alias("place", "column_name"))
         .withColumn("text", csv_text.unquote(F.get("fields", F.col("place"))))
         .withColumn("kind", F.when(F.col("is_record"), csv_text.field_kind(F.col("text"))))

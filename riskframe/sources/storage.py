@@ -40,6 +40,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Like a checkpoint, but as Parquet: for a large table of which later passes read only some columns."""
+    path = scratch_path(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and the fully qualified Hadoop path for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.columns import HEADER_KEY, LABEL, MATRIX_CUSTOMER, RAW_TYPES, ROW_NO, named
+from riskframe.columns import HEADER_KEY, LABEL, MATRIX_CUSTOMER, RAW_TYPES, ROW_NO, TIME, named
 from riskframe.functions.csv_text import field_kind, inferred_type, parse_field, without_marker
-from riskframe.sources import storage
+from riskframe.functions.numbers import with_implied_zeros
+from riskframe.functions.times import is_bad_time, parse_formatted_time
+from riskframe.sources import numbering, plain_csv, storage
+from riskframe.sources.plain_csv import FAULT, RECORD_NO
+from riskframe.sources.storage import stage
 
 # RFC 4180 quoting. Padding, carriage returns and microseconds are data and must survive.
 _CSV_DIALECT = {
@@ -21,15 +25,32 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_MAX_HEADER_LINES = 1_000
-
 # CSV columns whose type is never guessed.
-_DECLARED_TYPES = RAW_TYPES | {ROW_NO: "bigint", MATRIX_CUSTOMER: "string", LABEL: "int"}
+_DECLARED_TYPES = RAW_TYPES | {ROW_NO: "bigint", MATRIX_CUSTOMER: "string", LABEL: "int", FAULT: "string"}
+
+
+class BadTimeError(ValueError):
+    """A strict read met text that is not a time."""
+
 
+def read_transactions(
+    spark: SparkSession, path: str, time_format: str | None = None, strict_times: bool = False
+) -> DataFrame:
+    """Raw transactions from Parquet or CSV, with normalised column names and a `row_no`.
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Raw transactions from Parquet or CSV, with normalised column names and a `row_no`."""
-    return _read(spark, path, normalize=True)
+    Times that are not ISO text but fit `time_format`, a Spark datetime pattern, are rewritten as ISO
+    text. With `strict_times`, any other text that is not blank stops the read.
+    """
+    raw = _read(spark, path, normalize=True)
+    if dict(raw.dtypes).get(TIME) != "string":
+        return raw
+    text = F.col(TIME)
+    if time_format:
+        rewritten = F.when(is_bad_time(text), parse_formatted_time(text, time_format).cast("string"))
+        raw = raw.withColumn(TIME, F.coalesce(rewritten, text))
+    if strict_times and (bad := raw.where(is_bad_time(text)).select(ROW_NO, TIME).orderBy(ROW_NO).first()):
+        raise BadTimeError(f"Not a valid time in row {bad[ROW_NO]} of {path}: {bad[TIME]}")
+    return raw
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
@@ -46,46 +67,23 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def _read(spark: SparkSession, path: str, normalize: bool) -> DataFrame:
     """Read a table for a job that makes several passes over it.
 
-    CSV is parsed once into Parquet in the shared folder. So is a table without `row_no`, which
-    gets one in file order: numbers that are written down stay the same when a task is retried.
+    CSV is parsed once into Parquet in the shared folder; broken quoting or surplus fields stop the read.
+    A table without `row_no` is numbered from 0 by file name and place in the file.
     """
     storage.require_input(spark, path)
-    is_csv = path.lower().endswith((".csv", ".csv.gz")) or storage.matches_any(spark, f"{path}/*.csv*")
-    table = _read_csv_text(spark, path) if is_csv else spark.read.parquet(path)
-    if normalize:
-        table = normalize_column_names(table)
+    is_csv = path.lower().endswith((".csv", ".csv.gz")) or storage.matches_any(spark, f"{path}/*.[cC][sS][vV]*")
+    rename = normalize_column_names if normalize else lambda table: table
     if is_csv:
-        table = with_inferred_types(table, _DECLARED_TYPES)
-    elif ROW_NO in table.columns:
-        return table
+        table = stage(with_inferred_types(rename(plain_csv.read_fields(spark, path)), _DECLARED_TYPES))
+        plain_csv.require_well_formed(table)
+    else:
+        scan = spark.read.parquet(path)
+        if ROW_NO in rename(scan).columns:
+            return rename(scan)
+        table = numbering.numbered(stage(rename(numbering.with_scan_position(scan))), RECORD_NO)
     if ROW_NO not in table.columns:
-        table = table.select(F.monotonically_increasing_id().alias(ROW_NO), "*")
-    return stage(table)
-
-
-def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as text. Files are split among tasks unless a quoted field spans lines."""
-    unclosed_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    reader = spark.read.options(**_CSV_DIALECT)
-    if not spark.read.text(path).where(unclosed_quote).isEmpty():
-        reader = reader.options(multiLine=True, lineSep=_record_ending(spark, path))
-    table = reader.csv(path)
-    headers = list(reader.csv(path, header=False).first() or ())
-    if headers == table.columns:
-        # Spark binds fields by position; this has it stop at a file whose header differs from the first.
-        return reader.csv(path, schema=table.schema, header=True, enforceSchema=False)
-    renamed = {name: {HEADER_KEY: header} for name, header in zip(table.columns, headers) if header and header != name}
-    return table.select(*(named(name).alias(name, metadata=renamed.get(name)) for name in table.columns))
-
-
-def _record_ending(spark: SparkSession, path: str) -> str:
-    """The first line break outside quotes. Spark would take the very first, even from inside a header."""
-    quotes = 0
-    for (line,) in spark.read.text(path, lineSep="\n").take(_MAX_HEADER_LINES):
-        quotes += line.count('"')
-        if quotes % 2 == 0:
-            return "\r\n" if line.endswith("\r") else "\n"
-    raise ValueError(f"The header of {path} has a quote that is never closed")
+        table = table.select(F.col(RECORD_NO).alias(ROW_NO), "*")
+    return table.drop(RECORD_NO, FAULT, numbering.SERIAL, *numbering.SPLIT)
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:
@@ -98,20 +96,23 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def with_inferred_types(text: DataFrame, declared: Mapping[str, str]) -> DataFrame:
-    """Type a table of text. Columns that are not `declared` get the type that fits all their values."""
-    types = dict(declared)
-    unknown = [name for name in text.columns if name not in declared]
-    if unknown:
-        kinds = text.select(*(field_kind(named(name)).alias(name) for name in unknown))
+def with_inferred_types(table: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """Type the text columns of a table. Those that are not `declared` get the type that fits all their values."""
+    types = {name: declared.get(name) for name, data_type in table.dtypes if data_type == "string"}
+    if unknown := [name for name, data_type in types.items() if data_type is None]:
+        kinds = table.select(*(field_kind(with_implied_zeros(named(name))).alias(name) for name in unknown))
         types.update(zip(unknown, kinds.agg(*(inferred_type(named(name)) for name in unknown)).first()))
 
-    def typed(name: str) -> Column:
+    def number_text(name: str) -> Column:
         # Other tools write an integer column that has gaps as 0.0, 1.0 and so on.
-        is_whole = types[name] in ("int", "bigint")
-        return parse_field(F.regexp_replace(named(name), r"\.0+\z", "") if is_whole else named(name), types[name])
+        text = with_implied_zeros(named(name))
+        return text if types[name] == "double" else F.regexp_replace(text, r"\.0+\z", "")
+
+    def replaced(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+        return df.select(*(columns.get(f.name, named(f.name)).alias(f.name, metadata=f.metadata) for f in df.schema))
 
-    return text.select(*(typed(field.name).alias(field.name, metadata=field.metadata) for field in text.schema))
+    completed = replaced(table, {name: number_text(name) for name in types if types[name] != "string"})
+    return replaced(completed, {name: parse_field(named(name), data_type) for name, data_type in types.items()})
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -142,11 +143,6 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Like a checkpoint, but as Parquet: for a large table of which later passes read only some columns."""
-    return write_parquet(df, storage.scratch_path(df.sparkSession, "stage"))
-
-
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Only a table that Spark wrote, or began to write, may be replaced: a mistyped path harms nothing else."""
     if storage.exists(spark, f"{path}/_SUCCESS"):

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskframe.execution import cached
 from riskframe.sources import exports, storage
+from riskframe.sources.numbering import with_split
 from riskframe.sources.revisions import REVISION, RevisionTable
 from riskframe.streaming import runner
 
@@ -17,17 +19,19 @@ def stream_exports(
     """
     storage.require_apart(spark, input_path, output_path)
     if packed:
-        files = runner.parquet_stream(spark, input_path, exports.FILE_SCHEMA)
+        arrivals, to_lines = runner.parquet_stream(spark, input_path, exports.FILE_SCHEMA), exports.packed_lines
     else:
-        texts = runner.file_source(spark).format("text").options(**exports.CSV_FOLDER_OPTIONS).load(input_path)
-        files = exports.identify_files(texts)
+        scan = runner.file_source(spark).format("text").options(**exports.CSV_FOLDER_OPTIONS).load(input_path)
+        arrivals, to_lines = with_split(scan), exports.loose_lines
 
     def load(batch: DataFrame, batch_id: int) -> None:
         delivery = runner.delivery_name(batch_id)
-        RevisionTable(spark, f"{output_path}/quarantine").commit(delivery, exports.quarantined(batch))
-        RevisionTable(spark, f"{output_path}/transactions").commit(delivery, exports.typed_rows(batch))
+        with cached(exports.parse(to_lines(batch))) as parsed:
+            transactions = exports.accepted(parsed).drop("file_name")
+            RevisionTable(spark, f"{output_path}/quarantine").commit(delivery, exports.set_aside(parsed))
+            RevisionTable(spark, f"{output_path}/transactions").commit(delivery, transactions)
 
-    return runner.start_batches(files, load, output_path, interval)
+    return runner.start_batches(arrivals, load, output_path, interval)
 
 
 def read_loaded(spark: SparkSession, output_path: str) -> DataFrame:

@@ -6,12 +6,12 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskframe.plans.ingest import load_exports
 from riskframe.sources import exports, storage, tables
+from riskframe.sources.plain_csv import MalformedCsvError
 from riskframe.sources.revisions import REVISION, RevisionTable
 from riskframe.sources.small import TooLargeError, collect_at_most, small_table
 from tests import awkward
@@ -65,7 +65,7 @@ def test_whole_numbers_may_be_written_as_decimals(spark, tmp_path):
 def test_files_with_different_headers_are_not_read_as_one_table(spark, tmp_path):
     (tmp_path / "one.csv").write_text("Value,Amount\n1,2\n")
     (tmp_path / "other.csv").write_text("Amount,Value\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(MalformedCsvError, match="different headers"):
         tables.read_transactions(spark, str(tmp_path))
 
 
@@ -112,11 +112,12 @@ def test_a_folder_of_files_loads_like_the_packed_delivery(spark, awkward_data, t
     assert packed.select("row_no").distinct().count() == packed.count() > 0
 
 
-def test_large_files_load_like_small_ones(spark, awkward_data, monkeypatch):
-    delivery = spark.read.parquet(f"{awkward_data}/export_files.parquet")
-    in_place = exports.typed_rows(delivery)
+def test_large_files_load_and_are_numbered_like_small_ones(spark, awkward_data, tmp_path, monkeypatch):
+    source = f"{awkward_data}/export_files.parquet"
+    in_place = load_exports(spark, source, f"{tmp_path}/small", packed=True)
     monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 100)
-    assert_rows(exports.typed_rows(delivery), in_place)
+    assert_rows(load_exports(spark, source, f"{tmp_path}/large", packed=True), in_place)
+    assert in_place.orderBy("row_no").collect() == in_place.orderBy("file_id", "line_no").collect()
 
 
 def test_the_quarantine_gives_reasons_and_a_strict_load_replaces_nothing(spark, awkward_data, tmp_path):
