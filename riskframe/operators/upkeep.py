@@ -6,23 +6,25 @@ the table as one computation over all rows would.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import CATEGORY, CUSTOMER, ROW_NO, TIME, VALUE
-from riskframe.execution import fits_broadcast
+from riskframe.execution import broadcast_if_small, fits_broadcast
 from riskframe.operators import behavior, rfm
 from riskframe.operators.behavior import BEHAVIOR_FEATURES, GAP, RUNS
 from riskframe.operators.skew import join_balanced
 from riskframe.sources.revisions import REVISION, RevisionTable
-from riskframe.sources.storage import checkpoint
-from riskframe.sources.tables import stage
+from riskframe.sources.storage import checkpoint, stage
 
 CLOCK = "latest_time"
 DELIVERY_NO = "delivery_no"
 FIRST_REVISION = "first_revision"
 BEHAVIOR_KEYS = (DELIVERY_NO, ROW_NO)
 SEQUENCE_INPUTS = (ROW_NO, CUSTOMER, TIME, CATEGORY)
+# The month of the customer's next row. Rows that arrive for a later month never need this one.
+NEEDED_UNTIL = "needed_until"
+_OPEN_ENDED = 999_999
 
 
 def clock(table: RevisionTable) -> datetime | None:
@@ -39,21 +41,29 @@ def merged_totals(table: RevisionTable, transactions: DataFrame) -> tuple[DataFr
     totals = delivered.where(F.col(CUSTOMER).isNotNull()).withColumn(FIRST_REVISION, F.lit(revision))
     if revision:
         customers = totals.select(CUSTOMER)
-        customers = F.broadcast(customers) if fits_broadcast(customers) else customers
-        known = table.newest(table.versions().join(customers, CUSTOMER, "left_semi")).select(*totals.columns)
+        stored = table.versions_for(customers).join(broadcast_if_small(customers), CUSTOMER, "left_semi")
+        known = table.newest(stored).select(*totals.columns)
         totals = rfm.combine_totals(known.unionByName(totals), F.min(FIRST_REVISION).alias(FIRST_REVISION))
     return totals, now
 
 
-def _rows_of(table: RevisionTable, customers: DataFrame) -> DataFrame:
-    """Every stored version of the rows of `customers`, joined with their columns.
+def _rows_of(table: RevisionTable, customers: DataFrame, needed: Column | None = None) -> DataFrame:
+    """Every stored version of the `needed` rows of `customers`, joined with their columns.
 
-    Few enough customers are broadcast, so that the table is only scanned; else the join is sliced.
+    Few enough customers are broadcast, so that their buckets are only scanned; else the join is sliced.
     """
     customers = checkpoint(customers.where(F.col(CUSTOMER).isNotNull()))
+    stored = table.versions_for(customers)
+    if needed is not None:
+        stored = stored.where(needed)
     if fits_broadcast(customers):
-        return table.versions().join(F.broadcast(customers), CUSTOMER)
-    return join_balanced(table.versions(), customers, [CUSTOMER], ROW_NO, "inner")
+        return stored.join(F.broadcast(customers), CUSTOMER)
+    return join_balanced(stored, customers, [CUSTOMER], ROW_NO, "inner")
+
+
+def _month(time: Column) -> Column:
+    """A number such as 201811. Rows without a time come after all others."""
+    return F.coalesce(100 * F.year(time) + F.month(time), F.lit(_OPEN_ENDED))
 
 
 def _changed(recomputed: DataFrame, features: tuple[str, ...]) -> DataFrame:
@@ -84,15 +94,22 @@ def revised_sequences(table: RevisionTable, transactions: DataFrame) -> DataFram
     """The delivered rows with their gaps and run counts, and the stored rows that late ones displace.
 
     Nothing before a customer's earliest new row can change. So the features resume from the last
-    stored row before it, and a busy customer's long history is neither shuffled nor rewritten.
+    stored row before it. In a table partitioned by `NEEDED_UNTIL`, the rest of the history is not read.
     """
-    inputs, features = SEQUENCE_INPUTS, (GAP, RUNS)
+    inputs, features = SEQUENCE_INPUTS, (GAP, RUNS, NEEDED_UNTIL)
+
+    def with_features(rows: DataFrame, earlier_runs: Column | None = None) -> DataFrame:
+        sequenced = behavior.with_sequence_features(rows, earlier_runs=earlier_runs, next_time=NEEDED_UNTIL)
+        return sequenced.withColumn(NEEDED_UNTIL, _month(F.col(NEEDED_UNTIL)))
+
     rows = transactions.select(*inputs)
     if table.revision_count() == 0:
-        return behavior.with_sequence_features(rows).select(*inputs, *features)
+        return with_features(rows).select(*inputs, *features)
 
     position = F.struct(*(part.alias(f"part{place}") for place, part in enumerate(behavior.history_order())))
-    history = _rows_of(table, rows.groupBy(CUSTOMER).agg(F.min(position).alias("since")))
+    first_month = rows.where(F.col(CUSTOMER).isNotNull()).agg(F.min(_month(F.col(TIME)))).first()[0]
+    earliest = rows.groupBy(CUSTOMER).agg(F.min(position).alias("since"))
+    history = _rows_of(table, earliest, F.col(NEEDED_UNTIL) >= first_month)
     # One scan keeps the newest version of each displaced row and, of the rows before them, the last.
     is_displaced = position > F.col("since")
     latest = F.max(F.struct(position.alias("position"), REVISION, "since", *inputs, *features)).alias("row")
@@ -101,5 +118,6 @@ def revised_sequences(table: RevisionTable, transactions: DataFrame) -> DataFram
         *inputs, F.struct(*features).alias("stored"), F.when(~is_displaced, F.col(RUNS) - 1).alias("earlier_runs")
     )
     together, earlier_runs = checkpoint(resumed.unionByName(rows, allowMissingColumns=True)), F.col("earlier_runs")
-    recomputed = behavior.with_sequence_features(together, earlier_runs=F.coalesce(earlier_runs, F.lit(0)))
-    return _changed(recomputed.where(earlier_runs.isNull()), features).select(*inputs, *features)
+    gap = F.when(earlier_runs.isNull(), F.col(GAP)).otherwise(F.col("stored")[GAP])
+    recomputed = with_features(together, F.coalesce(earlier_runs, F.lit(0))).withColumn(GAP, gap)
+    return _changed(recomputed, features).select(*inputs, *features)

@@ -32,7 +32,7 @@ def merge_rfm(spark: SparkSession, input_path: str, table_path: str, delivery: s
     storage.require_apart(spark, input_path, table_path)
     raw = read_transactions(spark, input_path)
     require_columns(raw, [CUSTOMER, TIME, VALUE])
-    table, delivery = RevisionTable(spark, table_path, [CUSTOMER]), delivery or _fingerprint(raw)
+    table, delivery = RevisionTable(spark, table_path, [CUSTOMER], bucket_by=CUSTOMER), delivery or _fingerprint(raw)
     if not table.has(delivery):
         totals, clock = upkeep.merged_totals(table, clean(raw))
         table.commit(delivery, totals, {upkeep.CLOCK: clock})
@@ -55,7 +55,8 @@ def merge_behavior(spark: SparkSession, input_path: str, table_path: str, delive
     storage.require_apart(spark, input_path, table_path)
     raw = read_transactions(spark, input_path)
     require_columns(raw, [CUSTOMER, TIME, VALUE, CATEGORY])
-    table, delivery = RevisionTable(spark, table_path, upkeep.BEHAVIOR_KEYS), delivery or _fingerprint(raw)
+    table = RevisionTable(spark, table_path, upkeep.BEHAVIOR_KEYS, bucket_by=CUSTOMER)
+    delivery = delivery or _fingerprint(raw)
     if not table.has(delivery):
         table.commit(delivery, upkeep.revised_behavior(table, clean(raw)))
     return table.read().select(*upkeep.BEHAVIOR_KEYS, CUSTOMER, *BEHAVIOR_FEATURES)

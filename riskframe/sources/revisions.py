@@ -9,29 +9,40 @@ import hashlib
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from riskframe.execution import parallelism
 from riskframe.sources import storage
 
 REVISION = "revision"
 
+_BUCKET = "bucket"
+_MAX_BUCKETS = 1_024
 
-@dataclass(frozen=True)
+
+@dataclass
 class RevisionTable:
     """A table that grows by deliveries. With `keys` they are upserts; without, appends.
 
     An upsert writes only the rows that changed, and readers take each key's newest version. To keep
     reads short, every 16th write absorbs the 15 before it, every 256th the 255 before it, and so on
     for the given `fan_in`. A row is thus rewritten only a few times, and the first delivery never.
+
+    With `bucket_by`, files are partitioned by a hash of that column and by `partition_by`, and sorted
+    within, so that `versions_for` reads only what a delivery can touch. The number of buckets is fixed
+    at the first delivery. An instance looks up the last commit once, and again after each of its own.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     fan_in: int = 16
+    bucket_by: str | None = None
+    partition_by: Sequence[str] = ()
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery of this name has been committed."""
@@ -39,8 +50,7 @@ class RevisionTable:
 
     def revision_count(self) -> int:
         """How many deliveries have been committed."""
-        last = storage.last_name(self.spark, f"{self.path}/commits")
-        return _number(last) + 1 if last else 0
+        return _number(self._head["live"][-1]) + 1 if self._head else 0
 
     def commit(self, delivery: str, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add `rows`, at most one per key, unless this delivery is in the table already."""
@@ -58,10 +68,12 @@ class RevisionTable:
 
         # Each attempt has a folder of its own, so nothing is ever overwritten.
         name = f"{number:010d}-{_digest(delivery)}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.path}/data/{name}")
+        buckets = self._head.get("buckets") if number else self.bucket_by and min(parallelism(self.spark), _MAX_BUCKETS)
+        self._writer(rows, buckets).parquet(f"{self.path}/data/{name}")
         about = {"delivery": delivery, "notes": notes, "live": [*kept, name], "schema": rows.schema.jsonValue()}
-        storage.write_json(self.spark, f"{self.path}/data/{name}/_about.json", about)
+        storage.write_json(self.spark, f"{self.path}/data/{name}/_about.json", about | {"buckets": buckets})
         storage.write_text(self.spark, f"{self.path}/commits/{name}", "")
+        del self._head
 
     def read(self) -> DataFrame:
         """The current rows, each with the `revision` that last changed it."""
@@ -76,6 +88,14 @@ class RevisionTable:
         """Current and superseded rows. Narrowing these before `newest` spares shuffling the table."""
         return self._scan(self._last_commit()["live"])
 
+    def versions_for(self, wanted: DataFrame) -> DataFrame:
+        """`versions` without the buckets in which no `bucket_by` value of `wanted` falls."""
+        about = self._last_commit()
+        if not about.get("buckets"):
+            return self.versions()
+        touched = wanted.agg(F.collect_set(self._bucket(about["buckets"]))).first()[0]
+        return self._scan(about["live"], F.col(_BUCKET).isin(touched))
+
     def newest(self, versions: DataFrame) -> DataFrame:
         """The newest of `versions` per key. A key has at most a few dozen versions."""
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(REVISION)))
@@ -85,15 +105,35 @@ class RevisionTable:
         """The notes that came with the last commit."""
         return self._last_commit()["notes"]
 
-    def _last_commit(self) -> dict:
+    @cached_property
+    def _head(self) -> dict | None:
         last = storage.last_name(self.spark, f"{self.path}/commits")
-        if last is None:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return storage.read_json(self.spark, f"{self.path}/data/{last}/_about.json")
+        return last and storage.read_json(self.spark, f"{self.path}/data/{last}/_about.json")
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._last_commit()["schema"])
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{name}" for name in names))
+    def _last_commit(self) -> dict:
+        if self._head is None:
+            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
+        return self._head
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), buckets).cast("int")
+
+    def _writer(self, rows: DataFrame, buckets: int | None) -> DataFrameWriter:
+        if not buckets:
+            return rows.write
+        # Rebalancing gives each folder few files, and still splits the bucket of a dominant key.
+        folders = [_BUCKET, *self.partition_by]
+        balanced = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", *map(F.col, folders))
+        return balanced.sortWithinPartitions(*folders, self.bucket_by).write.partitionBy(*folders)
+
+    def _scan(self, names: Sequence[str], buckets: Column | None = None) -> DataFrame:
+        about, folders = self._last_commit(), [f"{self.path}/data/{name}" for name in names]
+        schema = StructType.fromJson(about["schema"])
+        if not about.get("buckets"):
+            return self.spark.read.schema(schema).parquet(*folders)
+        reader = self.spark.read.schema(StructType([*schema, StructField(_BUCKET, IntegerType())]))
+        stored = reduce(lambda rows, more: rows.unionByName(more), map(reader.parquet, folders))
+        return (stored if buckets is None else stored.where(buckets)).select(*schema.names)
 
 
 def _digest(delivery: str) -> str:

@@ -5,8 +5,7 @@ an `interval` it works through the files that have arrived and stops; with one,
 "30 seconds", it keeps running.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -61,20 +60,17 @@ def start_batches(
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(with_cached), output_path, interval)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Jobs started in this block keep their state in `count` partitions.
+def with_state_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session like `spark` whose jobs keep their state in `count` partitions. `spark` itself is not changed.
 
     A job takes that number from the shuffle setting as it starts, and commits a file for each
     partition in every batch, however little state there is.
     """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    session = spark.newSession()
+    for setting, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(setting, value)
+    session.conf.set("spark.sql.shuffle.partitions", count)
+    return session
 
 
 def delivery_name(batch_id: int) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.columns import CLUSTER, CUSTOMER, LABEL, PROBABILITY, RFM, RISK_CLASS, ROW_NO, require_columns
+from riskframe.execution import broadcast_if_small
 from riskframe.models.serving import ProductionModel
 from riskframe.operators import rfm, upkeep
 from riskframe.operators.behavior import GAP, RUNS
@@ -38,13 +39,13 @@ def stream_volume(
     spark: SparkSession, input_path: str, output_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one current row of count, value and fraud per clock hour. The state is one row per hour."""
-    changed_hours = volume_by_clock_hour(clean(_arrivals(spark, input_path, output_path)))
+    own_session = runner.with_state_partitions(spark, _HOURLY_STATE_PARTITIONS)
+    changed_hours = volume_by_clock_hour(clean(_arrivals(own_session, input_path, output_path)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _hours(spark, output_path).commit(runner.delivery_name(batch_id), batch)
 
-    with runner.state_partitions(spark, _HOURLY_STATE_PARTITIONS):
-        return runner.start_batches(changed_hours, upsert, output_path, interval, output_mode="update")
+    return runner.start_batches(changed_hours, upsert, output_path, interval, output_mode="update")
 
 
 def read_volume(spark: SparkSession, output_path: str) -> DataFrame:
@@ -53,7 +54,8 @@ def read_volume(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _behavior(spark: SparkSession, output_path: str) -> RevisionTable:
-    return RevisionTable(spark, f"{output_path}/behavior", [ROW_NO])
+    layout = {"bucket_by": CUSTOMER, "partition_by": [upkeep.NEEDED_UNTIL]}
+    return RevisionTable(spark, f"{output_path}/behavior", [ROW_NO], **layout)
 
 
 def stream_behavior(
@@ -83,12 +85,14 @@ def stream_labels(
 ) -> StreamingQuery:
     """Tag arriving transactions with the segment and risk flag in a stored customer table.
 
-    The table is read anew for each batch, so relabelling takes effect without a restart.
+    The table is read anew for each batch, so relabelling takes effect without a restart. It is
+    narrowed to the batch's customers during the scan, so only their labels are shuffled.
     """
     require_columns(read_parquet(spark, customers_path), [CUSTOMER, CLUSTER, LABEL], "The customer table")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        labels = read_parquet(spark, customers_path).select(CUSTOMER, CLUSTER, LABEL)
+        arrived = broadcast_if_small(batch.select(CUSTOMER).distinct())
+        labels = read_parquet(spark, customers_path).select(CUSTOMER, CLUSTER, LABEL).join(arrived, CUSTOMER, "semi")
         table = RevisionTable(spark, f"{output_path}/labelled")
         table.commit(runner.delivery_name(batch_id), attach_to_rows(batch, labels))
 
@@ -101,7 +105,7 @@ def read_labelled(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def _risks(spark: SparkSession, output_path: str) -> RevisionTable:
-    return RevisionTable(spark, f"{output_path}/customer_risk", [CUSTOMER])
+    return RevisionTable(spark, f"{output_path}/customer_risk", [CUSTOMER], bucket_by=CUSTOMER)
 
 
 def stream_customer_risk(

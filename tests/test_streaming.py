@@ -1,5 +1,6 @@
 """Streams and merges end up like one batch computation, whatever the arrival order, batches and restarts."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from riskframe import execution
 from riskframe.models.serving import NoProductionModelError
+from riskframe.operators import upkeep
 from riskframe.plans import incremental, labels
 from riskframe.queries import features, streams
 from riskframe.queries.inputs import SNAPSHOT, location, table
 from riskframe.sources import exports
 from riskframe.sources.revisions import RevisionTable
+from riskframe.sources.small import small_table
 from riskframe.streaming import files, requests, runner, transactions
 from tests import awkward
 from tests.comparing import assert_matches_sql, assert_rows
@@ -70,7 +73,7 @@ def test_files(spark, awkward_data, inbox, output, run_roughly):
     run_roughly("export_files", lambda: files.stream_exports(spark, inbox, output, packed=True))
     delivered = table(spark, awkward_data, "export_files")
     assert_rows(files.read_loaded(spark, output), exports.typed_rows(delivered))
-    assert_rows(files.read_quarantined(spark, output), exports.quarantined(delivered))
+    assert_rows(files.read_quarantined(spark, output), exports.set_aside(exports.parse(exports.packed_lines(delivered))))
 
 
 def test_loose_files_are_picked_up_while_the_job_runs(spark, awkward_data, inbox, output, tmp_path):
@@ -148,3 +151,28 @@ def test_a_delivery_is_merged_once_even_from_another_location(spark, awkward_dat
         merge(spark, source, output)
     merged = merge(spark, f"{tmp_path}/copy", output)
     assert_rows(merged.drop("delivery_no"), query(spark, awkward_data).drop("origin"))
+
+
+def test_a_small_batch_opens_only_the_files_of_its_bucket_and_months(spark, output):
+    def arrivals(rows):
+        schema = "row_no long, customerid string, transactionstarttime timestamp_ntz, productcategory string"
+        return small_table(spark, [(*row, "tv") for row in rows], schema)
+
+    stored = RevisionTable(spark, output, ["row_no"], bucket_by="customerid", partition_by=[upkeep.NEEDED_UNTIL])
+    history = [(10 * one + month, f"c{one}", datetime(2018, month, 1)) for one in range(40) for month in range(1, 7)]
+    stored.commit("history", upkeep.revised_sequences(stored, arrivals(history)))
+
+    # Every file but the one with the customer's last row is deliberately made unreadable.
+    parts = list(Path(output).rglob("*.parquet"))
+    for part in parts:
+        if 76 not in pq.ParquetFile(part).read()["row_no"].to_pylist():
+            part.write_bytes(b"unreadable")
+    revised = upkeep.revised_sequences(stored, arrivals([(999, "c7", datetime(2018, 7, 3))]))
+    assert len(parts) > 30
+    assert_rows(revised.select("row_no", "days_since_last", "category_change_count"), [(76, 31, 1), (999, 32, 1)])
+
+
+def test_the_hourly_job_inherits_the_settings_of_the_session_and_leaves_them_alone(spark):
+    own = runner.with_state_partitions(spark, 3)
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["3", "8"]
+    assert own.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
