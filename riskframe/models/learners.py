@@ -4,7 +4,8 @@ import math
 from collections.abc import Hashable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import ClassVar
+from functools import partial, reduce
+from typing import ClassVar, Literal
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import LABEL, ROW_NO
-from riskframe.execution import cached, in_fixed_layout
+from riskframe.execution import cached, in_fixed_layout, run_together
 from riskframe.models import newton
 from riskframe.models.inputs import feature_values, zero_filled
 from riskframe.models.linear import LinearModel
@@ -25,8 +26,11 @@ type Model = LinearModel | TreeEnsemble
 _KEY, _VALUES = "key", "values"
 # MLlib's deepest tree, which stands in for no limit.
 _MAX_DEPTH = 30
-# MLlib assembles a forest in one JVM, so its size must not grow with the data.
-MAX_LEAVES = 2**16
+# MLlib assembles the trees of one fit in a single JVM. Forests are therefore grown in batches that go
+# straight to a table of nodes: of this many trees up to this depth, and of fewer beyond it.
+_SHALLOW_DEPTH, _SHALLOW_BATCH, _DEEP_BATCH = 10, 50, 20
+_BATCHES_AT_ONCE = 2
+_MAX_LBFGS_ITERATIONS = 1_000
 
 
 @dataclass(frozen=True)
@@ -82,11 +86,16 @@ def training_set(split: Split, features: Sequence[str], seed: int = 42, key: str
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression that minimises `c` times the summed log loss plus half the squared weights."""
+    """Logistic regression that minimises `c` times the summed log loss plus half the squared weights.
+
+    Both solvers reach the same minimum or raise. `newton` needs few passes, each costing the square of
+    the number of features; `lbfgs` is the cheaper one from a few hundred features on.
+    """
 
     family: ClassVar[str] = "Logistic Regression"
     c: float = 1.0
     balanced: bool = True
+    solver: Literal["newton", "lbfgs"] = "newton"
 
     @property
     def parameters(self) -> dict:
@@ -98,7 +107,7 @@ class Logistic:
 
     def fit_group(self) -> Hashable:
         """Settings with the same group can all be scored from one fit."""
-        return self.family, self.balanced
+        return self.family, self.balanced, self.solver
 
     def score_group(self, settings: Sequence["Logistic"], data: TrainingSet, held_out: DataFrame) -> DataFrame:
         """Fit once on `data` and add `SCORES`, one per setting of this group, to `held_out` training rows."""
@@ -109,26 +118,28 @@ class Logistic:
         width = len(data.features)
         if not data.has_both_classes:
             fits = [[0.0] * width + [math.log(data.base_rate / (1 - data.base_rate))]] * len(c_values)
-        elif width <= newton.MAX_WIDTH:
+        elif self.solver == "newton":
             fits = newton.fit_logistic(data.weighted(self.balanced), width, [1 / c for c in c_values]).tolist()
         else:
-            fits = [self._fit_wide(c, data) for c in c_values]
+            fits = [self._fit_lbfgs(c, data) for c in c_values]
         return [LinearModel(data.features, weights, intercept) for *weights, intercept in fits]
 
-    def _fit_wide(self, c: float, data: TrainingSet) -> list[float]:
+    def _fit_lbfgs(self, c: float, data: TrainingSet) -> list[float]:
         # MLlib averages the loss over the row weights, and those sum to the number of rows.
         penalty = 1 / (c * data.row_count)
-        learner = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", maxIter=1000)
-        model = learner.fit(data.for_mllib(self.balanced))
+        learner = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight")
+        model = learner.setMaxIter(_MAX_LBFGS_ITERATIONS).fit(data.for_mllib(self.balanced))
+        if model.summary.totalIterations >= _MAX_LBFGS_ITERATIONS:
+            raise RuntimeError(f"The logistic regression did not converge in {_MAX_LBFGS_ITERATIONS} iterations")
         return [*model.coefficients.toArray().tolist(), model.intercept]
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest that splits nodes of `min_split` or more drawn rows. No `max_depth` is no limit.
+    """A random forest that splits nodes of `min_split` or more drawn rows. No `max_depth` is MLlib's limit of 30.
 
-    Where neither the depth nor the number of rows keeps a tree near `MAX_LEAVES`, leaves get a
-    minimum size that does. That concerns trees deeper than 16 on more than 131,000 rows.
+    With `grown_to`, trees are grown to that depth and then cut back to `max_depth`. Settings that agree
+    on it share their fits in a search, and the winner is refitted in the very same way.
     """
 
     family: ClassVar[str] = "Random Forest"
@@ -136,38 +147,64 @@ class Forest:
     max_depth: int | None = 10
     min_split: int = 2
     balanced: bool = False
+    grown_to: int = 0
 
     @property
     def parameters(self) -> dict:
-        return {"n_estimators": self.tree_count, "max_depth": self.max_depth, "min_samples_split": self.min_split}
+        return {"n_estimators": self.tree_count, "max_depth": self.cut.depth, "min_samples_split": self.min_split}
 
     @property
     def cut(self) -> Cut:
         return Cut(self.tree_count, self.max_depth or _MAX_DEPTH, self.min_split)
 
+    @property
+    def _grown_depth(self) -> int:
+        return max(self.cut.depth, self.grown_to)
+
+    @property
+    def _batch_size(self) -> int:
+        return _SHALLOW_BATCH if self._grown_depth <= _SHALLOW_DEPTH else _DEEP_BATCH
+
+    def batches(self, data: TrainingSet) -> dict[int, RandomForestClassifier]:
+        """The learner for each batch of trees, by the id of its first tree. Only the seed comes from `data`."""
+        return {
+            first: RandomForestClassifier(
+                numTrees=min(self._batch_size, self.tree_count - first),
+                maxDepth=self._grown_depth,
+                featureSubsetStrategy="sqrt",
+                weightCol="weight",
+                cacheNodeIds=True,
+                # MLlib adds the partition number to the seed, so those of two batches must lie far apart.
+                seed=data.seed + (first << 32),
+            )
+            for first in range(0, self.tree_count, self._batch_size)
+        }
+
     def fit(self, data: TrainingSet) -> TreeEnsemble:
+        grown = self._grow(data).without_splits_under(self.min_split)
+        return grown.cut_to_depth(self.cut.depth) if self.cut.depth < self._grown_depth else grown
+
+    def _grow(self, data: TrainingSet) -> TreeEnsemble:
         spark = data.rows.sparkSession
         if not data.has_both_classes:
             return TreeEnsemble.constant(spark, data.features, data.base_rate)
-        learner = RandomForestClassifier(
-            numTrees=self.tree_count,
-            maxDepth=self.cut.depth,
-            minInstancesPerNode=1 if 2**self.cut.depth <= MAX_LEAVES else max(1, data.row_count // MAX_LEAVES),
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=data.seed,
-        )
-        model = learner.fit(data.for_mllib(self.balanced, work_per_row=6))
-        return TreeEnsemble.from_mllib(spark, model, data.features).without_splits_under(self.min_split)
+        rows = data.for_mllib(self.balanced, work_per_row=3)
+
+        def grow(first: int, learner: RandomForestClassifier) -> DataFrame:
+            nodes = TreeEnsemble.from_mllib(spark, learner.fit(rows), data.features).nodes
+            return nodes.withColumn("tree_id", F.col("tree_id") + first)
+
+        parts = run_together(spark, [partial(grow, *batch) for batch in self.batches(data).items()], _BATCHES_AT_ONCE)
+        return TreeEnsemble(data.features, reduce(lambda nodes, more: nodes.union(more), parts))
 
     def fit_group(self) -> Hashable:
-        return self.family, self.balanced
+        """A forest of whole batches is the beginning of every larger one."""
+        has_short_batch = self.tree_count % self._batch_size > 0
+        return self.family, self.balanced, self._grown_depth, self.tree_count if has_short_batch else None
 
     def score_group(self, settings: Sequence["Forest"], data: TrainingSet, held_out: DataFrame) -> DataFrame:
-        cuts = [setting.cut for setting in settings]
-        trees, depths, min_splits = zip(*cuts)
-        largest = replace(settings[0], tree_count=max(trees), max_depth=max(depths), min_split=min(min_splits))
-        return largest.fit(data).score_cuts(held_out, F.col(_VALUES), cuts)
+        largest = max(settings, key=lambda setting: setting.tree_count)
+        return largest._grow(data).score_cuts(held_out, F.col(_VALUES), [setting.cut for setting in settings])
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A pass costs the square of the width per row, so beyond this L-BFGS is the cheaper method.
-MAX_WIDTH = 128
+from riskframe.sources.small import TooLargeError
 
+# The curvature of each model is collected, at 8 bytes for every pair of features.
+_MAX_WIDTH = 2_048
 _MAX_PASSES = 200
 _TOLERANCE = 1e-10
 
@@ -24,6 +25,8 @@ def fit_logistic(rows: DataFrame, width: int, penalties: Sequence[float]) -> np.
 
     They minimise the weighted sum of log losses plus half the penalty times the squared weights.
     """
+    if width > _MAX_WIDTH:
+        raise TooLargeError(f"Newton's method takes at most {_MAX_WIDTH:,} features; choose the solver lbfgs")
     ridge = np.outer(penalties, [1.0] * width + [0.0])
     accepted, steps = np.zeros_like(ridge), np.zeros_like(ridge)
     lowest = np.full(len(penalties), np.inf)

@@ -4,17 +4,20 @@ One form serves forests saved by other software and those that MLlib grows here.
 single grown ensemble be scored as any smaller one (see `Cut`), which is what makes tuning cheap.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.columns import PROBABILITY, require_columns
+from riskframe.functions.numbers import snap_to_zero
 from riskframe.functions.risk import sigmoid
 from riskframe.models.inputs import feature_values
 from riskframe.sources import storage
@@ -29,13 +32,15 @@ SCORES = "scores"
 
 # Heap numbering ends at this depth in 64 bits, and MLlib stops well before it.
 _DEEPEST = 63
+# Contributions this close to each other are equal but for rounding.
+_TIE = 1e-12
 
 
 class Cut(NamedTuple):
     """A smaller ensemble inside a grown one.
 
-    Trees grow one after another and from the top down. So the first `trees` trees, stopped at
-    `depth` and at nodes of fewer than `min_split` rows, are what those settings would have grown.
+    It has the first `trees` trees, which answer from their nodes at `depth` and from those that held
+    fewer than `min_split` training rows.
     """
 
     trees: int = MAX_TREES
@@ -114,45 +119,93 @@ class TreeEnsemble:
         feature = F.when(F.col("row_count") >= min_split, F.col("feature"))
         return replace(self, nodes=self.nodes.withColumn("feature", feature))
 
+    def cut_to_depth(self, depth: int) -> "TreeEnsemble":
+        """Turn the nodes at `depth` into leaves and drop all below them."""
+
+        def cut(tree: pd.DataFrame) -> pd.DataFrame:
+            levels = [tree.nsmallest(1, "node_no")]
+            for _ in range(depth):
+                children = levels[-1].dropna(subset="feature")[["left_no", "right_no"]].to_numpy().ravel()
+                levels.append(tree[tree["node_no"].isin(children)])
+            return pd.concat([*levels[:-1], levels[-1].assign(feature=None)])
+
+        nullable = ", ".join(map(" ".join, self.nodes.dtypes))
+        return replace(self, nodes=storage.stage(self.nodes.groupBy("tree_id").applyInPandas(cut, nullable)))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `risk_probability`. A row goes left where its value is at most the threshold."""
-        values = F.array(*feature_values(rows, self.features)).cast("array<double>")
-        return self.score_cuts(rows, values, [Cut()]).withColumn(PROBABILITY, F.col(SCORES)[0]).drop(SCORES)
+        scored = self.score_cuts(rows, self._values(rows), [Cut()])
+        return scored.withColumn(PROBABILITY, F.col(SCORES)[0]).drop(SCORES)
 
     def score_cuts(self, rows: DataFrame, values: Column, cuts: Sequence[Cut]) -> DataFrame:
         """Add the array `SCORES`: for the feature array `values`, the probability under each of `cuts`."""
-        scored, trees_done = rows, 0
-        sums = [F.lit(0.0)] * len(cuts)
-        for tree_ids in self._passes():
-            if trees_done:
-                scored = storage.checkpoint(scored.withColumn(SCORES, F.array(*sums)))
-                sums = [F.col(SCORES)[place] for place in range(len(cuts))]
+
+        def leaf_sums(arrays: Broadcast, trees_done: int) -> Column:
             remaining = [(cut.trees - trees_done, cut.depth, cut.min_split) for cut in cuts]
-            arrays = rows.sparkSession.sparkContext.broadcast(self.as_arrays(tree_ids))
-            scored = scored.withColumn("_leaf_sums", _leaf_sums(arrays, len(self.features), remaining)(values))
-            sums = [so_far + F.col("_leaf_sums")[place] for place, so_far in enumerate(sums)]
-            trees_done += len(tree_ids)
-        means = (total / min(cut.trees, trees_done) for cut, total in zip(cuts, sums))
-        scores = map(sigmoid, sums) if self.boosted else means
-        return scored.withColumn(SCORES, F.array(*scores)).drop("_leaf_sums")
+            return _leaf_sums(arrays, len(self.features), remaining)(values)
 
-    def importances(self, top: int = 15) -> DataFrame:
-        """The `top` features by their share of the impurity decrease, every tree weighing the same."""
-        shares = (
-            self.nodes.where(F.col("feature").isNotNull())
-            .groupBy("tree_id", "feature")
-            .agg(F.sum("gain").alias("gain"))
-            .withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_id"))))
-            .groupBy("feature")
-            .sum("share")
+        summed, tree_count = self._summed(rows, leaf_sums)
+        sums = [F.col(SCORES)[place] for place in range(len(cuts))]
+        means = (total / min(cut.trees, tree_count) for cut, total in zip(cuts, sums))
+        return summed.withColumn(SCORES, F.array(*(map(sigmoid, sums) if self.boosted else means)))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add a forest's `base_probability`, its `risk_probability`, and the `contributions` between the two.
+
+        Every step of a row through a tree credits the change in output to the feature that was asked.
+        There is one contribution for each of `features`. `main_reason` names the one that raises the
+        risk most, the first among equals, and is null if none raises it.
+        """
+        if self.boosted:
+            raise ValueError("Only the scores of a forest are sums of contributions")
+        width, contributions = len(self.features), F.col("contributions")
+        summed, tree_count = self._summed(rows, lambda arrays, _: _credit_sums(arrays, width)(self._values(rows)))
+        explained = summed.withColumns(
+            {
+                "base_probability": F.col(SCORES)[width] / tree_count,
+                PROBABILITY: F.col(SCORES)[width + 1] / tree_count,
+                "contributions": F.transform(F.slice(SCORES, 1, width), lambda total: snap_to_zero(total / tree_count)),
+            }
         )
-        found = dict(collect_at_most(shares.dropna(), len(self.features), "features"))
+        leads = F.transform(contributions, lambda share: (share > 0) & (share >= F.col(SCORES) - _TIE))
+        reason = F.get(F.lit(list(self.features)).cast("array<string>"), F.array_position(leads, True).cast("int") - 1)
+        return explained.withColumn(SCORES, F.array_max(contributions)).withColumn("main_reason", reason).drop(SCORES)
+
+    def importances(self, top: int = 15) -> DataFrame:
+        """The `top` features by their share of the impurity decrease.
+
+        The trees of a forest weigh the same. Boosting stages weigh by their gain, which falls as they go.
+        """
+        splits = self.nodes.where(F.col("feature").isNotNull())
+        gains = splits.groupBy("tree_id", "feature").agg(F.sum("gain").alias("gain"))
+        if not self.boosted:
+            gains = gains.withColumn("gain", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_id"))))
+        found = dict(collect_at_most(gains.groupBy("feature").sum("gain").dropna(), len(self.features), "features"))
         found = found or dict.fromkeys(self.features, 1.0)
         total = sum(found.values())
         ranked = sorted(self.features, key=lambda name: (-found.get(name, 0.0) / total, name))[:top]
         rows = [(place, name, found.get(name, 0.0) / total) for place, name in enumerate(ranked, start=1)]
         return small_table(self.nodes.sparkSession, rows, "place int, feature_name string, importance double")
 
+    def _values(self, rows: DataFrame) -> Column:
+        return F.array(*feature_values(rows, self.features)).cast("array<double>")
+
+    def _summed(self, rows: DataFrame, sums_of: Callable[[Broadcast, int], Column]) -> tuple[DataFrame, int]:
+        """Add up in `SCORES` the arrays that `sums_of` gives for each pass of trees, and count the trees.
+
+        A pass is stored and its broadcast released before the next, so that only one is ever held.
+        """
+        arrays, trees_done = None, 0
+        for tree_ids in self._passes():
+            if arrays:
+                rows = storage.checkpoint(rows)
+                arrays.destroy()
+            arrays = rows.sparkSession.sparkContext.broadcast(self.as_arrays(tree_ids))
+            sums = sums_of(arrays, trees_done)
+            rows = rows.withColumn(SCORES, F.zip_with(SCORES, sums, lambda a, b: a + b) if trees_done else sums)
+            trees_done += len(tree_ids)
+        return rows, trees_done
+
     def _passes(self) -> list[list[int]]:
         """The tree ids in order, in runs that each fit one broadcast."""
         passes, room = [], 0
@@ -228,3 +281,27 @@ def _leaf_sums(arrays, width: int, cuts: Sequence[tuple[int, int, int]]):
         return pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * len(cuts), sums.T.ravel())
 
     return leaf_sums
+
+
+def _credit_sums(arrays: Broadcast, width: int):
+    """An Arrow UDF that sums over the trees each feature's credits, then the roots' and the leaves' outputs."""
+
+    @F.arrow_udf("array<double>")
+    def credit_sums(values: pa.Array) -> pa.Array:
+        nodes, size = arrays.value, len(values)
+        matrix = values.flatten().to_numpy(zero_copy_only=False).reshape(size, width)
+        sums, rows = np.zeros((size, width + 2)), np.arange(size)
+        for root in nodes["roots"]:
+            at = np.full(size, root)
+            while (nodes["children"][at, 0] != at).any():
+                feature = nodes["feature"][at]
+                x = matrix[rows, feature]
+                goes_left = np.where(np.isnan(x), nodes["missing_left"][at], x <= nodes["threshold"][at])
+                below = nodes["children"][at, goes_left.astype(np.intp)]
+                sums[rows, feature] += nodes["output"][below] - nodes["output"][at]
+                at = below
+            sums[:, width] += nodes["output"][root]
+            sums[:, width + 1] += nodes["output"][at]
+        return pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * (width + 2), sums.ravel())
+
+    return credit_sums

@@ -1,5 +1,7 @@
 """Fitting, cutting, saving and applying models."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -45,11 +47,17 @@ def test_logistic_coefficients_minimise_the_balanced_objective(spark, medium_dat
 
 
 @pytest.mark.parametrize("c", [0.01, 100.0])
-def test_narrow_and_wide_logistic_fits_agree(data, monkeypatch, c):
-    narrow = Logistic(c).fit(data)
-    monkeypatch.setattr(newton, "MAX_WIDTH", 0)
-    wide = Logistic(c).fit(data)
-    assert [*wide.weights, wide.intercept] == pytest.approx([*narrow.weights, narrow.intercept], abs=2e-3)
+def test_both_logistic_solvers_agree(data, c):
+    one, other = (Logistic(c, solver=solver).fit(data) for solver in ("newton", "lbfgs"))
+    assert [*other.weights, other.intercept] == pytest.approx([*one.weights, one.intercept], abs=2e-3)
+
+
+@pytest.mark.parametrize("solver", ["newton", "lbfgs"])
+def test_a_logistic_fit_that_does_not_converge_is_an_error(data, monkeypatch, solver):
+    monkeypatch.setattr(newton, "_MAX_PASSES", 2)
+    monkeypatch.setattr(learners, "_MAX_LBFGS_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        Logistic(solver=solver).fit(data)
 
 
 def test_logistic_fits_separable_constant_and_badly_scaled_features(spark):
@@ -67,9 +75,7 @@ def test_node_tables_score_and_rank_features_as_mllib_does(spark, split, data, b
     model = TreeEnsemble.from_mllib(spark, fitted, data.features)
     by_mllib = fitted.transform(stages.FeatureVector().transform(split.rows))
     assert_rows(probabilities(model, split.rows), by_mllib.select("row_no", vector_to_array("probability")[1]))
-    if not boosted:
-        shares = zip(data.features, fitted.featureImportances.toArray().tolist())
-        assert_rows(model.importances().drop("place"), shares)
+    assert_rows(model.importances().drop("place"), zip(data.features, fitted.featureImportances.toArray().tolist()))
 
 
 @pytest.mark.parametrize(
@@ -77,6 +83,8 @@ def test_node_tables_score_and_rank_features_as_mllib_does(spark, split, data, b
     [
         (Boosting(stages=5), Boosting(stages=2), Cut(trees=2)),
         (Forest(8, None, min_split=2), Forest(8, None, min_split=12), Cut(min_split=12)),
+        (Forest(100, 3), Forest(50, 3), Cut(trees=50)),
+        (Forest(8, 6), Forest(8, 2, grown_to=6), Cut(depth=2)),
     ],
 )
 def test_a_cut_of_a_large_ensemble_is_the_small_one(split, data, large, small, cut):
@@ -85,14 +93,21 @@ def test_a_cut_of_a_large_ensemble_is_the_small_one(split, data, large, small, c
     assert_rows(from_large, probabilities(small.fit(data), split.rows))
 
 
-def test_unlimited_trees_stop_growing_with_the_data(data, monkeypatch):
-    def most_leaves(forest):
-        leaves = forest.fit(data).nodes.where("feature IS NULL").groupBy("tree_id").count()
-        return leaves.agg(F.max("count")).first()[0]
+def test_forest_settings_are_the_same_for_a_thousand_and_for_a_billion_rows(data):
+    def settings(row_count):
+        batches = Forest(100, None).batches(replace(data, counts={0: row_count // 2, 1: row_count // 2}))
+        return [{param.name: value for param, value in batch.extractParamMap().items()} for batch in batches.values()]
+
+    assert settings(10**3) == settings(10**9)
+    assert {(batch["maxDepth"], batch["minInstancesPerNode"]) for batch in settings(10**9)} == {(30, 1)}
+    assert sum(batch["numTrees"] for batch in settings(10**9)) == 100
+    assert Forest(100, None).parameters["max_depth"] == 30
+
 
-    assert most_leaves(Forest(5, None)) > 8
-    monkeypatch.setattr(learners, "MAX_LEAVES", 4)
-    assert most_leaves(Forest(5, None)) <= 8
+def test_drawn_forests_share_a_fit_only_with_those_of_their_own_depth():
+    depths = {setting.fit_group(): setting.max_depth for setting in tuning.FOREST_GRID}
+    assert all(depths[setting.fit_group()] == setting.max_depth for setting in tuning.FOREST_GRID)
+    assert len({setting.fit_group() for setting in tuning.PRODUCTION_GRID}) == 1
 
 
 def test_a_depth_cut_answers_from_inner_nodes(spark, awkward_data):
@@ -117,6 +132,7 @@ def test_a_forest_needs_its_features_and_its_nodes(spark, awkward_data):
 
 def test_cross_validation_equals_separate_fits_per_fold(split, data):
     settings = [Logistic(0.001), Boosting(stages=3), Logistic(10.0), Boosting(stages=2)]
+    settings += [Forest(6, 2), Forest(6, 7), Forest(6, 3, min_split=9, grown_to=7)]
     trials = tuning.cross_validate(settings, split, data)
     without_first_fold = Split(split.rows.where("fold_no = 1"), split.test_counts, split.fold_counts[1:])
     for trial in trials:

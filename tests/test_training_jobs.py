@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.columns import RFM, MissingColumnsError
+from riskframe.models import tuning
 from riskframe.models.learners import Boosting, Forest, Logistic
 from riskframe.models.store import load_model
 from riskframe.plans import end_to_end, scoring, training
@@ -106,6 +107,14 @@ def test_the_comparison_saves_every_family_and_the_champion(spark, small_data, t
     assert (tmp_path / "champion/v0001/feature_importance").exists() == (saved["kind"] == "trees")
 
 
+@pytest.mark.slow
+def test_with_the_full_grids_every_family_comes_close_to_recency_alone_or_beats_it(spark, medium_data):
+    floor = auc(table(spark, medium_data, "labelled_features"), "num__recency") - 0.02
+    results = queries.compare_model_families(spark, medium_data).collect()
+    drawn = [setting.parameters for grid in tuning.FAMILY_GRIDS for setting in tuning.draw(grid)]
+    assert len(results) == 3 and all(row.roc_auc >= floor and json.loads(row.best_params) in drawn for row in results)
+
+
 def test_skill_remains_without_the_measures_behind_the_label(spark, medium_data, tmp_path):
     predictions = training.train_on_unseen_customers(spark, location(medium_data, "labelled_features"), str(tmp_path))
     features = load_model(spark, str(tmp_path)).features
@@ -136,8 +145,8 @@ def test_the_chain_continues_after_the_last_finished_stage(spark, awkward_data,
     def stop(*args, **options):
         raise InterruptedError
 
-    def run(name):
-        return end_to_end.run_all(spark, location(awkward_data, name), str(tmp_path), grid=SMALL_GRID)
+    def run(name, grid=SMALL_GRID):
+        return end_to_end.run_all(spark, location(awkward_data, name), str(tmp_path), grid=grid)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(end_to_end, "train_forest", stop)
@@ -146,5 +155,7 @@ def test_the_chain_continues_after_the_last_finished_stage(spark, awkward_data,
     monkeypatch.setattr(end_to_end, "label_matrix", stop)
     customers = table(spark, awkward_data, "raw_transactions").select("customerid").dropna().distinct()
     assert_rows(run("raw_transactions").select("customerid"), customers)
+    run("raw_transactions", grid=[Forest(3, 2)])
+    assert json.loads((tmp_path / "model/v0002/model.json").read_text())["parameters"]["tree_count"] == 3
     with pytest.raises(InterruptedError):
         run("new_transactions")
