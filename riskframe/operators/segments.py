@@ -20,6 +20,7 @@ from riskframe.columns import CLUSTER, CUSTOMER, FRAUD, LABEL, RFM, ROW_NO, name
 from riskframe.execution import cached, run_together
 from riskframe.functions.times import time_literal
 from riskframe.operators import kmeans, rfm
+from riskframe.operators.distributions import plane_grids
 from riskframe.operators.encoding import fit_scales
 from riskframe.operators.kmeans import Point
 from riskframe.operators.skew import join_balanced
@@ -28,6 +29,7 @@ from riskframe.sources.storage import checkpoint
 
 MAX_SEGMENTS = 1_000
 UNSEGMENTED = -1
+GRID_BINS = 30
 
 _CENTRES = [f"centre_{measure}" for measure in RFM]
 _SCALES = [f"scale_{measure}" for measure in RFM]
@@ -148,6 +150,21 @@ def profile(segmented: DataFrame) -> DataFrame:
     return ranked.withColumn(LABEL, (F.col("risk_rank") == 1).cast("int"))
 
 
+def plane_report(segmented: DataFrame, summary: DataFrame, bins: int = GRID_BINS) -> DataFrame:
+    """Where the segments of a `profile` lie in the three RFM planes, on a grid of `bins` steps each way.
+
+    Every occupied cell has a row for each segment, with the segment's part of the cell, its size and means.
+    """
+    about = [CLUSTER, "risk_rank", LABEL, F.col("customer_count").alias("cluster_size"), *_MEANS]
+    every_segment = summary.agg(F.collect_list(F.struct(*about))).scalar()
+    counts = F.map_from_entries(F.collect_list(F.struct(CLUSTER, "row_count"))).alias("counts")
+    cell = ["plane", "x_bin", "y_bin"]
+    cells = plane_grids(segmented, RFM, CLUSTER, bins).groupBy(cell).agg(F.sum("row_count").alias("cell_total"), counts)
+    own_part = F.coalesce(F.try_element_at("counts", F.col(CLUSTER)), F.lit(0)).alias("customer_count")
+    by_segment = cells.withColumn("segments", every_segment).select("*", F.inline("segments"))
+    return by_segment.select(*cell, "risk_rank", LABEL, "cell_total", own_part, "cluster_size", *_MEANS)
+
+
 def first_high_risk(segmented: DataFrame, count: int = 5) -> DataFrame:
     """The `count` high-risk customers with the lowest ids, for a person to look over."""
     return segmented.where(F.col(LABEL) == 1).select(CUSTOMER, *RFM).orderBy(CUSTOMER).limit(count)

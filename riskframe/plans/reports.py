@@ -36,15 +36,23 @@ def profile_transactions(spark: SparkSession, input_path: str, output_path: str)
     storage.require_apart(spark, input_path, output_path)
     raw = read_transactions(spark, input_path).drop(ROW_NO)
     require_columns(raw, [AMOUNT, *CATEGORICAL_COLUMNS])
-    report = {
-        "column_profile": lambda: profiling.column_profile(raw),
+
+    def write_profile_and_charts() -> DataFrame:
+        summary = storage.checkpoint(profiling.column_profile(raw))
+        amounts = {"df": raw, "columns": [AMOUNT], "summary": summary}
+        tables = {
+            "column_profile": lambda: summary.drop("value_count"),
+            "amount_histogram": lambda: distributions.histograms(**amounts, bins=AMOUNT_BINS).drop(NAME),
+            "amount_density": lambda: distributions.densities(**amounts, bins=AMOUNT_BINS).drop(NAME),
+            "amount_box_stats": lambda: distributions.box_stats(**amounts).drop(NAME),
+        }
+        return _write_tables(spark, output_path, tables)["column_profile"]
+
+    others = {
         "category_counts": lambda: profiling.level_counts(raw, CATEGORICAL_COLUMNS),
         "correlation_matrix": lambda: profiling.correlations(raw, profiling.numeric_columns(raw)),
-        "amount_histogram": lambda: distributions.histograms(raw, [AMOUNT], AMOUNT_BINS).drop(NAME),
-        "amount_density": lambda: distributions.densities(raw, [AMOUNT], AMOUNT_BINS).drop(NAME),
-        "amount_box_stats": lambda: distributions.box_stats(raw, [AMOUNT]).drop(NAME),
     }
-    return _write_tables(spark, output_path, report)["column_profile"]
+    return run_together(spark, [write_profile_and_charts, partial(_write_tables, spark, output_path, others)])[0]
 
 
 def report_activity(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

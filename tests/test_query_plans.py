@@ -7,7 +7,7 @@ import pytest
 from riskframe.models.trees import TreeEnsemble
 from riskframe.operators.evaluation import classification_metrics
 from riskframe.operators.features import with_unscaled_features
-from riskframe.queries import features, ingest, profiling, scoring, training
+from riskframe.queries import features, ingest, profiling, scoring, segments, training
 from riskframe.queries.inputs import SNAPSHOT, history, table
 from riskframe.sources import exports
 
@@ -87,3 +87,14 @@ def test_evaluating_a_forest_runs_it_once(spark, small_data, plan_of):
     forest = TreeEnsemble.from_heap_table(table(spark, small_data, "forest_nodes"))
     metrics = classification_metrics(forest.score(table(spark, small_data, "labelled_features")))
     assert plan_of(metrics).count("ArrowEvalPython") == 1
+
+
+def test_slicing_adds_one_scan_of_the_hot_customers_alone(spark, small_data, plan_of):
+    plan = plan_of(features.category_change_count(spark, small_data))
+    assert plan.count("FileScan") == 2 and len(shuffles(plan)) <= 4
+    assert re.search(r"Filter .*xxhash64\(0, customerid#\d+, 42\) (IN|=)", plan.split("FileScan")[1])
+
+
+def test_the_labelled_matrix_is_returned_without_running_its_join_again(spark, small_data, plan_of):
+    plan = plan_of(segments.label_feature_matrix(spark, small_data))
+    assert plan.count("FileScan") == 1 and "Join" not in plan

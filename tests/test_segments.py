@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from riskframe.columns import RFM, MissingColumnsError
-from riskframe.operators.segments import Segmentation, count_sweep
+from riskframe.operators.features import Enrichment
+from riskframe.operators.segments import Segment, Segmentation, count_sweep
 from riskframe.plans import labels
+from riskframe.plans.features import enrich_delivery
 from riskframe.queries import features, segments, sql
-from riskframe.queries.inputs import table
+from riskframe.queries.inputs import SNAPSHOT, table
 from riskframe.sources.small import small_table
 from riskframe.sources.tables import read_matrix
 from tests.comparing import assert_matches_sql, assert_rows
@@ -124,6 +126,35 @@ def test_enrichment_clusters_unscaled_measures_and_applies_to_later_data(spark,
     assert later.where("(rfm_cluster IS NULL) != (recency + monetary IS NULL)").isEmpty()
 
 
+def test_a_delivery_is_enriched_with_the_saved_centres(spark, awkward_data, tmp_path):
+    far_and_near = [Segment(7, [0, 0, 1e300], [1, 1, 1e150]), Segment(9, [0, 0, 0], [1e150] * 3)]
+    (tmp_path / "saved.json").write_text(Enrichment(SNAPSHOT, Segmentation(far_and_near, 9)).to_json())
+    source = f"{awkward_data}/new_transactions.parquet"
+    enriched = enrich_delivery(spark, source, f"{tmp_path}/saved.json", f"{tmp_path}/out")
+    assert_rows(enriched.select("rfm_cluster", "is_high_risk").dropna().distinct(), [(9, 1)])
+
+
+def test_the_label_job_reports_on_the_clusters_that_it_fitted(spark, tmp_path):
+    points = [(30.0, 0.0, 5.0)] * 2 + [(0.0, 30.0, 5.0)] * 3 + [(None, 1.0, 1.0)]
+    schema = "row_no long, id__customerid string, num__recency double, num__frequency double, num__monetary double"
+    small_table(spark, [(no, f"c{no}", *at) for no, at in enumerate(points)], schema).write.parquet(f"{tmp_path}/in")
+    labels.label_matrix(spark, f"{tmp_path}/in", f"{tmp_path}/out", clusters=2, report_path=f"{tmp_path}/report")
+
+    dormant, active = (2, 30.0, 0.0, 5.0), (3, 0.0, 30.0, 5.0)
+    assert_rows(spark.read.parquet(f"{tmp_path}/report/clusters"), [(0, *dormant, 1, 1), (1, *active, 2, 0)])
+    cells = {
+        (2, 0): [("recency_frequency", 29, 0), ("frequency_monetary", 0, 0), ("recency_monetary", 29, 0)],
+        (0, 3): [("recency_frequency", 0, 29), ("frequency_monetary", 29, 0), ("recency_monetary", 0, 0)],
+    }
+    expected = [
+        (*cell, rank, int(rank == 1), sum(counts), count, *cluster)
+        for counts, places in cells.items()
+        for cell in places
+        for rank, count, cluster in zip((1, 2), counts, (dormant, active))
+    ]
+    assert_rows(spark.read.parquet(f"{tmp_path}/report/planes"), expected)
+
+
 def test_labelled_transactions_keep_every_row_and_column(spark, awkward_data, tiny_slices, tmp_path):
     raw = table(spark, awkward_data, "raw_transactions")
     assert_proxy_labels(labels.label_transactions(spark, f"{awkward_data}/raw_transactions.parquet", str(tmp_path)))
