@@ -186,7 +186,7 @@ def _selection(row: Column, shard: Column, block_words: int, seed: int) -> Colum
         row["size"].alias("size"),
         shard["source_size"].alias("source_size"),
         shard["target"].alias("target"),
-        epochs.alias("epochs"),
+        F.when(row["size"] > 0, epochs).otherwise(0).alias("epochs"),
         start.alias("part_start"),
         (end - start).alias("part_words"),
         (epochs * row["size"] + end - start).alias("taken"),

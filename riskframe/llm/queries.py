@@ -19,7 +19,8 @@ from riskframe.llm.pii import PERSONAL_DATA, Detector, find_personal_data
 from riskframe.llm.pii_examples import made_up_examples
 from riskframe.llm.repeats import remove_repeats
 from riskframe.llm.toxicity import TOXICITY, ToxicityModel
-from riskframe.sources.tables import read_parquet, stage
+from riskframe.sources.storage import stage
+from riskframe.sources.tables import read_parquet
 
 # The standard mix: the weights that sources get in turn, and its size as a multiple of the corpus.
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -52,8 +53,8 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
