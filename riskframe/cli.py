@@ -13,13 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.columns import MissingColumnsError
 from riskframe.models.serving import NoProductionModelError
-from riskframe.plans import end_to_end, features, incremental, ingest, labels, reports, scoring, training
+from riskframe.plans import end_to_end, features, incremental, ingest, labels, reports, scoring, training, whole_model
 from riskframe.queries import catalog
+from riskframe.sources.plain_csv import MalformedCsvError
 from riskframe.sources.storage import OverlapError
+from riskframe.sources.tables import BadTimeError
 from riskframe.streaming import files, requests, transactions
 
 JOBS: dict[str, Callable] = {
     "load": ingest.load_exports,
+    "load-csv": ingest.load_csv,
     "profile": reports.profile_transactions,
     "activity": reports.report_activity,
     "features": features.build_matrix,
@@ -32,14 +35,19 @@ JOBS: dict[str, Callable] = {
     "train": training.train_forest,
     "compare": training.compare_families,
     "train-unseen": training.train_on_unseen_customers,
+    "train-scorecard": training.train_scorecard,
     "train-requests": training.train_request_model,
     "promote": training.promote_request_model,
     "score-matrix": scoring.score_matrix,
+    "explain": scoring.explain_scores,
+    "stability": scoring.check_stability,
     "evaluate": scoring.evaluate_model,
     "score-customers": scoring.score_customers,
     "merge-rfm": incremental.merge_rfm,
     "merge-behavior": incremental.merge_behavior,
     "run-all": end_to_end.run_all,
+    "fit-stages": whole_model.fit_stages,
+    "score-stages": whole_model.score_with_stages,
     "stream-load": files.stream_exports,
     "stream-volume": transactions.stream_volume,
     "stream-behavior": transactions.stream_behavior,
@@ -56,6 +64,8 @@ _USAGE_ERRORS = (
     FileExistsError,
     OverlapError,
     MissingColumnsError,
+    MalformedCsvError,
+    BadTimeError,
     NoProductionModelError,
     catalog.UnknownQueryError,
 )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import LABEL, PROBABILITY
-from riskframe.execution import for_sketching, keep_where
+from riskframe.execution import broadcast_if_small, for_sketching, keep_where
 from riskframe.functions.numbers import finite, ratio_or_zero
 from riskframe.functions.risk import predicted_class
 from riskframe.operators.quantiles import even_shares
@@ -27,8 +27,6 @@ METRICS = (*CELLS, *RATES, "roc_auc")
 _SCORE = "threshold"
 _AUC_BINS = 512
 _AUC_SKETCH_ACCURACY = 10_000
-# At 4 kB of bin edges each, this many groups make a broadcast of 16 MB.
-_MAX_BINNED_GROUPS = 4_096
 
 
 def _usable(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
@@ -122,6 +120,25 @@ class Ranking:
         sums = self.counts.groupBy(*self.by).agg(*_cell_sums(), _area().alias("roc_auc"))
         return sums.withColumns(_rates()).select(*self.by, *METRICS)
 
+    def bands(self, count: int = 10) -> DataFrame:
+        """Predicted against observed risk in `count` bands of about equally many rows, the riskiest first.
+
+        Equal scores share a band, so some bands may be absent. `captured_share` is the part of class 1
+        in a band or a riskier one.
+        """
+        own, so_far, in_all = (F.col(f"positives{of}") + F.col(f"negatives{of}") for of in ("", "_so_far", "_in_all"))
+        band_no = (1 + F.call_function("div", count * (so_far - own), in_all)).cast("int")
+        lowest, highest = F.min(_SCORE), F.max(_SCORE)
+        return self.counts.groupBy(*self.by, band_no.alias("band_no")).agg(
+            F.sum(own).alias("row_count"),
+            F.sum("positives").alias("high_risk_count"),
+            lowest.alias("min_score"),
+            F.least(F.greatest(F.sum(own * F.col(_SCORE)) / F.sum(own), lowest), highest).alias("mean_score"),
+            highest.alias("max_score"),
+            (F.sum("positives") / F.sum(own)).alias("observed_rate"),
+            F.try_divide(F.max("positives_so_far"), F.max("positives_in_all")).alias("captured_share"),
+        )
+
     def roc_curve(self) -> DataFrame:
         """The origin, then one point per distinct score; collinear points stay."""
         reached = F.struct(
@@ -153,13 +170,11 @@ def approximate_roc_auc(scored: DataFrame, score: str = PROBABILITY, by: Sequenc
     quantiles = F.percentile_approx(_SCORE, even_shares(_AUC_BINS), _AUC_SKETCH_ACCURACY)
     class_one = for_sketching(usable.where(F.col("positives") == 1))
     edges = checkpoint(class_one.groupBy("group").agg(quantiles.alias("edges")))
-    if edges.count() > _MAX_BINNED_GROUPS:
-        return Ranking.of(scored, score, by).roc_auc()
 
     def reaches(step: int, index: Column) -> Column:
         return F.get("edges", (2 * index + 1) * step - 1) <= F.col(_SCORE)
 
-    with_edges = usable.join(F.broadcast(edges), "group", "left").withColumn("passed", F.lit(0))
+    with_edges = usable.join(broadcast_if_small(edges), "group", "left").withColumn("passed", F.lit(0))
     on_edge = F.get("edges", F.col("passed") - 1).eqNullSafe(F.col(_SCORE))
     binned = bisect(with_edges, "passed", _AUC_BINS - 1, reaches)
     return Ranking._of_usable(binned.withColumn(_SCORE, 2 * F.col("passed") - on_edge.cast("int")), by).roc_auc()

@@ -1,5 +1,6 @@
 """Scoring whole tables with saved models."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,22 +9,25 @@ from pyspark.sql import functions as F
 from riskframe.columns import CUSTOMER, PROBABILITY, RISK_CLASS, ROW_NO, TIME, VALUE, require_columns
 from riskframe.execution import on_all_cores
 from riskframe.functions.risk import risk_class
+from riskframe.models.inputs import feature_columns, feature_values
 from riskframe.models.learners import Model
+from riskframe.models.scorecard import Scorecard
 from riskframe.models.serving import VERSION, ProductionModel
 from riskframe.models.store import load_model
 from riskframe.models.trees import TreeEnsemble
-from riskframe.operators import rfm
+from riskframe.operators import binning, rfm
 from riskframe.operators.evaluation import Ranking
+from riskframe.operators.quantiles import NAME
 from riskframe.operators.sampling import labelled_rows
 from riskframe.operators.transactions import clean
 from riskframe.sources import storage
 from riskframe.sources.tables import read_matrix, read_parquet, read_transactions, write_parquet
 
 
-def _load(spark: SparkSession, model_path: str, node_table: bool) -> Model:
+def _load(spark: SparkSession, model_path: str, node_table: bool) -> Model | Scorecard:
     if node_table:
         return TreeEnsemble.from_heap_table(read_parquet(spark, model_path))
-    return load_model(spark, model_path)
+    return Scorecard.load(spark, model_path) if model_path.endswith(".json") else load_model(spark, model_path)
 
 
 def score_matrix(
@@ -31,7 +35,7 @@ def score_matrix(
 ) -> DataFrame:
     """Score every row of a feature matrix with a saved model. Writes and returns `scores`.
 
-    `model_path` is a folder of versions, of which the newest is used, or a forest's `node_table`.
+    `model_path` is a folder of versions, of which the newest is used, a scorecard, or a forest's `node_table`.
     """
     storage.require_apart(spark, input_path, output_path)
     matrix = rfm.with_customer_key(read_matrix(spark, input_path))
@@ -40,6 +44,49 @@ def score_matrix(
     return write_parquet(scored.select(ROW_NO, CUSTOMER, PROBABILITY, decision), f"{output_path}/scores")
 
 
+def explain_scores(
+    spark: SparkSession, input_path: str, model_path: str, output_path: str, node_table: bool = False
+) -> DataFrame:
+    """Explain every score of a saved forest by the contribution of each feature, for an audit.
+
+    Writes and returns `explanations`. Contributions follow the order of the matrix's feature columns.
+    """
+    storage.require_apart(spark, input_path, output_path)
+    matrix, forest = rfm.with_customer_key(read_matrix(spark, input_path)), _load(spark, model_path, node_table)
+    if not isinstance(forest, TreeEnsemble):
+        raise ValueError(f"The model at {model_path} is not a forest")
+    features = list(dict.fromkeys([*feature_columns(matrix), *forest.features]))
+    explained = replace(forest, features=features).explain(on_all_cores(matrix, ROW_NO))
+    columns = [ROW_NO, CUSTOMER, "base_probability", PROBABILITY, "contributions", "main_reason"]
+    return write_parquet(explained.select(columns), f"{output_path}/explanations")
+
+
+def check_stability(
+    spark: SparkSession, base_path: str, current_path: str, model_path: str, output_path: str, node_table: bool = False
+) -> DataFrame:
+    """Measure how far each feature and a model's score have drifted between two feature matrices.
+
+    Features are binned at the deciles of the base, and scores in steps of 0.1. Writes and returns
+    `stability`, with the population stability index; lenders commonly review a model from 0.1 up.
+    """
+    for path in (base_path, current_path):
+        storage.require_apart(spark, path, output_path)
+    base, current = read_matrix(spark, base_path), read_matrix(spark, current_path)
+    model, features = _load(spark, model_path, node_table), feature_columns(base)
+    cuts = binning.decile_cuts(base, dict(zip(features, feature_values(base, features))))
+    cuts[PROBABILITY] = [step / binning.BINS for step in range(1, binning.BINS)]
+
+    def variables(matrix: DataFrame) -> DataFrame:
+        values = F.array(*feature_values(matrix, features), PROBABILITY).alias("values")
+        return model.score(on_all_cores(matrix, ROW_NO)).select(values, F.lit(matrix is base).alias("is_base"))
+
+    measures = {name: F.col("values")[place] for place, name in enumerate(cuts)}
+    sides = {"base": F.col("is_base"), "current": ~F.col("is_base")}
+    compared = binning.bin_counts(variables(base).union(variables(current)), measures, cuts, sides)
+    stability = compared.drop("log_ratio").withColumnsRenamed({NAME: "variable_name", "divergence": "stability_index"})
+    return write_parquet(stability, f"{output_path}/stability")
+
+
 def evaluate_model(
     spark: SparkSession, input_path: str, model_path: str, output_path: str, node_table: bool = False
 ) -> DataFrame:

@@ -77,3 +77,18 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC AUC within a guaranteed 0.002, without ranking its scores."""
     estimates = evaluation.approximate_roc_auc(_scores(spark, data_dir), "score", _RUN)
     return estimates.withColumnRenamed("roc_auc", "auc_estimate")
+
+
+RISK_BAND_CALIBRATION_SQL = f"""SELECT run_id, band_no, count(*) AS row_count,
+    sum(is_high_risk)::BIGINT AS high_risk_count, min(score) AS min_score, avg(score) AS mean_score,
+    max(score) AS max_score, high_risk_count / row_count AS observed_rate,
+    sum(high_risk_count) OVER (PARTITION BY run_id ORDER BY band_no)
+        / nullif(sum(high_risk_count) OVER (PARTITION BY run_id), 0) AS captured_share
+FROM (SELECT *, (1 + 10 * (rank() OVER (PARTITION BY run_id ORDER BY score DESC) - 1)
+    // count(*) OVER (PARTITION BY run_id))::INT AS band_no FROM {_USED})
+GROUP BY run_id, band_no"""
+
+
+def risk_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed risk in ten score bands of each run, to see if its probabilities hold."""
+    return evaluation.Ranking.of(_scores(spark, data_dir), "score", _RUN).bands()

@@ -35,16 +35,23 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.decode_once(table(spark, data_dir, "score_requests").select(requests.REQUEST_ID, "body"))
 
 
-def _forest_scores(name: str) -> str:
-    return f"""(WITH RECURSIVE cells AS MATERIALIZED (
-        FROM (SELECT row_no, COLUMNS('^(num|cat|time|behavioral)__') FROM {name})
-        UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (row_no))))),
+def _cells(name: str) -> str:
+    return f"""(FROM (SELECT row_no, COLUMNS('^(num|cat|time|behavioral)__') FROM {name})
+        UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (row_no)))))"""
+
+
+def _with_walk(name: str) -> str:
+    return f"""WITH RECURSIVE cells AS MATERIALIZED {_cells(name)},
     walk AS (
         SELECT row_no, unnest((SELECT list(DISTINCT tree_id) FROM forest_nodes)) AS tree_id, 1::BIGINT AS node_no
         FROM {name}
         UNION ALL
         SELECT row_no, tree_id, 2 * node_no + if(if(isfinite(x), x <= threshold, missing_left), 0, 1)
-        FROM walk JOIN forest_nodes USING (tree_id, node_no) JOIN cells USING (row_no, feature))
+        FROM walk JOIN forest_nodes USING (tree_id, node_no) JOIN cells USING (row_no, feature))"""
+
+
+def _forest_scores(name: str) -> str:
+    return f"""({_with_walk(name)}
     SELECT row_no, sum(risk_share ORDER BY tree_id) / count(*) AS score
     FROM walk JOIN forest_nodes USING (tree_id, node_no) WHERE feature IS NULL GROUP BY row_no)"""
 
@@ -59,6 +66,62 @@ def score_matrix_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_matrix(spark, matrix, forest, scratch_path(spark, "scores"), node_table=True)
 
 
+EXPLAIN_FOREST_SCORES_SQL = f"""{_with_walk("model_features")},
+credits AS (
+    SELECT row_no, parent.feature, sum(child.risk_share - parent.risk_share) AS credit
+    FROM walk JOIN forest_nodes child USING (tree_id, node_no)
+    JOIN forest_nodes parent ON parent.tree_id = walk.tree_id AND parent.node_no = walk.node_no // 2 GROUP BY ALL),
+shares AS (
+    SELECT row_no, feature, column_index,
+        coalesce(credit, 0) / (SELECT count(DISTINCT tree_id) FROM forest_nodes) AS share,
+        share > 1e-9 AND share >= max(share) OVER (PARTITION BY row_no) - 1e-12 AS leads
+    FROM cells LEFT JOIN credits USING (row_no, feature)
+    JOIN duckdb_columns() ON table_name = 'model_features' AND column_name = feature)
+SELECT row_no, id__customerid AS customerid,
+    (SELECT avg(risk_share) FROM forest_nodes WHERE node_no = 1) AS base_probability, score AS risk_probability,
+    list(share ORDER BY column_index) AS contributions, arg_min(feature, column_index) FILTER (leads) AS main_reason
+FROM model_features JOIN shares USING (row_no) JOIN {_forest_scores("model_features")} USING (row_no)
+GROUP BY row_no, id__customerid, score"""
+
+
+def explain_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's contribution to every score of the saved forest, and the one that raises the risk most."""
+    matrix, forest = location(data_dir, "model_features"), location(data_dir, "forest_nodes")
+    return scoring.explain_scores(spark, matrix, forest, scratch_path(spark, "explanations"), node_table=True)
+
+
+def _variables(name: str) -> str:
+    return f"""SELECT feature AS variable_name, {sql.finite("x")} AS x, '{name}' AS side FROM {_cells(name)}
+    UNION ALL SELECT 'risk_probability', score, '{name}' FROM {_forest_scores(name)}"""
+
+
+POPULATION_STABILITY_SQL = f"""WITH variables AS MATERIALIZED (
+    {_variables("labelled_features")} UNION ALL {_variables("model_features")}),
+cuts AS (
+    SELECT variable_name, list_distinct([xs[(j * len(xs) + 9) // 10] FOR j IN range(1, 10)]) AS cuts
+    FROM (SELECT variable_name, list(x ORDER BY x) AS xs FROM variables
+        WHERE side = 'labelled_features' AND x IS NOT NULL AND variable_name != 'risk_probability' GROUP BY 1)
+    UNION ALL SELECT 'risk_probability', [j / 10 FOR j IN range(1, 10)]),
+counts AS (
+    SELECT variable_name, if(x IS NULL, -1, coalesce(len([cut FOR cut IN cuts IF cut < x]), 0))::INT AS bin_no,
+        count(*) FILTER (side = 'labelled_features') AS base_count,
+        count(*) FILTER (side = 'model_features') AS current_count
+    FROM variables LEFT JOIN cuts USING (variable_name) GROUP BY ALL),
+shares AS (
+    SELECT *, (base_count + 0.5::DOUBLE) / sum(base_count + 0.5::DOUBLE) OVER bins AS base_share,
+        (current_count + 0.5::DOUBLE) / sum(current_count + 0.5::DOUBLE) OVER bins AS current_share
+    FROM counts WINDOW bins AS (PARTITION BY variable_name))
+SELECT *, sum((current_share - base_share) * ln(current_share / base_share)) OVER (PARTITION BY variable_name)
+    AS stability_index
+FROM shares"""
+
+
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature and the saved forest's score have drifted from the training matrix, bin by bin."""
+    inputs = (location(data_dir, name) for name in ("labelled_features", "model_features", "forest_nodes"))
+    return scoring.check_stability(spark, *inputs, scratch_path(spark, "stability"), node_table=True)
+
+
 _FOREST_ON_LABELLED = f"""(FROM labelled_features JOIN {_forest_scores("labelled_features")} USING (row_no)
     WHERE is_high_risk IN (0, 1))"""
 EVALUATE_SAVED_FOREST_SQL = f"""SELECT {sql.CLASSIFICATION_METRICS}, {sql.ROC_AUC}

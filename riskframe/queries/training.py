@@ -1,12 +1,14 @@
 """Queries that prepare training data, and that train and tune models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.columns import CUSTOMER, LABEL, ROW_NO, SPLIT
 from riskframe.models import inputs, learners, tuning
 from riskframe.models.learners import Boosting, Forest, Learner, Logistic
 from riskframe.operators import sampling
-from riskframe.plans import end_to_end, training
+from riskframe.operators.upkeep import DELIVERY_NO
+from riskframe.plans import end_to_end, training, whole_model
 from riskframe.queries.inputs import location, table
 from riskframe.sources.small import small_table
 from riskframe.sources.storage import scratch_path
@@ -76,6 +78,11 @@ def balanced_logistic_regression(spark: SparkSession, data_dir: str) -> DataFram
     return coefficients if all(everything.train_counts().values()) else coefficients.limit(0)
 
 
+def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bins, weights of evidence, information values and coefficients of a scorecard."""
+    return training.train_scorecard(spark, location(data_dir, _LABELLED), scratch_path(spark, "scorecard"))
+
+
 def _fit_and_predict(matrix: DataFrame, learner: Learner) -> DataFrame:
     split = sampling.split_rows(matrix, test_share=0.3)
     return training.predict(learners.fit(learner, split, inputs.feature_columns(matrix)), split.rows)
@@ -154,3 +161,13 @@ def train_request_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_to_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk score per customer from the whole chain: features, proxy labels and a tuned forest."""
     return end_to_end.run_all(spark, location(data_dir, "raw_transactions"), scratch_path(spark, "chain"))
+
+
+def score_with_saved_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History and new delivery scored together by one reloaded model of all stages, fitted on the history."""
+    history, delivery = location(data_dir, "raw_transactions"), location(data_dir, "new_transactions")
+    model = scratch_path(spark, "stages")
+    whole_model.fit_stages(spark, history, model)
+    scored = whole_model.score_with_stages(spark, history, model, scratch_path(spark, "scores"), delivery)
+    origin = F.when(F.col(DELIVERY_NO) == 0, "history").otherwise("batch")
+    return scored.select(origin.alias("origin"), "*").drop(DELIVERY_NO)

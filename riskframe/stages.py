@@ -1,23 +1,50 @@
-"""The feature steps as `pyspark.ml` stages, to combine with MLlib's own in a saved `Pipeline`.
+"""The steps from transactions to risk as `pyspark.ml` stages, to save as one `Pipeline` or mix with MLlib's own.
 
-All stages take raw or cleaned transactions, except `FeatureVector`, which takes the matrix.
+`risk_pipeline` composes the whole way. `Enricher` and `MatrixBuilder` each do several of its steps in
+a single shuffle. Stages up to the matrix take raw or cleaned transactions.
 """
 
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import datetime
 
-from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml import Estimator, Model, Pipeline, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.columns import TIME
+from riskframe.columns import (
+    CATEGORY,
+    CLUSTER,
+    CUSTOMER,
+    MATRIX_CUSTOMER,
+    PROBABILITY,
+    RFM,
+    RISK_CLASS,
+    ROW_NO,
+    TIME,
+    VALUE,
+    require_columns,
+)
+from riskframe.functions.risk import risk_class
 from riskframe.functions.times import cyclical_features
+from riskframe.models import learners
 from riskframe.models.inputs import feature_columns, feature_values, zero_filled
+from riskframe.models.trees import TreeEnsemble
+from riskframe.operators import rfm
 from riskframe.operators.behavior import with_behavior_features
-from riskframe.operators.features import Enrichment, MatrixEncoder
+from riskframe.operators.encoding import fit_levels, fit_scales
+from riskframe.operators.features import ENCODED, SCALED, UNSCALED_FEATURES, Enrichment, MatrixEncoder
+from riskframe.operators.sampling import split_rows
+from riskframe.operators.segments import Segmentation, attach_to_rows
+from riskframe.operators.skew import join_balanced
 from riskframe.operators.transactions import clean
+from riskframe.sources import storage
+
+FITTED_CLUSTER = "fitted_cluster"
 
 
 class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
@@ -39,20 +66,143 @@ class _HasState(Params):
     state = Param(Params._dummy(), "state", "what the estimator learned, as JSON", TypeConverters.toString)
 
 
-class BehaviorFeatures(_Stage, Transformer):
+class _HasKeys(Params):
+    keys = Param(Params._dummy(), "keys", "columns that name a row and break ties in time", TypeConverters.toListString)
+
+    def _keys(self) -> list[str]:
+        return self.getOrDefault(self.keys) if self.isSet(self.keys) else [ROW_NO]
+
+
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table.write.parquet(f"{path}/table")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str) -> "_TableModel":
+        return super().load(path).with_table(self.sparkSession.read.parquet(f"{path}/table"))
+
+
+class _TableModel(_Stage, Model, _HasState):
+    """A model with a table that is too large for its JSON state. The table is saved inside the model's folder."""
+
+    table: DataFrame
+
+    def with_table(self, table: DataFrame) -> "_TableModel":
+        self.table = table
+        return self
+
+    def write(self) -> _TableWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> _TableReader:
+        return _TableReader(cls)
+
+
+class CustomerMeasures(_Stage, Estimator, _HasSnapshot):
+    """Fixes the snapshot, by default at the latest transaction; its model adds each customer's RFM."""
+
+    def _fit(self, dataset: DataFrame) -> "CustomerMeasuresModel":
+        require_columns(dataset, rfm.INPUTS)
+        snapshot = self._snapshot_or_latest() or clean(dataset).agg(F.max(TIME)).first()[0]
+        return CustomerMeasuresModel(**({"snapshot": snapshot.isoformat()} if snapshot else {}))
+
+
+class CustomerMeasuresModel(_Stage, Model, _HasSnapshot):
+    """A fitted `CustomerMeasures`. Its result is stored, since the stages after it read it several times."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, [ROW_NO, *rfm.INPUTS])
+        customers = rfm.customer_rfm(clean(dataset), self._snapshot_or_latest(), rfm.Frequency.IDS)
+        return storage.stage(attach_to_rows(clean(dataset), customers))
+
+
+class BehaviorFeatures(_Stage, Transformer, _HasKeys):
     """Adds the gap to the previous transaction, the value's z-score and the count of category runs."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_behavior_features(clean(dataset))
+        require_columns(dataset, [*self._keys(), CUSTOMER, TIME, VALUE, CATEGORY])
+        return with_behavior_features(clean(dataset), position=self._keys())
 
 
 class TimeFeatures(_Stage, Transformer):
     """Adds the hour and the weekday as cyclical features."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, [TIME])
         return clean(dataset).withColumns(cyclical_features(F.col(TIME)))
 
 
+class FeatureEncoder(_Stage, Estimator, _HasKeys):
+    """Learns the scales and levels of the features that the stages above add; its model gives the matrix."""
+
+    def _fit(self, dataset: DataFrame) -> "FeatureEncoderModel":
+        require_columns(dataset, UNSCALED_FEATURES)
+        inputs = storage.stage(dataset.select(*SCALED, *ENCODED))
+        encoder = MatrixEncoder(None, fit_scales(inputs, SCALED), fit_levels(inputs, ENCODED))
+        return FeatureEncoderModel(state=encoder.to_json(), keys=self._keys())
+
+
+class FeatureEncoderModel(_Stage, Model, _HasState, _HasKeys):
+    """A fitted `FeatureEncoder`. The matrix is stored, since the stages after it read it several times."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return storage.stage(MatrixEncoder.from_json(self.getOrDefault(self.state)).encode(dataset, self._keys()))
+
+
+class ProxyLabeller(_Stage, Estimator):
+    """Clusters the customers of a matrix; its model adds `fitted_cluster` and `is_high_risk`."""
+
+    def _fit(self, dataset: DataFrame) -> "ProxyLabellerModel":
+        customers = storage.checkpoint(rfm.matrix_rfm(dataset))
+        segmentation = Segmentation.fit(customers)
+        cluster = segmentation.cluster().cast("int").alias(FITTED_CLUSTER)
+        members = customers.select(F.col(CUSTOMER).alias(MATRIX_CUSTOMER), cluster)
+        return ProxyLabellerModel(state=storage.as_json(asdict(segmentation))).with_table(members)
+
+
+class ProxyLabellerModel(_TableModel):
+    """A fitted `ProxyLabeller`. The cluster is the one from the fit; the label follows the current measures."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, [ROW_NO, MATRIX_CUSTOMER, *rfm.MATRIX_RFM.values()])
+        segmentation = Segmentation.from_dict(json.loads(self.getOrDefault(self.state)))
+        joined = join_balanced(dataset, self.table, [MATRIX_CUSTOMER], ROW_NO).select(*dataset.columns, FITTED_CLUSTER)
+        measured = joined.withColumns({measure: F.col(name) for measure, name in rfm.MATRIX_RFM.items()})
+        return segmentation.assign(measured).drop(*RFM, CLUSTER)
+
+
+class RiskClassifier(_Stage, Estimator, _HasKeys):
+    """Fits a random forest on the labelled rows of a matrix; its model adds the risk probability and class."""
+
+    def _fit(self, dataset: DataFrame) -> "RiskClassifierModel":
+        features = feature_columns(dataset, exclude=[*self._keys(), FITTED_CLUSTER])
+        forest = learners.fit(learners.Forest(), split_rows(dataset, test_share=0), features)
+        return RiskClassifierModel(state=json.dumps(features)).with_table(forest.nodes)
+
+
+class RiskClassifierModel(_TableModel):
+    """A fitted `RiskClassifier`."""
+
+    @property
+    def features(self) -> list[str]:
+        """The names of the forest's inputs, in order."""
+        return json.loads(self.getOrDefault(self.state))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = TreeEnsemble(self.features, self.table).score(dataset)
+        return scored.withColumn(RISK_CLASS, risk_class(F.col(PROBABILITY)))
+
+
+def risk_pipeline(keys: Sequence[str] = (ROW_NO,)) -> Pipeline:
+    """All stages from raw transactions to a risk score for each. `keys` name a row and break ties in time."""
+    keyed = {"keys": list(keys)}
+    features = [CustomerMeasures(), BehaviorFeatures(**keyed), TimeFeatures(), FeatureEncoder(**keyed)]
+    return Pipeline(stages=[*features, ProxyLabeller(), RiskClassifier(**keyed)])
+
+
 class Enricher(_Stage, Estimator, _HasSnapshot):
     """Learns customer segments; its model adds RFM, segment, risk flag, and behavioural and time features."""
 
