@@ -44,7 +44,7 @@ class Detector:
         cls,
         examples: DataFrame,
         min_precision: float = 0.98,
-        tree_count: int = 12,
+        tree_count: int = 8,
         max_examples: int = 50_000,
         seed: int = 42,
     ) -> "Detector":
@@ -74,7 +74,7 @@ class Detector:
         training = rows.where("NOT held_out").withColumn("features", array_to_vector(F.col("values")))
         if training.isEmpty():
             raise ValueError("The examples give no proposals to learn from")
-        model = GBTClassifier(maxIter=tree_count, maxDepth=_TREE_DEPTH, stepSize=0.4, seed=seed).fit(training)
+        model = GBTClassifier(maxIter=tree_count, maxDepth=_TREE_DEPTH, stepSize=0.5, seed=seed).fit(training)
         arrays = TreeEnsemble.from_mllib(examples.sparkSession, model, list(FEATURES)).as_arrays(range(tree_count))
         right, left = arrays["children"].T
         columns = arrays | {"right": right, "left": left, "threshold": np.nan_to_num(arrays["threshold"])}

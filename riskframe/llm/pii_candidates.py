@@ -4,6 +4,7 @@ The patterns are possessive and start only where a run of their characters start
 linear time and no stack, whatever the text.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from riskframe.llm.expressions import let, running
 KINDS = ("email", "ip", "card", "phone", "id_number", "iban", "secret")
 
 _CONTEXT_CHARS = 32
+_GENERATOR_TABLE = "array<struct<number: int, kind: string, pattern: string, clue: string, base: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -171,26 +173,31 @@ def candidates(text: Column) -> Column:
     Each has `start` and `end` in code points, `kind`, `is_base`, `passes_check`, its `value`, and the
     text `before` and `after` it, as far as the same generator's next match.
     """
-
-    def propose(clues: Column) -> Column:
-        found = (F.when(clues[each.clue], _proposals(each, text)).otherwise(F.array()) for each in GENERATORS)
-        return F.concat(*found)
-
-    proposed = let(F.struct(*(has(text).alias(clue) for clue, has in _CLUES.items())), propose)
+    described = [
+        {"number": number, "kind": each.kind, "pattern": each.pattern, "clue": each.clue, "base": each.base}
+        for number, each in enumerate(GENERATORS)
+    ]
+    generators = F.from_json(F.lit(json.dumps(described)), _GENERATOR_TABLE)
+    clues = F.map_from_arrays(F.lit(list(_CLUES)), F.array(*(has(text) for has in _CLUES.values())))
+    promising = let(clues, lambda found: F.filter(generators, lambda generator: found[generator["clue"]]))
+    proposed = F.flatten(F.transform(promising, lambda generator: _proposals(generator, text)))
     return F.filter(proposed, lambda candidate: candidate["passes_check"] | ~candidate["is_base"])
 
 
-def _proposals(generator: Generator, text: Column) -> Column:
+def _proposals(generator: Column, text: Column) -> Column:
     """Spark gives matches without their places, so those are summed up from the matches and the gaps between."""
 
+    def passes_check(value: Column) -> Column:
+        return F.coalesce(*(F.when(generator["number"] == n, each.check(value)) for n, each in enumerate(GENERATORS)))
+
     def place(values: Column, gaps: Column) -> Column:
         def proposal(end: Column, i: Column) -> Column:
             return F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
-                F.lit(generator.kind).alias("kind"),
-                F.lit(generator.base).alias("is_base"),
-                generator.check(values[i]).alias("passes_check"),
+                generator["kind"].alias("kind"),
+                generator["base"].alias("is_base"),
+                passes_check(values[i]).alias("passes_check"),
                 values[i].alias("value"),
                 F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
                 F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
@@ -200,7 +207,7 @@ def _proposals(generator: Generator, text: Column) -> Column:
         return F.transform(running(strides, lambda before, stride: before + stride), proposal)
 
     def unless_none(values: Column) -> Column:
-        placed = let(F.split(text, generator.pattern), lambda gaps: place(values, gaps))
+        placed = let(F.split(text, generator["pattern"]), lambda gaps: place(values, gaps))
         return F.when(F.size(values) > 0, placed).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), unless_none)
+    return let(F.regexp_extract_all(text, generator["pattern"], 0), unless_none)
