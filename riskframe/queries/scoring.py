@@ -73,14 +73,14 @@ credits AS (
     JOIN forest_nodes parent ON parent.tree_id = walk.tree_id AND parent.node_no = walk.node_no // 2 GROUP BY ALL),
 shares AS (
     SELECT row_no, feature, column_index,
-        coalesce(credit, 0) / (SELECT count(DISTINCT tree_id) FROM forest_nodes) AS share,
-        share > 1e-9 AND share >= max(share) OVER (PARTITION BY row_no) - 1e-12 AS leads
+        coalesce(credit, 0) / (SELECT count(DISTINCT tree_id) FROM forest_nodes) AS share
     FROM cells LEFT JOIN credits USING (row_no, feature)
-    JOIN duckdb_columns() ON table_name = 'model_features' AND column_name = feature)
+    JOIN duckdb_columns() ON table_name = 'model_features' AND column_name = feature),
+ranked AS (SELECT *, share > 1e-9 AND share >= max(share) OVER (PARTITION BY row_no) - 1e-12 AS leads FROM shares)
 SELECT row_no, id__customerid AS customerid,
     (SELECT avg(risk_share) FROM forest_nodes WHERE node_no = 1) AS base_probability, score AS risk_probability,
     list(share ORDER BY column_index) AS contributions, arg_min(feature, column_index) FILTER (leads) AS main_reason
-FROM model_features JOIN shares USING (row_no) JOIN {_forest_scores("model_features")} USING (row_no)
+FROM model_features JOIN ranked USING (row_no) JOIN {_forest_scores("model_features")} USING (row_no)
 GROUP BY row_no, id__customerid, score"""
 
 
