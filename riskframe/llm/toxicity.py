@@ -194,9 +194,10 @@ def _sample(
     bag = text_function(dense_shares, "binary", _SLICE_BYTES)("text")
     bags = stage(drawn.select(F.xxhash64(draw).alias("draw"), "toxic", bag.alias("bag")).distinct())
     last_draw = bags.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
-    sample = bags.where(F.col("draw") <= last_draw).toArrow().sort_by([("draw", "ascending"), ("toxic", "ascending")])
-    shares = np.frombuffer(b"".join(sample["bag"].to_pylist()), np.float16).reshape(len(sample), len(buckets))
-    return shares[:max_rows], sample["toxic"].to_numpy()[:max_rows]
+    sample = bags.where(F.col("draw") <= last_draw).toArrow()
+    labels = sample["toxic"].to_numpy()
+    order = np.lexsort((labels, sample["draw"].to_numpy()))[:max_rows]
+    return np.array([np.frombuffer(sample["bag"][row].as_buffer(), np.float16) for row in order]), labels[order]
 
 
 def _train(
