@@ -8,6 +8,7 @@ a join that Spark can split, so no task has to hold the edges of a large compone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.joins import look_up
 from riskframe.sources.storage import stage
 
 
@@ -38,12 +39,12 @@ def _lowest_parents(graph: DataFrame) -> DataFrame:
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Hand the children of every node to its lowest parent."""
-    with_lowest = graph.join(_lowest_parents(graph).withColumnRenamed("child", "parent"), "parent", "left")
+    with_lowest = look_up(graph, _lowest_parents(graph).withColumnRenamed("child", "parent"), "parent", "left")
     return with_lowest.select("child", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Hang every node, and all its other parents, on its lowest parent."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    with_lowest = graph.join(_lowest_parents(graph), "child")
+    with_lowest = look_up(graph, _lowest_parents(graph), "child")
     return with_lowest.select(moved.alias("child"), F.col("lowest").alias("parent")).distinct()

@@ -3,6 +3,7 @@
 1. Each document gets keys within bands of set sizes, such that similar documents always share one
    (`Threshold.keys`). Only keys are shuffled, and most documents share none and are done.
 2. The documents that share a key join the *bucket* of its band and of the first document that has it.
+   Of those with equal sets, only the first takes part.
 3. Buckets are cut into blocks of bounded size. A *tile* compares one block with itself or another: bit
    counts on hashed bitmaps bound each overlap from above, and sorted arrays settle the rest exactly.
 
@@ -21,6 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ from riskframe.llm.batches import text_function
 from riskframe.llm.components import connected_components
 from riskframe.llm.documents import ids_and_texts, one_row_per_id
 from riskframe.llm.expressions import indexes
+from riskframe.llm.joins import growing, look_up
 from riskframe.llm.postings import POSTINGS, posting_batch, shared_postings
 from riskframe.llm.shingles import Threshold, Tile, band_top, shingle_sets
-from riskframe.sources.storage import stage
+from riskframe.sources.storage import checkpoint, stage
 
 # A block holds about this many shingles, with every document counting for some more than it has.
 BLOCK_SHINGLES = 2**18
@@ -61,7 +64,7 @@ def near_duplicate_groups(
     later = _Join(texts, shingle_words, Threshold(min_percent), block_shingles).components()
     count = text_function(partial(_set_sizes, width=shingle_words), "long", _SLICE_BYTES)
     sized = texts.select("doc_id", count("text").alias("n_shingles"))
-    return sized.join(later, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return sized.join(growing(later), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -71,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     """
     rows = one_row_per_id(docs)
     later = _Join(ids_and_texts(rows), shingle_words, Threshold(min_percent), BLOCK_SHINGLES).components()
-    return rows.join(later, rows["doc_id"] == later["doc_id"], "left_anti")
+    return rows.join(growing(later), rows["doc_id"] == later["doc_id"], "left_anti")
 
 
 def similar_pairs(
@@ -94,15 +97,16 @@ class _Join:
         self._block_size = F.ceil(block_shingles / (F.col("band_top") + _SHINGLES_PER_MEMBER))
 
         shared = shared_postings(texts.mapInArrow(partial(_key_postings, width=width, threshold=threshold), POSTINGS))
-        members = stage(shared.select(F.col("detail").alias("band_top"), "first_id", "doc_id").distinct())
+        is_copy = (F.col("detail") < 0) & (F.col("detail") == F.col("first_detail"))
+        copies = shared.where(is_copy).select("doc_id", F.col("first_id").alias("other_id"))
+        self._copies = checkpoint(copies.where("doc_id != other_id"))
+
+        keyed = shared.where("detail > 0").select(F.col("detail").alias("band_top"), "first_id", "doc_id")
+        members = checkpoint(keyed.distinct().join(self._copies, "doc_id", "left_anti"))
+        self._members = stage(look_up(members, members.groupBy(_BUCKET).count().where("count > 1"), _BUCKET))
+        candidates = texts.join(growing(self._members.select("doc_id")), "doc_id", "left_semi")
         pack = text_function(partial(_packed_sets, width=width), "binary", _SLICE_BYTES)
-        sets = texts.join(members, "doc_id", "left_semi").select("doc_id", pack("text").alias("shingles"))
-        self._sets = stage(sets.withColumn("digest", F.unhex(F.sha2("shingles", 256))))
-
-        originals = self._sets.groupBy("digest").agg(F.min("doc_id").alias("other_id"))
-        copies = self._sets.join(originals, "digest").where("doc_id != other_id")
-        self._copies = stage(copies.select("doc_id", "other_id"))
-        self._members = members.join(self._copies, "doc_id", "left_anti")
+        self._sets = stage(candidates.select("doc_id", pack("text").alias("shingles")))
 
     def pairs(self) -> DataFrame:
         """All links, once each."""
@@ -112,8 +116,7 @@ class _Join:
 
     def components(self) -> DataFrame:
         """The group of every document that is not the smallest of its group."""
-        block_counts = self._members.groupBy(_BUCKET).agg(self._blocks_for(F.count("*")).alias("blocks"))
-        blocked = stage(self._members.join(block_counts, _BUCKET))
+        blocked = self._members.withColumn("blocks", self._blocks_for(F.col("count"))).drop("count")
         block = _block_among(F.col("blocks"))
         within_blocks = blocked.withColumns({"left": block, "right": block, "is_left": F.lit(True)})
         groups = connected_components(self._spanning_links(within_blocks).union(self._copies))
@@ -124,7 +127,7 @@ class _Join:
         divided = divided.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id"))
         group_sizes = divided.groupBy(*_BUCKET, "group").count()
         largest = group_sizes.groupBy(_BUCKET).agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-        marked = stage(divided.join(largest, _BUCKET).withColumn("is_settled", F.col("group") == F.col("largest")))
+        marked = stage(look_up(divided, largest, _BUCKET).withColumn("is_settled", F.col("group") == F.col("largest")))
         return connected_components(self._spanning_links(self._across_blocks(marked)).union(groups))
 
     def _blocks_for(self, member_count: Column) -> Column:
@@ -142,7 +145,7 @@ class _Join:
         own, n_open, n_closed = F.col("block"), F.col("open"), F.col("closed")
         block = F.when(settled, n_open + _block_among(n_closed)).otherwise(_block_among(n_open))
         partners = indexes(F.when(settled, n_open).otherwise(n_open + n_closed))
-        dealt = members.join(counts, _BUCKET).withColumn("block", block).withColumn("partner", F.explode(partners))
+        dealt = look_up(members, counts, _BUCKET).withColumn("block", block).withColumn("partner", F.explode(partners))
         partner = F.col("partner")
         return dealt.withColumns(
             {"left": F.least(own, partner), "right": F.greatest(own, partner), "is_left": own <= partner}
@@ -153,7 +156,7 @@ class _Join:
 
     def _compare(self, tiles: DataFrame, comparison: _Comparison) -> DataFrame:
         """Bring the sets of each tile together and compare them: `doc_id`, `other_id`, `similarity`."""
-        filled = tiles.join(self._sets, "doc_id").select(*_TILE, "is_left", "doc_id", "shingles")
+        filled = growing(tiles).join(self._sets, "doc_id").select(*_TILE, "is_left", "doc_id", "shingles")
         ordered = filled.repartition(parallelism(tiles.sparkSession), *_TILE).sortWithinPartitions(
             *_TILE, F.desc("is_left"), "doc_id"
         )
@@ -174,17 +177,18 @@ def _packed_sets(texts: pa.Array, width: int) -> pa.Array:
 
 
 def _key_postings(batches: Iterator[pa.RecordBatch], width: int, threshold: Threshold) -> Iterator[pa.RecordBatch]:
+    """Each set's keys, with the top of their band as detail, and a 127-bit digest of it with a negative detail."""
     for batch in batches:
-        found = [
-            (keys, doc_id, band_top(band))
-            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width))
-            if len(shingles)
-            for band, keys in threshold.keys(shingles)
-        ]
+        found = []
+        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width)):
+            if len(shingles):
+                high, low = divmod(xxhash.xxh3_128_intdigest(shingles), 2**64)
+                found.append((np.array([high], np.uint64), doc_id, -1 - low // 2))
+                found += [(keys, doc_id, band_top(band)) for band, keys in threshold.keys(shingles)]
         if found:
-            keys, doc_ids, tops = zip(*found)
+            keys, doc_ids, details = zip(*found)
             counts = list(map(len, keys))
-            yield posting_batch(np.concatenate(keys), np.repeat(doc_ids, counts), np.repeat(tops, counts))
+            yield posting_batch(np.concatenate(keys), np.repeat(doc_ids, counts), np.repeat(details, counts))
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], threshold: Threshold, comparison) -> Iterator[pa.RecordBatch]:

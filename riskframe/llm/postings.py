@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import changes, closes
+from riskframe.llm.joins import look_up
 from riskframe.sources.storage import stage
 
 POSTINGS = "key long, doc_id long, detail long, copies int"
@@ -51,5 +52,5 @@ def shared_postings(postings: DataFrame) -> DataFrame:
     }
     shared = stage(postings.withColumns(answer).where(F.col("occurrences") != 1))
     answers = shared.where(F.col("copies") > 1).select("key", *answer).distinct()
-    followers = shared.where(follows).select("key", "doc_id", "detail").join(answers, "key")
+    followers = look_up(shared.where(follows).select("key", "doc_id", "detail"), answers, "key")
     return shared.where(~follows).drop("copies").unionByName(followers)
