@@ -26,6 +26,7 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "shouting": lambda m: 100 * m["n_capitals"] > 40 * m["n_letters"],
     "few_letters": lambda m: 100 * m["n_letters"] < 50 * m["word_chars"],
     "odd_word_length": lambda m: ~m["word_chars"].between(2 * m["n_words"], 20 * m["n_words"]),
+    "stuttering": lambda m: 100 * m["n_stutters"] > 40 * m["n_words"],
 }
 
 
@@ -47,7 +48,7 @@ class Policy:
 
 BASE_POLICY = Policy(1, ("too_short", "repeated_phrases"))
 CURRENT_POLICY = Policy(
-    2, (*BASE_POLICY.rules, "symbols", "repeated_lines", "shouting", "few_letters", "odd_word_length")
+    2, (*BASE_POLICY.rules, "symbols", "repeated_lines", "shouting", "few_letters", "odd_word_length", "stuttering")
 )
 
 
@@ -64,6 +65,7 @@ def ledger_entry(text: Column) -> Column:
     - `n_dup_lines`: the lines with a word that equal an earlier line; `dup_line_chars` are theirs, out
       of the `line_chars` of all lines with a word.
     - `n_repeat_words`: the words in any run of `REPEAT_WINDOW` words that the text has more than once.
+    - `n_stutters`: the words that equal the word before them.
 
     A null or blank text measures 0 throughout and is too short. Texts of any length are read whole.
     """
@@ -135,6 +137,7 @@ def _measurements(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(distinct_lines),
             "dup_line_chars": chars(lines) - chars(distinct_lines),
             "n_repeat_words": let(_window_hashes(tokens), _words_in_repeats),
+            "n_stutters": F.size(F.filter(tokens, lambda word, i: word == F.get(tokens, i - 1))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 

@@ -150,6 +150,7 @@ WITH parts AS (
         length(regexp_replace(body, '[^\pL\pM]', '', 'g')) AS n_letters,
         length(regexp_replace(body, '\P{Lu}', '', 'g')) AS n_capitals,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_repeat_words, 0) AS n_repeat_words,
+        len([i FOR i IN range(1, len(words)) IF words[i] = words[i + 1]]) AS n_stutters,
         coalesce(length(array_to_string(lines, '')), 0) AS line_chars,
         line_chars - coalesce(length(array_to_string(list_distinct(lines), '')), 0) AS dup_line_chars
     FROM parts LEFT JOIN repeated USING (doc_id)
@@ -157,7 +158,8 @@ WITH parts AS (
     SELECT *, (n_words < 20)::BIGINT + 2 * (100 * n_repeat_words > 30 * n_words)::INT
         + 4 * (100 * n_symbols > 25 * n_words)::INT + 8 * (100 * dup_line_chars > 30 * line_chars)::INT
         + 16 * (100 * n_capitals > 40 * n_letters)::INT + 32 * (100 * n_letters < 50 * word_chars)::INT
-        + 64 * (word_chars NOT BETWEEN 2 * n_words AND 20 * n_words)::INT AS failed_rules
+        + 64 * (word_chars NOT BETWEEN 2 * n_words AND 20 * n_words)::INT
+        + 128 * (100 * n_stutters > 40 * n_words)::INT AS failed_rules
     FROM measured
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,

@@ -43,6 +43,7 @@ def test_each_kind_of_junk_sets_its_own_bit(spark):
         "shouting": CLEAN.upper(),
         "few_letters": "12345 ".join(words),
         "odd_word_length": " ".join(word * 9 for word in words),
+        "stuttering": " ".join(f"{word} {word}" for word in words),
     }
     borderline = [" ".join(words[:20]), f"{' '.join(words[:51])} {' '.join(words[:9])}"]
     entries = quality.ledger(documents(spark, [*spoiled.values(), *borderline])).select("doc_id", "failed_rules")
