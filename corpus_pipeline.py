@@ -4,8 +4,12 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with `doc
 `benchmark.parquet`. Its result is written as Parquet to the shared folder and read again by the next
 stage, so a lost executor costs no finished stage. Every stage passes extra columns through, whatever
 their names, and turns an empty table into an empty table.
+
+As a job: `spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from riskframe.llm.pii import Detector, redact
 from riskframe.llm.pii_examples import made_up_examples
 from riskframe.llm.quality import keep_good
 from riskframe.llm.queries import BUDGET_SHARE, SOURCE_WEIGHTS, table
-from riskframe.sources.storage import stage
+from riskframe.sources.storage import require_apart, stage
+from riskframe.sources.tables import write_parquet
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def main() -> None:
+    """Write the mix of a data folder as a Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_path")
+    parser.add_argument("output_path")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    require_apart(spark, arguments.data_path, arguments.output_path)
+    write_parquet(run(spark, arguments.data_path), arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
