@@ -46,13 +46,22 @@ class Slicing:
     owners: Sequence[int] = ()
 
     @classmethod
-    def of(cls, df: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> "Slicing":
-        """Find the hot groups of `df` and cut them along `order`, which should tell rows apart."""
-        spark, uncut, row_count = df.sparkSession, cls(groups, order), df.count()
+    def of(
+        cls, df: DataFrame, groups: Sequence[str], order: Sequence[Column], sizes: DataFrame | None = None
+    ) -> "Slicing":
+        """Find the hot groups of `df` and cut them along `order`, which should tell rows apart.
+
+        Given stored `sizes`, with the `row_count` of each group, `df` is read only if a group is large.
+        """
+        spark, uncut = df.sparkSession, cls(groups, order)
+        if sizes is None:
+            row_count = largest = df.count()
+        else:
+            row_count, largest = sizes.agg(F.sum("row_count"), F.max("row_count")).fillna(0).first()
         min_hot_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
         if not groups:
             min_hot_rows = min(min_hot_rows, _MAX_ROWS_IN_GLOBAL_WINDOW)
-        if row_count <= min_hot_rows:
+        if largest <= min_hot_rows:
             return uncut
         slice_rows = row_count // min(_SLICES_PER_PARTITION * parallelism(spark), _MAX_SLICES) + 1
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
