@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from riskframe import execution
 from riskframe.operators import evaluation, quantiles, transactions
 from riskframe.queries import profiling, sql
 from riskframe.queries import evaluation as evaluation_queries
@@ -52,9 +53,9 @@ def test_the_auc_estimate_holds_for_tied_and_crowded_scores(spark):
     assert np.allclose(sorted(estimated.collect()), sorted(exact.collect()), rtol=0, atol=0.0011)
 
 
-@pytest.mark.parametrize("group_limit", [0, 100])
-def test_the_auc_estimate_is_exact_for_small_runs_and_for_too_many(spark, awkward_data, monkeypatch, group_limit):
-    monkeypatch.setattr(evaluation, "_MAX_BINNED_GROUPS", group_limit)
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**26])
+def test_the_auc_estimate_is_exact_for_small_runs_by_either_join(spark, awkward_data, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_BYTES", broadcast_bytes)
     assert_rows(evaluation_queries.approx_roc_auc(spark, awkward_data), evaluation_queries.roc_auc(spark, awkward_data))
 
 
