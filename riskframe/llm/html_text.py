@@ -9,14 +9,17 @@
    layout, so that neither a picture nor an advert cuts an article short.
 """
 
+import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.columns import require_columns
 from riskframe.llm.batches import text_function, true_runs
@@ -25,6 +28,7 @@ WINDOW_LINES = 3
 
 _SLICE_BYTES = 2**22
 _MARKED_WEIGHT = 4
+_SURGE_SHARE = 0.2
 
 # HTML elements by their effect on lines.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,12 +54,18 @@ _LAYOUT_WORDS = frozenset(["has", "no", "with", "without"])
 
 
 class _Element(NamedTuple):
-    """An open element, with what it and its ancestors imply for the text in it."""
+    """An open element, with what it and its ancestors imply for the text in it.
+
+    `container` identifies the nearest layout element; `place` is equal for those with the same tags and names.
+    `marked_by` is the nearest `article` or `main` tag.
+    """
 
     tag: str = ""
     block: str = ""
+    container: int = 0
     place: int = 0
-    in_article: bool = False
+    is_section: bool = False
+    marked_by: str = ""
     in_link: bool = False
     is_hidden: bool = False
 
@@ -71,7 +81,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Each row is handled by itself, whatever its other columns hold; an empty table gives an empty result.
     """
     require_columns(pages, ["html"], "The page table")
-    return pages.withColumn("text", text_function(_main_texts, "string", _SLICE_BYTES)("html"))
+    return pages.withColumn("text", text_function(_main_texts, "string", _SLICE_BYTES)(F.make_valid_utf8("html")))
 
 
 def main_text(html: str) -> str:
@@ -80,9 +90,14 @@ def main_text(html: str) -> str:
     hills = _hills(lines)
     if not hills:
         return ""
-    longest = max(lines[max(hills, key=lambda hill: _prominence(lines[hill]))], key=lambda line: len(line.text))
-    alike = [hill for hill in hills if any(text and at.place == longest.element.place for text, at in lines[hill])]
-    return " ".join(line.text for line in lines[alike[0].start : alike[-1].stop] if line.text)
+    main = lines[max(hills, key=lambda hill: _prominence(lines[hill]))]
+    continues = _continuation_test(main)
+    alike = [number for number, hill in enumerate(hills) if continues(lines[hill])]
+    kept = lines[hills[alike[0]].start : hills[alike[-1]].stop]
+    heading = lines[hills[alike[0] - 1]] if alike[0] else []
+    if _has_title(heading) and not _has_title(kept):
+        kept = heading + kept
+    return " ".join(line.text for line in kept if line.text)
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
@@ -96,9 +111,33 @@ def _hills(lines: list[_Line]) -> list[slice]:
 
 
 def _prominence(hill: list[_Line]) -> tuple[bool, int]:
-    in_article = any(line.element.in_article for line in hill)
-    has_title = any(line.element.block == "h1" for line in hill)
-    return in_article and has_title, sum(len(line.text) for line in hill) * _MARKED_WEIGHT ** (in_article + has_title)
+    marks, has_title = {line.element.marked_by for line in hill}, _has_title(hill)
+    return "article" in marks and has_title, _length(hill) * _MARKED_WEIGHT ** (any(marks) + has_title)
+
+
+def _has_title(lines: list[_Line]) -> bool:
+    return any(line.element.block == "h1" for line in lines)
+
+
+def _length(hill: list[_Line]) -> int:
+    return sum(len(line.text) for line in hill)
+
+
+def _continuation_test(main: list[_Line]) -> Callable[[list[_Line]], bool]:
+    """A test for the hills of the same article as `main`: those in its container, or in one like it.
+
+    Where every paragraph has a container of its own, any such hill counts. Otherwise it has to be a
+    section or bear a class, and to surge to a fair share of the main hill.
+    """
+    home = max(main, key=lambda line: len(line.text)).element
+    is_lone_paragraph = sum(1 for text, element in main if text and element.container == home.container) == 1
+    least_length = 0 if is_lone_paragraph else _SURGE_SHARE * _length(main) if home.is_section else math.inf
+
+    def continues(hill: list[_Line]) -> bool:
+        alike = [element for text, element in hill if text and element.place == home.place]
+        return bool(alike) and (_length(hill) >= least_length or any(at.container == home.container for at in alike))
+
+    return continues
 
 
 class _LineReader(HTMLParser):
@@ -134,8 +173,10 @@ class _LineReader(HTMLParser):
         element = _Element(
             tag,
             block=tag if tag in _BLOCKS else parent.block,
+            container=len(self._lines) if moves else parent.container,
             place=hash((parent.place, step)) if moves else parent.place,
-            in_article=parent.in_article or tag in _ARTICLES,
+            is_section=(tag == "section" or "class" in attributes) if moves else parent.is_section,
+            marked_by=tag if tag in _ARTICLES else parent.marked_by,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             is_hidden=parent.is_hidden or self._is_boilerplate(tag, attributes),
         )
@@ -161,7 +202,7 @@ class _LineReader(HTMLParser):
         """Finish the current block, and leave the blank lines that `tag` stands for."""
         if self._pieces:
             text, element = " ".join("".join(self._pieces).split()), self._stack[-1]
-            is_menu = 2 * self._link_chars > len(text) and not (element.in_article and element.block in _PROSE)
+            is_menu = 2 * self._link_chars > len(text) and not (element.marked_by and element.block in _PROSE)
             if text:
                 self._lines.append(_Line() if is_menu else _Line(text, element))
             self._pieces, self._link_chars = [], 0

@@ -34,8 +34,11 @@ OTHER = "Some words that belong to something other than the article."
         <div><img src="x"></div><p>{SECOND}</p><div></div><p>End.</p></div>
         <div class="d"><div><p>{OTHER * 3}</p></div><div><p>{OTHER}</p></div></div>""",
         f"<table><tr><td>{MENU}<td class=text>Flood<br>{FIRST}<br><br>{SECOND}<br>End.<td>{OTHER}</table>",
+        f"<div>{OTHER}</div><div><h1>Flood</h1><p>{FIRST}<p>{SECOND}<p>End.</div><div><p>{OTHER}<p>{OTHER}</div>",
+        f"<div><div>Flood</div><div>{FIRST}</div><div>{SECOND}</div><div>End.</div></div><div>{OTHER}</div>",
+        f"<div>{OTHER * 4}</div><main><div><h1>Flood</h1></div><div><p>{FIRST}<p>{SECOND}<p>End.</div></main>",
     ],
-    ids=["semantic", "named", "unnamed", "table"],
+    ids=["semantic", "named", "unnamed", "table", "bare", "paragraph_per_container", "title_apart"],
 )
 def test_the_whole_article_is_kept_and_nothing_else(page):
     assert main_text(page) == f"Flood {FIRST} {SECOND} End."
