@@ -25,6 +25,7 @@ LANGUAGE = "language"
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
+_VERDICT = "name string, score double"
 # Trigrams of 21-bit code points fit one integer.
 _GRAM, _LETTER_BITS = 3, 21
 _SLICE_BYTES = 2**20
@@ -79,7 +80,7 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame, encoder: Encoder = Encoder()) -> "LanguageModel":
         """Bundle all rows that have a `lang` and letters in their `text`. Each task sends one sum per language."""
         require_columns(labelled, ["text", "lang"], "The labelled table")
-        rows = labelled.select("text", F.col("lang").cast("string")).dropna()
+        rows = labelled.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string")).dropna()
         partial_sums = rows.mapInArrow(partial(_language_sums, encoder=encoder), "lang string, sums array<long>")
         by_dimension = partial_sums.select("lang", F.posexplode("sums")).groupBy("lang", "pos").sum("col")
         in_order = F.sort_array(F.collect_list(F.struct("pos", F.col("sum(col)").alias("total"))))["total"]
@@ -96,8 +97,8 @@ class LanguageModel:
         """
         require_columns(docs, ["text"], "The document table")
         model = docs.sparkSession.sparkContext.broadcast((self.languages, self.prototypes))
-        nearest = partial(_nearest, encoder=self.encoder, model=model)
-        return docs.withColumn(LANGUAGE, text_function(nearest, "name string, score double", _SLICE_BYTES)("text"))
+        nearest = text_function(partial(_nearest, encoder=self.encoder, model=model), _VERDICT, _SLICE_BYTES)
+        return docs.withColumn(LANGUAGE, nearest(F.make_valid_utf8("text")))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

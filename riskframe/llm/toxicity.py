@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import require_columns
@@ -70,7 +70,7 @@ class ToxicityModel:
         rows of both classes, every text gets the smoothed share of toxic rows, or 0.25 without any.
         """
         require_columns(labelled, ["text", "toxic"], "The labelled table")
-        rows = labelled.select("text", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
+        rows = labelled.select(_valid_text(), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
         counts = {0: 0, 1: 0} | dict(rows.groupBy("toxic").count().collect())
         strengths = _telling_subwords(rows, counts, max_subwords) if all(counts.values()) else {}
         buckets = np.array(list(strengths), np.int64)
@@ -95,7 +95,11 @@ class ToxicityModel:
         # Averaging is linear, so each embedding can pass the softmax layer beforehand.
         margins = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
         score = partial(_probabilities, buckets=self.buckets, margins=margins, offset=self.bias[1] - self.bias[0])
-        return docs.withColumn(TOXICITY, text_function(score, "double", _SLICE_BYTES)("text"))
+        return docs.withColumn(TOXICITY, text_function(score, "double", _SLICE_BYTES)(_valid_text()))
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8("text").alias("text")
 
 
 def _probabilities(texts: pa.Array, buckets: np.ndarray, margins: np.ndarray, offset: float) -> pa.Array:

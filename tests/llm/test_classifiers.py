@@ -99,3 +99,5 @@ def test_untidy_rows_all_stay_and_empty_tables_stay_empty(spark, toxicity, langu
     for add, name in ((toxicity.score, "toxicity"), (languages.identify, "language")):
         assert_rows([row[:-1] for row in add(docs.withColumn(name, F.lit("mine"))).collect()], docs)
         assert add(documents(spark, [])).collect() == []
+        # Deliberately broken UTF-8.
+        assert add(spark.sql("SELECT string(X'61FF62') AS text")).select(name).first()[0] is not None
