@@ -26,9 +26,6 @@ type Model = LinearModel | TreeEnsemble
 _KEY, _VALUES = "key", "values"
 # MLlib's deepest tree, which stands in for no limit.
 _MAX_DEPTH = 30
-# MLlib assembles the trees of one fit in a single JVM. Forests are therefore grown in batches that go
-# straight to a table of nodes: of this many trees up to this depth, and of fewer beyond it.
-_SHALLOW_DEPTH, _SHALLOW_BATCH, _DEEP_BATCH = 10, 50, 20
 _BATCHES_AT_ONCE = 2
 _MAX_LBFGS_ITERATIONS = 1_000
 
@@ -140,6 +137,9 @@ class Forest:
 
     With `grown_to`, trees are grown to that depth and then cut back to `max_depth`. Settings that agree
     on it share their fits in a search, and the winner is refitted in the very same way.
+
+    MLlib assembles the trees of one fit in a single JVM, so they are grown `batch_size` at a time and go
+    straight to a table of nodes. Lower it for deep trees on many rows; like the seed, it decides the draws.
     """
 
     family: ClassVar[str] = "Random Forest"
@@ -148,6 +148,7 @@ class Forest:
     min_split: int = 2
     balanced: bool = False
     grown_to: int = 0
+    batch_size: int = 50
 
     @property
     def parameters(self) -> dict:
@@ -161,15 +162,11 @@ class Forest:
     def _grown_depth(self) -> int:
         return max(self.cut.depth, self.grown_to)
 
-    @property
-    def _batch_size(self) -> int:
-        return _SHALLOW_BATCH if self._grown_depth <= _SHALLOW_DEPTH else _DEEP_BATCH
-
     def batches(self, data: TrainingSet) -> dict[int, RandomForestClassifier]:
         """The learner for each batch of trees, by the id of its first tree. Only the seed comes from `data`."""
         return {
             first: RandomForestClassifier(
-                numTrees=min(self._batch_size, self.tree_count - first),
+                numTrees=min(self.batch_size, self.tree_count - first),
                 maxDepth=self._grown_depth,
                 featureSubsetStrategy="sqrt",
                 weightCol="weight",
@@ -177,7 +174,7 @@ class Forest:
                 # MLlib adds the partition number to the seed, so those of two batches must lie far apart.
                 seed=data.seed + (first << 32),
             )
-            for first in range(0, self.tree_count, self._batch_size)
+            for first in range(0, self.tree_count, self.batch_size)
         }
 
     def fit(self, data: TrainingSet) -> TreeEnsemble:
@@ -199,8 +196,8 @@ class Forest:
 
     def fit_group(self) -> Hashable:
         """A forest of whole batches is the beginning of every larger one."""
-        has_short_batch = self.tree_count % self._batch_size > 0
-        return self.family, self.balanced, self._grown_depth, self.tree_count if has_short_batch else None
+        odd_count = self.tree_count if self.tree_count % self.batch_size else None
+        return self.family, self.balanced, self._grown_depth, self.batch_size, odd_count
 
     def score_group(self, settings: Sequence["Forest"], data: TrainingSet, held_out: DataFrame) -> DataFrame:
         largest = max(settings, key=lambda setting: setting.tree_count)
