@@ -24,7 +24,7 @@ SLICE = "_slice"
 MIN_HOT_ROWS_SETTING = "spark.riskframe.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 40_000
 # Without groups there is no other source of parallelism, so slicing starts much earlier.
-_MAX_ROWS_IN_GLOBAL_WINDOW = 1_000
+_MAX_ROWS_IN_GLOBAL_WINDOW = 5_000
 
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 65_536

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import broadcast_if_small
+from riskframe.execution import fits_broadcast
 from riskframe.operators.skew import running_totals
 from riskframe.sources.storage import checkpoint
 
@@ -37,8 +37,9 @@ def numbered(
 
     Gaps between the serials of a piece stay gaps.
     """
-    extents = rows.groupBy(*pieces).agg(F.min(serial).alias("first"), (F.max(serial) - F.min(serial) + 1).alias("span"))
-    totals = running_totals(checkpoint(extents), restart_at, list(map(F.col, pieces)), ["span"])
+    span = F.max(serial) - F.min(serial) + 1
+    extents = checkpoint(rows.groupBy(*pieces).agg(F.min(serial).alias("first"), span.alias("span")))
+    totals = running_totals(extents, restart_at, list(map(F.col, pieces)), ["span"])
     offsets = totals.select(*pieces, (F.col("span_so_far") - F.col("span") - F.col("first")).alias(name))
-    joined = rows.join(broadcast_if_small(offsets), list(pieces))
+    joined = rows.join(F.broadcast(offsets) if fits_broadcast(extents) else offsets, list(pieces))
     return joined.withColumn(name, F.col(name) + F.col(serial))
