@@ -10,7 +10,7 @@ from riskframe.sources.small import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï 😀 cödé x y", "\x00", "﻿a b", "a b c", "A\tB\nC"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï 😀 cödé\u00a0x\u2028y", "\x00", "\ufeffa b", "a b c", "A\tB\nC"]
 
 # Names that operators use while they work, or for their results.
 CLASHING_NAMES = (
