@@ -73,7 +73,8 @@ def test_files(spark, awkward_data, inbox, output, run_roughly):
     run_roughly("export_files", lambda: files.stream_exports(spark, inbox, output, packed=True))
     delivered = table(spark, awkward_data, "export_files")
     assert_rows(files.read_loaded(spark, output), exports.typed_rows(delivered))
-    assert_rows(files.read_quarantined(spark, output), exports.set_aside(exports.parse(exports.packed_lines(delivered))))
+    parsed = exports.parse(exports.packed_lines(delivered))
+    assert_rows(files.read_quarantined(spark, output), exports.set_aside(parsed))
 
 
 def test_loose_files_are_picked_up_while_the_job_runs(spark, awkward_data, inbox, output, tmp_path):
