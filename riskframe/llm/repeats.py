@@ -29,6 +29,7 @@ from riskframe.execution import parallelism
 from riskframe.llm.batches import HASH_FACTOR, changes, closes, flat_bytes, mix, offsets_of, slices, true_runs
 from riskframe.llm.bwt import bounded_lcp, suffix_array
 from riskframe.llm.documents import ids_and_texts, one_row_per_id
+from riskframe.llm.joins import growing, look_up
 from riskframe.llm.postings import POSTINGS, posting_batch, shared_postings
 
 # Anchors that first occur within this many bytes of each other share a route, if each has at most
@@ -69,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, shard_bytes: int = 2*
     route = F.when(is_frequent, F.col("key")).otherwise(home)
     segment = F.struct("detail", route.alias("route"), is_frequent.alias("is_frequent"))
     segments = shared.groupBy("doc_id").agg(F.collect_list(segment).alias("segments"))
-    annotated = texts.join(segments, "doc_id", "left")
+    annotated = texts.join(growing(segments), "doc_id", "left")
 
     rare, frequent = (
         annotated.mapInArrow(partial(_cut_passages, length=min_length, frequent=frequent), _PASSAGE_COLUMNS)
@@ -83,7 +84,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, shard_bytes: int = 2*
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list("run")).alias("originals"))
     )
-    return annotated.join(originals, "doc_id", "left").mapInArrow(partial(_cut_out, length=min_length), _RESULT_COLUMNS)
+    judged = annotated.join(growing(originals), "doc_id", "left")
+    return judged.mapInArrow(partial(_cut_out, length=min_length), _RESULT_COLUMNS)
 
 
 def kept_text(result: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def _bounded_routes(passages: DataFrame, length: int, shard_bytes: int) -> DataF
     distinct = _first_copies(passages.where(F.col("route").isNotNull()))
     sizes = distinct.groupBy("route").agg(F.count("start").alias("passages"))
     overfull = sizes.where(F.col("passages") * 2 * length > shard_bytes)
-    marked = distinct.join(overfull, "route", "left")
+    marked = look_up(distinct, overfull, "route", "left")
 
     is_dealt = F.col("passages").isNotNull()
     offset = F.explode(F.sequence(F.lit(0), F.when(is_dealt, F.length("passage") - length).otherwise(0)))

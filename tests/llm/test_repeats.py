@@ -8,7 +8,7 @@ import pytest
 from riskframe.llm.batches import true_runs
 from riskframe.llm.repeats import kept_text, remove_repeats
 from tests.comparing import assert_rows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, untidy
+from tests.llm.corpora import ODD_TEXTS, documents, edited, plan, prose, untidy
 
 
 def corpus():
@@ -39,9 +39,17 @@ def test_exactly_the_bytes_under_repeated_windows_go(spark, length, shard_bytes)
     assert sorted(found) == list(brute_force(corpus(), length))
 
 
+def test_the_texts_are_shuffled_only_once(spark, tmp_path, capsys):
+    documents(spark, corpus()).repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/docs")
+    result = remove_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+    result.collect()
+    executed, _ = plan(result, capsys).split("== Initial Plan ==")
+    assert executed.count("ReadSchema: struct<doc_id:bigint,text:string>") == 1
+
+
 def test_matches_do_not_cross_documents_and_a_cut_character_is_replaced(spark):
     result = remove_repeats(documents(spark, ["abc", "def", "bcde", "wxyé", "wxyè!"]), min_length=4)
-    assert_rows(kept_text(result), enumerate(["abc", "def", "bcde", "wxyé", "�!"]))
+    assert_rows(kept_text(result), enumerate(["abc", "def", "bcde", "wxyé", "\ufffd!"]))
 
 
 def test_a_repeated_row_does_not_remove_itself(spark):
