@@ -2,6 +2,7 @@
 
 1. Markup is stripped so that every block of text is one line. Layout tags leave blank lines, and so does
    all that declares itself as something else: scripts, menus, forms, adverts, comments, lists of links.
+   If that leaves no sign of an article, a form or an oddly named wrapper around one is read after all.
 2. The text lengths in a sliding window of lines form a curve with a hill for each stretch of prose. A
    hill begins where the curve surges from zero and ends where it dives back.
 3. The main hill is the one with most text, counting more if it lies in an `<article>` or has the title.
@@ -12,7 +13,7 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Set
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -38,7 +39,7 @@ _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _ITEMS = frozenset("dd dt li td th tr".split())
 _BLOCKS = _LAYOUT | _PROSE | _ITEMS | set("address br caption details dl figcaption figure hr ol summary ul".split())
 _NEVER_CONTENT = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template "
+    "aside audio button canvas dialog footer iframe menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
 
@@ -57,10 +58,11 @@ class _Element(NamedTuple):
     """An open element, with what it and its ancestors imply for the text in it.
 
     `container` identifies the nearest layout element; `place` is equal for those with the same tags and names.
-    `marked_by` is the nearest `article` or `main` tag.
+    `marked_by` is the nearest `article` or `main` tag. `number` counts the page's elements from 1.
     """
 
     tag: str = ""
+    number: int = 0
     block: str = ""
     container: int = 0
     place: int = 0
@@ -140,23 +142,57 @@ def _continuation_test(main: list[_Line]) -> Callable[[list[_Line]], bool]:
     return continues
 
 
+class _WrapperFinder:
+    """Numbers elements, and notes the hidden ones around a `main`, or a title with an `article` or two paragraphs."""
+
+    def __init__(self):
+        self.found: set[int] = set()
+        self._count, self._latest = 0, Counter()
+        self._previous_paragraph = 0
+
+    def open(self, tag: str) -> int:
+        """The number of an element that starts here."""
+        if tag == "p":
+            self._previous_paragraph = self._latest["p"]
+        self._count += 1
+        self._latest[tag] = self._count
+        return self._count
+
+    def close(self, element: _Element) -> None:
+        """Judge an element that ends here: it holds all that was opened since its own start."""
+        if element.is_hidden:
+            body = max(self._latest["article"], self._previous_paragraph)
+            if element.number <= max(self._latest["main"], min(self._latest["h1"], body)):
+                self.found.add(element.number)
+
+
 class _LineReader(HTMLParser):
     """Strips the markup of one page. It closes what the page leaves open and ignores stray end tags."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Set[int]):
         super().__init__()
+        self._wrappers, self._finder = wrappers, _WrapperFinder()
         self._lines = [_Line()]
         self._stack, self._open = [_Element()], Counter()
         self._pieces, self._link_chars = [], 0
 
     @classmethod
     def lines_of(cls, html: str) -> list[_Line]:
-        reader = cls()
+        reader = cls._after_reading(html, frozenset())
+        if reader._finder.found and not any(at.marked_by or at.block == "h1" for _, at in reader._lines):
+            reader = cls._after_reading(html, reader._finder.found)
+        return reader._lines
+
+    @classmethod
+    def _after_reading(cls, html: str, wrappers: Set[int]) -> "_LineReader":
+        reader = cls(wrappers)
         # Browsers read "<![" as a comment, where the parser would reject the page.
         reader.feed(html.replace("<![", "<!-["))
         reader.close()
         reader._end_line()
-        return reader._lines
+        for element in reader._stack:
+            reader._finder.close(element)
+        return reader
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -166,19 +202,20 @@ class _LineReader(HTMLParser):
             self._end_line(tag)
         if tag in _VOID:
             return
-        parent, attributes = self._stack[-1], dict(attrs)
+        parent, attributes, number = self._stack[-1], dict(attrs), self._finder.open(tag)
         # Everything in one <article> stands in the same place, however it is nested.
         step = len(self._lines) if tag == "article" else (tag, attributes.get("class"), attributes.get("id"))
         moves = tag in _LAYOUT and not self._open["article"]
         element = _Element(
             tag,
+            number,
             block=tag if tag in _BLOCKS else parent.block,
             container=len(self._lines) if moves else parent.container,
             place=hash((parent.place, step)) if moves else parent.place,
             is_section=(tag == "section" or "class" in attributes) if moves else parent.is_section,
             marked_by=tag if tag in _ARTICLES else parent.marked_by,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            is_hidden=parent.is_hidden or self._is_boilerplate(tag, attributes),
+            is_hidden=parent.is_hidden or self._is_boilerplate(tag, attributes, number in self._wrappers),
         )
         self._stack.append(element)
         self._open[tag] += 1
@@ -190,6 +227,7 @@ class _LineReader(HTMLParser):
         while self._open[tag] > max(still_open, 0):
             if self._stack[-1].tag in _BLOCKS:
                 self._end_line()
+            self._finder.close(self._stack[-1])
             self._open[self._stack.pop().tag] -= 1
 
     def handle_data(self, data: str) -> None:
@@ -209,10 +247,10 @@ class _LineReader(HTMLParser):
         if tag in _LAYOUT:
             self._lines += [_Line()] * (WINDOW_LINES if tag in _ARTICLES else WINDOW_LINES - 1)
 
-    def _is_boilerplate(self, tag: str, attributes: dict[str, str | None]) -> bool:
+    def _is_boilerplate(self, tag: str, attributes: dict[str, str | None], is_wrapper: bool) -> bool:
         """An article's own header holds its title and is content; an article inside one is a comment on it."""
         is_inside = self._open["article"] > 0
-        if tag in _NEVER_CONTENT or tag == ("article" if is_inside else "header"):
+        if tag in _NEVER_CONTENT or tag == ("article" if is_inside else "header") or (tag == "form" and not is_wrapper):
             return True
         if not attributes or tag in ("html", "body", "main"):
             return False
@@ -221,4 +259,4 @@ class _LineReader(HTMLParser):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
         is_named = not words.isdisjoint(_BOILERPLATE_WORDS) or ("header" in words and not is_inside)
-        return is_named and words.isdisjoint(_LAYOUT_WORDS)
+        return is_named and words.isdisjoint(_LAYOUT_WORDS) and not is_wrapper

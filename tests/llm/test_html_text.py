@@ -44,6 +44,27 @@ def test_the_whole_article_is_kept_and_nothing_else(page):
     assert main_text(page) == f"Flood {FIRST} {SECOND} End."
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<form id="page" method="post">{}</form>',
+        '<form><div class="content-sidebar-wrap">{}',
+        '<article class="post category-social tag-cookies">{}</article>',
+        '<div class="menu-pusher"><main>{}</main></div>',
+    ],
+)
+def test_a_wrapper_that_looks_like_boilerplate_does_not_hide_the_article(wrapper):
+    around = f'<nav>{MENU}</nav><form><p>{OTHER}</form><div class="comments"><p>{OTHER}<p>{OTHER * 9}</div>'
+    page = wrapper.format(f"{around}<div><h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p></div>{around}")
+    assert main_text(f"<div>{OTHER}</div>{page}") == f"Flood {FIRST} {SECOND}"
+
+
+def test_a_titled_notice_does_not_pass_for_a_wrapper():
+    notice = f"<h1>Privacy</h1><p>{OTHER * 9}</p><p>{OTHER}</p>"
+    assert main_text(f'<div class="consent">{notice}</div><article>{FIRST}</article>') == FIRST
+    assert main_text(f'<div hidden>{notice}</div><div class="masthead"><h1>Site</h1><p>{OTHER}</div>') == ""
+
+
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     page = "<p> caf&eacute;\n\t&#x1F600; &amp;lt;b&gt; un<i>broken</i> <a href=/>link</a>&nbsp;text</p><p>a < b"
     assert main_text(page) == "café 😀 &lt;b> unbroken link text a < b"
