@@ -5,15 +5,18 @@ linear time and no stack, whatever the text.
 """
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.llm.expressions import let, running
 
-KINDS = ("email", "ip", "card", "phone", "id_number", "iban", "secret")
+KINDS = ("email", "ip", "card", "phone", "id_number", "iban", "secret", "address", "birth_date", "name")
 
 _CONTEXT_CHARS = 32
 _GENERATOR_TABLE = "array<struct<number: int, kind: string, pattern: string, clue: string, base: boolean>>"
@@ -69,6 +72,13 @@ _AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot )"
 _ALONE_BEFORE, _ALONE_AFTER = r"(?<![\p{L}0-9_])", r"(?![\p{L}0-9_])"
 _TOKEN = "[A-Za-z0-9_+/-]"
+_CAPITALISED = r"\p{Lu}[\p{L}'-]{1,40}+"
+
+# English words that end the name of a street, that lead up to a person's name, and that stand in for one.
+_STREETS = "Street St Avenue Ave Road Rd Lane Ln Drive Boulevard Blvd Court Place Square Terrace Way".split()
+_TITLES = "Mr Mrs Ms Mx Dr Prof".split()
+_NAME_LEADS = [*(title + end for title in _TITLES for end in (" ", ". ")), "Dear ", "Name: ", "name: ", "name is "]
+_ADDRESSEES = "Sir Sirs Madam Customer Customers Reader Readers Friend Friends Colleagues Editor Team All".split()
 
 # Cheap tests that spare most texts most searches.
 _CLUES: dict[str, Callable[[Column], Column]] = {
@@ -78,6 +88,7 @@ _CLUES: dict[str, Callable[[Column], Column]] = {
     "assignment": lambda text: text.contains("=") | text.contains(":"),
     "spelled_out": lambda text: text.rlike(r"[\[({@]") | text.contains(" dot "),
     "code": lambda text: text.rlike("[0-9]|[A-Z]{16}"),
+    "name_lead": lambda text: reduce(or_, map(text.contains, _NAME_LEADS)),
 }
 
 GENERATORS = (
@@ -128,6 +139,26 @@ GENERATORS = (
         "assignment",
         lambda v: v.rlike(r"\p{L}") & v.rlike(r"[^\p{L}.]"),
     ),
+    Generator(
+        "address",
+        rf"(?=[0-9]){_ALONE_BEFORE}[0-9]{{1,5}}+[A-Za-z]?+(?: {_CAPITALISED}){{2,4}}+",
+        "digit",
+        lambda v: v.rlike(rf" \S++ ({'|'.join(_STREETS)})( |$)"),
+    ),
+    Generator(
+        "birth_date",
+        rf"(?=[0-9A-Z]){_ALONE_BEFORE}(?:[0-9]{{1,4}}+[./-][0-9]{{1,2}}+[./-][0-9]{{1,4}}+"
+        rf"|(?:[0-9]{{1,2}}+ {_CAPITALISED}|{_CAPITALISED} [0-9]{{1,2}}+,) [0-9]{{4}}){_ALONE_AFTER}",
+        "digit",
+        lambda v: v.rlike("(19|20)[0-9]{2}"),
+    ),
+    Generator(
+        "name",
+        rf"(?=\p{{Lu}})(?<={_ALONE_BEFORE}(?:{'|'.join(map(re.escape, _NAME_LEADS))}))"
+        rf"(?!(?:{'|'.join(_TITLES)})\b){_CAPITALISED}(?: {_CAPITALISED}){{0,2}}+",
+        "name_lead",
+        lambda v: ~v.rlike(rf"\b({'|'.join(_ADDRESSEES)})\b"),
+    ),
 )
 
 
@@ -157,6 +188,8 @@ FEATURES: dict[str, Callable[[Column], Column]] = {
     "after_phone_cue": _cue("phone|telephone|tel|mobile|cell|fax|call|dial"),
     "after_identity_cue": _cue("ssn|security|passport|taxpayer|licen[cs]e"),
     "after_payment_cue": _cue("card|visa|mastercard|iban|account"),
+    "after_birth_cue": _cue("born|birth|birthday|birthdate|dob"),
+    "after_thing_cue": _cue("file|product|project|company|brand|host|domain"),
     "after_public_cue": _cue("version|isbn|doi|order|invoice|ticket|commit|sha[0-9]*|md5|checksum|pages?|model|part"),
     "before_unit": lambda c: c["after"].rlike(r"(?i)^ ?(%|€|(usd|eur|dollars|euros|km|kg|bytes|people|units)\b)"),
 }

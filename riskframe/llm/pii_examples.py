@@ -38,6 +38,8 @@ class _Family(NamedTuple):
 _CALL = ("call <>", "Phone: <>", "tel. <> ~", "my mobile is <>", "fax <>", "call me at <> ~")
 _ASSIGN = ("password=<>", 'token = "<>"', "api_key: <>", "SECRET='<>'", "pwd: <> ~", '"password": "<>"')
 _NUMBERED = ("order <>", "Invoice: <>", "ticket <> ~", "part no. <>", "model <>", "~ <> bytes", "~ <> EUR")
+_DATES = ("19##-0%-1#", "1#.0%.19##", "0%/2#/200#", "%/1#/19##", "1# ^~ 19##", "% ^~ 200#", "^~ 2#, 19##")
+_NAMES = ("^~", "^~ ^~", "^~ ^~-^~", "^~ ^~ ^~")
 
 _FAMILIES = (
     _Family("email", ("~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~## @ ~.com"), ("write to <>",)),
@@ -50,6 +52,13 @@ _FAMILIES = (
     _Family("iban", ("DE00" + "#" * 18, "GB00 ^^^^ #### #### #### ##", "NL00^^^^##########"), ("IBAN <>",)),
     _Family("secret", ("AKIA" + "$" * 16, "AKIA" + "^" * 16, "ghp_#" + "*" * 35, "sk-#" + "*" * 31), _ASSIGN),
     _Family("secret", ("&" * 40, "&" * 32, "&" * 18, "#" + "*" * 23, "~##!", "***#*****"), _ASSIGN, telling=False),
+    _Family("address", ("%# ^~ Street", "%### ^~ ^~ Ave", "%b ^~ Road", "%## ^~ Lane"), ("lives at <>, ~",)),
+    _Family("birth_date", _DATES, ("born on <> ~", "DOB: <>", "date of birth <>", "(born <>)"), telling=False),
+    _Family("name", _NAMES, ("Dr. <> ~", "Ms <>, ~", "Dear <>,", "my name is <> ~", "Name: <>"), telling=False),
+    _Family(None, _DATES, ("on <> ~", "updated <>")),
+    _Family(None, ("%# ^~ ^~", "19## ^~ ^~ ^~", "% ^~ ^~", "%## ^~ ^~"), ("the <> ~",)),
+    _Family(None, ("Sir", "Customer", "Readers", "^~ Team"), ("Dear <>,",), telling=False),
+    _Family(None, _NAMES, ("file name: <>", "Product Name: <>", "the project name is <> ~"), telling=False),
     _Family(None, ("20##-0%-1#", "0%.1#.19##", "1#/0%/20##", "19##-20##", "1#:3#:0#", "20##-0%-1# 1#"), ("on <>",)),
     _Family(None, ("#.##.####.###", "978-#-###-#####-#", "10.####/######"), ("version <>", "ISBN <>", "doi:<>")),
     _Family(None, ("% ### ###", "%######", "%########", "%#########", "%#####.##", "## # ### ## #"), _NUMBERED),
