@@ -7,19 +7,20 @@ cosine of two profiles tells how alike their n-gram counts are, in a model of co
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import require_columns
 from riskframe.llm.batches import HASH_FACTOR, mix, slices, text_function
 from riskframe.sources.small import collect_at_most
+from riskframe.sources.storage import read_json, write_json
 
 LANGUAGE = "language"
 UNDETERMINED = "und"
@@ -88,6 +89,18 @@ class LanguageModel:
         prototypes = np.array([sums for _, sums in found], np.float64).reshape(len(found), encoder.dimensions)
         return cls(encoder, [language for language, _ in found], _unit(prototypes))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        prototypes = dict(zip(self.languages, self.prototypes.tolist()))
+        write_json(spark, path, {"encoder": asdict(self.encoder), "prototypes": prototypes})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what `save` wrote."""
+        saved = read_json(spark, path)
+        encoder, prototypes = Encoder(**saved["encoder"]), saved["prototypes"]
+        return cls(encoder, list(prototypes), np.array(list(prototypes.values())).reshape(-1, encoder.dimensions))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `language`: the `name` of the nearest prototype, and the cosine to it, cut off at 0, as `score`.
 

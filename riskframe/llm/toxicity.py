@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import require_columns
@@ -30,7 +30,7 @@ from riskframe.llm.batches import (
     split_words,
     text_function,
 )
-from riskframe.sources.storage import stage
+from riskframe.sources.storage import read_json, stage, write_json
 
 TOXICITY = "toxicity"
 
@@ -85,6 +85,18 @@ class ToxicityModel:
         rows_per_sampled = np.array([counts[0], counts[1]]) / np.maximum(np.bincount(labels, minlength=2), 1)
         return cls(buckets, embeddings * trust[:, None] / _TELLING_SHARE, weights, bias + np.log(rows_per_sampled))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        write_json(spark, path, {name: values.tolist() for name, values in vars(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what `save` wrote."""
+        saved = read_json(spark, path)
+        weights = np.array(saved["weights"], np.float32)
+        embeddings = np.array(saved["embeddings"], np.float32).reshape(-1, len(weights))
+        return cls(np.array(saved["buckets"], np.int64), embeddings, weights, np.array(saved["bias"]))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `toxicity`, the probability that each whole text is toxic.
 
