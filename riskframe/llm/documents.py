@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import require_columns
-from riskframe.execution import fits_broadcast, on_all_cores
+from riskframe.execution import on_all_cores
 from riskframe.llm.expressions import or_empty
 from riskframe.sources.storage import stage
 
@@ -29,11 +29,15 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull())
 
 
-def attach_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that have `labels`, with them, for a fit that makes several passes.
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_labels: int = 200_000, seed: int = 42) -> DataFrame:
+    """The documents of a seeded, uniform sample of at most `max_labels` of the `labels`, with them, to fit on.
 
-    Labels that measure small are broadcast. Otherwise the join shuffles the texts, once, and is stored.
+    The bound makes the labels safe to broadcast, so the corpus is read once and never shuffled, and the
+    passes of a fit read only the stored sample. Labels without an id or a document are left out.
     """
-    if fits_broadcast(labels):
-        return docs.join(F.broadcast(labels), "doc_id")
-    return stage(docs.join(labels, "doc_id"))
+    require_columns(labels, ["doc_id"], "The label table")
+    named, draw = labels.dropna(subset="doc_id"), F.pmod(F.xxhash64(F.lit(seed), "doc_id"), 2**62)
+    # Only the low draws can be among the lowest, so the task that ranks them gets a bounded number.
+    rate = min(1.0, (2 * max_labels + 100) / max(named.count(), 1))
+    lowest = named.where(draw < int(rate * 2**62)).orderBy(draw, *labels.columns).limit(max_labels)
+    return stage(docs.join(F.broadcast(lowest), "doc_id"))

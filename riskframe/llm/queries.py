@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.execution import on_all_cores
 from riskframe.llm import quality
 from riskframe.llm.decontamination import OVERLAP, find_overlaps
-from riskframe.llm.documents import attach_labels
+from riskframe.llm.documents import labelled_sample
 from riskframe.llm.html_text import extract_main_text
 from riskframe.llm.jaccard import near_duplicate_groups
 from riskframe.llm.language import LANGUAGE, LanguageModel
@@ -94,8 +94,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity under a model of the labels that are not held out."""
     docs = _documents(spark, data_dir)
-    labels = table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
-    scored = ToxicityModel.fit(attach_labels(docs.select("doc_id", "text"), labels)).score(docs)
+    labels = table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", "toxic").dropna()
+    scored = ToxicityModel.fit(labelled_sample(docs.select("doc_id", "text"), labels)).score(docs)
     score = F.col(TOXICITY)
     return scored.select(
         "doc_id", _held_out().alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.llm import queries
+from riskframe.llm.documents import labelled_sample
 from riskframe.llm.language import Encoder, LanguageModel
 from riskframe.llm.toxicity import ToxicityModel
 from riskframe.sources.small import small_table
@@ -54,6 +55,17 @@ def test_without_both_classes_every_text_gets_the_base_rate(spark, insults):
     assert scores(ToxicityModel.fit(insults.where("toxic = 1")), docs) == pytest.approx([101 / 104] * 2)
 
 
+def test_the_labelled_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
+    docs = documents(spark, map(str, range(1_000)))
+    rows = [(doc_id, doc_id % 2) for doc_id in range(900)]
+    labels = small_table(spark, [*rows, (None, 1)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels, max_labels=50)
+    assert sample.count() == 50
+    assert_rows(labelled_sample(docs, labels.repartition(7), max_labels=50), sample)
+    assert_rows(labelled_sample(docs, labels).select("doc_id", "toxic"), rows)
+    assert labelled_sample(docs, labels.limit(0)).collect() == []
+
+
 def test_held_out_toxic_documents_are_found(spark, medium_data):
     labels = queries.table(spark, medium_data, "labels")
     held_out = queries.toxicity_scores(spark, medium_data).where("held_out").join(labels, "doc_id")
