@@ -39,6 +39,7 @@ JOBS: dict[str, Callable] = {
     "train-requests": training.train_request_model,
     "promote": training.promote_request_model,
     "score-matrix": scoring.score_matrix,
+    "credit-scores": scoring.award_credit_scores,
     "explain": scoring.explain_scores,
     "stability": scoring.check_stability,
     "evaluate": scoring.evaluate_model,

@@ -1,10 +1,11 @@
 """A weight-of-evidence scorecard: a model that a credit officer can read and apply by hand."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import LABEL, PROBABILITY
@@ -19,6 +20,8 @@ from riskframe.operators.sampling import class_counts, labelled_rows
 from riskframe.sources import storage
 from riskframe.sources.small import collect_at_most, small_table
 
+CREDIT_SCORE, REASONS = "credit_score", "reasons"
+
 _TABLE = (
     "feature_name string, bin_no int, upper_cut double, good_count bigint, bad_count bigint, "
     "woe double, information_value double, coefficient double, intercept double"
@@ -36,6 +39,14 @@ class Bin(NamedTuple):
     information_value: float
 
 
+class PointScale(NamedTuple):
+    """A score of `points` stands for `odds` to 1 of low risk, and `points_to_double` more for twice those odds."""
+
+    points: float = 600
+    odds: float = 50
+    points_to_double: float = 20
+
+
 @dataclass(frozen=True)
 class Scorecard:
     """The occupied `bins` of each feature, and a logistic model of the log-odds of high risk on their weights."""
@@ -68,6 +79,35 @@ class Scorecard:
         weighted = _with_weights(rows, self.bins, PROBABILITY)
         return weighted.withColumn(PROBABILITY, self.model.array_probability(F.col(PROBABILITY)))
 
+    def award_points(self, rows: DataFrame, scale: PointScale = PointScale(), reason_count: int = 3) -> DataFrame:
+        """Add the whole-numbered `credit_score`, where higher is safer, and the `reasons` why it is not higher.
+
+        Reasons are the features that fall short of their best bin by most points, the first among equals.
+        The odds are those of the training rows, without the balancing of classes. An empty card gives no score.
+        """
+        factor, features = scale.points_to_double / math.log(2), list(self.model.features)
+        slopes = [-factor * weight for weight in self.model.weights]
+        best = [max(slope * each.woe for each in self.bins[name]) for name, slope in zip(features, slopes)]
+        start = None
+        if features:
+            counted = self.bins[features[0]]
+            odds = sum(each.good_count for each in counted) / sum(each.bad_count for each in counted)
+            start = scale.points + factor * (math.log(odds / scale.odds) - self.model.intercept)
+
+        def against_best(points: Column, place: Column) -> Column:
+            return F.struct((points - F.lit(best).cast("array<double>")[place]).alias("gap"), place.alias("place"))
+
+        earned = F.zip_with(CREDIT_SCORE, F.lit(slopes).cast("array<double>"), lambda woe, slope: slope * woe)
+        losses = F.sort_array(F.filter(F.transform(CREDIT_SCORE, against_best), lambda each: each["gap"] < 0))
+        names = F.lit(features).cast("array<string>")
+        total = F.aggregate(CREDIT_SCORE, F.lit(start).cast("double"), lambda so_far, points: so_far + points)
+        return (
+            _with_weights(rows, self.bins, CREDIT_SCORE)
+            .withColumn(CREDIT_SCORE, earned)
+            .withColumn(REASONS, F.transform(F.slice(losses, 1, reason_count), lambda each: names[each["place"]]))
+            .withColumn(CREDIT_SCORE, F.round(total).cast("int"))
+        )
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature and bin, with the terms of the regression."""
         terms = zip(self.model.features, self.model.weights)

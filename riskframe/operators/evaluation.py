@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import LABEL, PROBABILITY
 from riskframe.execution import broadcast_if_small, for_sketching, keep_where
-from riskframe.functions.numbers import finite, ratio_or_zero
+from riskframe.functions.numbers import finite, ratio_or_zero, snap_to_zero
 from riskframe.functions.risk import predicted_class
 from riskframe.operators.quantiles import even_shares
 from riskframe.operators.sampling import labelled_rows
@@ -25,6 +25,7 @@ RATES = ("accuracy", "precision_score", "recall_score", "f1_score")
 METRICS = (*CELLS, *RATES, "roc_auc")
 
 _SCORE = "threshold"
+_WIDE = "decimal(38,0)"
 _AUC_BINS = 512
 _AUC_SKETCH_ACCURACY = 10_000
 
@@ -64,9 +65,9 @@ def _area() -> Column:
     Pair counts outgrow 64 bits at a few billion rows, so they are decimals. Long division makes the
     result depend on the fraction's value alone, so that equally good models tie exactly.
     """
-    wide, digits = "decimal(38,0)", 10**12
-    pairs_won_twice = F.sum(F.col("negatives").cast(wide) * (2 * F.col("positives_so_far") - F.col("positives")))
-    pairs_twice = F.nullif(2 * F.sum("positives").cast(wide) * F.sum("negatives"), F.lit(0))
+    digits = 10**12
+    pairs_won_twice = F.sum(F.col("negatives").cast(_WIDE) * (2 * F.col("positives_so_far") - F.col("positives")))
+    pairs_twice = F.nullif(2 * F.sum("positives").cast(_WIDE) * F.sum("negatives"), F.lit(0))
     leading = F.call_function("div", pairs_won_twice * digits, pairs_twice)
     trailing = F.call_function("div", pairs_won_twice * digits % pairs_twice * digits, pairs_twice)
     return (leading + trailing / digits) / digits
@@ -120,6 +121,44 @@ class Ranking:
         sums = self.counts.groupBy(*self.by).agg(*_cell_sums(), _area().alias("roc_auc"))
         return sums.withColumns(_rates()).select(*self.by, *METRICS)
 
+    def separation(self) -> DataFrame:
+        """How well scores part the classes: `gini`, `average_precision` and the Kolmogorov-Smirnov statistic.
+
+        `ks_statistic` is the widest gap between the shares of the two classes at or above a score, and
+        `ks_threshold` the highest score with that gap. A measure is null if a class that it needs is absent.
+        """
+        tp, fp = F.col("positives_so_far"), F.col("negatives_so_far")
+        gap = F.abs(tp.cast(_WIDE) * F.col("negatives_in_all") - fp.cast(_WIDE) * F.col("positives_in_all"))
+        widest = F.max(F.struct(gap.alias("gap"), _SCORE))
+        pairs = F.sum("positives").cast("double") * F.sum("negatives")
+        return self.counts.groupBy(*self.by).agg(
+            snap_to_zero(2 * _area() - 1).alias("gini"),
+            F.try_divide(F.sum(F.col("positives") * (tp / (tp + fp))), F.sum("positives")).alias("average_precision"),
+            F.try_divide(widest["gap"].cast("double"), pairs).alias("ks_statistic"),
+            F.when(pairs > 0, widest[_SCORE]).alias("ks_threshold"),
+        )
+
+    def cheapest_cutoff(self, miss_cost: int = 5, refusal_cost: int = 1) -> DataFrame:
+        """The `threshold` from which declining costs least, the highest among equals; null if none pays.
+
+        Approving a row of class 1 costs `miss_cost`, and declining one of class 0 `refusal_cost`. The result
+        counts both kinds of mistake and sets their `total_cost` against the `cost_of_approving_all`.
+        """
+        tp, fp = F.col("positives_so_far"), F.col("negatives_so_far")
+        saving = miss_cost * tp - refusal_cost * fp
+        best = F.max(F.when(saving > 0, F.struct(saving.alias("saving"), _SCORE, tp.alias("tp"), fp.alias("fp"))))
+        caught, refused = (F.coalesce(best[name], F.lit(0)) for name in ("tp", "fp"))
+        positives, negatives = _total(F.col("positives")), _total(F.col("negatives"))
+        missed = positives - caught
+        return self.counts.groupBy(*self.by).agg(
+            best[_SCORE].alias(_SCORE),
+            F.try_divide(missed + negatives - refused, positives + negatives).alias("approval_rate"),
+            missed.alias("missed_count"),
+            refused.alias("refused_count"),
+            (miss_cost * missed + refusal_cost * refused).alias("total_cost"),
+            (miss_cost * positives).alias("cost_of_approving_all"),
+        )
+
     def bands(self, count: int = 10) -> DataFrame:
         """Predicted against observed risk in `count` bands of about equally many rows, the riskiest first.
 

@@ -11,7 +11,7 @@ from riskframe.execution import on_all_cores
 from riskframe.functions.risk import risk_class
 from riskframe.models.inputs import feature_columns, feature_values
 from riskframe.models.learners import Model
-from riskframe.models.scorecard import Scorecard
+from riskframe.models.scorecard import CREDIT_SCORE, REASONS, PointScale, Scorecard
 from riskframe.models.serving import VERSION, ProductionModel
 from riskframe.models.store import load_model
 from riskframe.models.trees import TreeEnsemble
@@ -44,6 +44,26 @@ def score_matrix(
     return write_parquet(scored.select(ROW_NO, CUSTOMER, PROBABILITY, decision), f"{output_path}/scores")
 
 
+def award_credit_scores(
+    spark: SparkSession,
+    input_path: str,
+    scorecard_path: str,
+    output_path: str,
+    points: float = 600,
+    odds: float = 50,
+    points_to_double: float = 20,
+) -> DataFrame:
+    """Give every row of a feature matrix a credit score from a saved scorecard, with reasons to tell the customer.
+
+    A score of `points` stands for `odds` to 1 of low risk, and `points_to_double` more for twice those
+    odds. Writes and returns `credit_scores`, whose `reasons` are the three features that cost most points.
+    """
+    storage.require_apart(spark, input_path, output_path)
+    matrix = on_all_cores(rfm.with_customer_key(read_matrix(spark, input_path)), ROW_NO)
+    scored = Scorecard.load(spark, scorecard_path).award_points(matrix, PointScale(points, odds, points_to_double))
+    return write_parquet(scored.select(ROW_NO, CUSTOMER, CREDIT_SCORE, REASONS), f"{output_path}/credit_scores")
+
+
 def explain_scores(
     spark: SparkSession, input_path: str, model_path: str, output_path: str, node_table: bool = False
 ) -> DataFrame:

@@ -92,3 +92,28 @@ GROUP BY run_id, band_no"""
 def risk_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed risk in ten score bands of each run, to see if its probabilities hold."""
     return evaluation.Ranking.of(_scores(spark, data_dir), "score", _RUN).bands()
+
+
+SCORE_SEPARATION_SQL = f"""SELECT run_id, 2 * any_value(roc_auc) - 1 AS gini,
+    sum(gained * tp / (tp + fp)) / nullif(max(tp), 0) AS average_precision, max(abs(tpr - fpr)) AS ks_statistic,
+    first(threshold ORDER BY abs(tp * negatives - fp * positives) DESC, point_no)
+        FILTER (positives * negatives > 0) AS ks_threshold
+FROM (SELECT *, tp - lag(tp) OVER (PARTITION BY run_id ORDER BY point_no) AS gained FROM ({ROC_CURVE_SQL}))
+JOIN ({ROC_AUC_SQL}) USING (run_id) WHERE point_no > 0 GROUP BY run_id"""
+
+
+def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's Gini coefficient, average precision and Kolmogorov-Smirnov statistic, for model validation."""
+    return evaluation.Ranking.of(_scores(spark, data_dir), "score", _RUN).separation()
+
+
+CHEAPEST_CUTOFF_SQL = f"""SELECT run_id, threshold, 1 - (tp + fp) / (positives + negatives) AS approval_rate,
+    positives - tp AS missed_count, fp AS refused_count, 5 * missed_count + refused_count AS total_cost,
+    5 * positives AS cost_of_approving_all
+FROM ({ROC_CURVE_SQL}) JOIN ({ROC_AUC_SQL}) USING (run_id)
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY total_cost, point_no) = 1"""
+
+
+def cheapest_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score from which each run should decline, if a missed risk costs five times a needless refusal."""
+    return evaluation.Ranking.of(_scores(spark, data_dir), "score", _RUN).cheapest_cutoff(miss_cost=5, refusal_cost=1)

@@ -8,7 +8,7 @@ from riskframe.models import inputs, learners, tuning
 from riskframe.models.learners import Boosting, Forest, Learner, Logistic
 from riskframe.operators import sampling
 from riskframe.operators.upkeep import DELIVERY_NO
-from riskframe.plans import end_to_end, training, whole_model
+from riskframe.plans import end_to_end, scoring, training, whole_model
 from riskframe.queries.inputs import location, table
 from riskframe.sources.small import small_table
 from riskframe.sources.storage import scratch_path
@@ -83,6 +83,13 @@ def woe_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_scorecard(spark, location(data_dir, _LABELLED), scratch_path(spark, "scorecard"))
 
 
+def credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A credit score in points for each row of the unlabelled matrix, and the features that cost it most."""
+    model, output = scratch_path(spark, "scorecard"), scratch_path(spark, "credit-scores")
+    training.train_scorecard(spark, location(data_dir, _LABELLED), model)
+    return scoring.award_credit_scores(spark, location(data_dir, "model_features"), f"{model}/scorecard.json", output)
+
+
 def _fit_and_predict(matrix: DataFrame, learner: Learner) -> DataFrame:
     split = sampling.split_rows(matrix, test_share=0.3)
     return training.predict(learners.fit(learner, split, inputs.feature_columns(matrix)), split.rows)
