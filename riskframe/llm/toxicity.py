@@ -4,13 +4,15 @@ A word is the bag of its character n-grams and itself, and a text is the bag of
 The bag's embeddings are averaged and fed to a linear softmax, and both layers are trained together. A
 misspelling that was never seen shares most n-grams with the word it disguises, and so most of its vector.
 
-Spark does all the work on texts. It ranks the hashed subwords over all labelled rows, of which the most
-telling get an embedding, and turns a bounded sample of rows into counts for NumPy to fit.
+Spark merges copies, lets near copies share one weight, measures the evidence for each hashed subword over all
+labelled texts, and draws a bounded sample of them. NumPy fits an embedding for every subword of that sample.
 """
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import require_columns
+from riskframe.execution import broadcast_if_small
 from riskframe.llm.batches import (
     HASH_FACTOR,
     SPLIT_AT_PUNCTUATION,
+    mix,
     offsets_of,
     owners,
     ranges,
@@ -30,6 +34,7 @@ from riskframe.llm.batches import (
     split_words,
     text_function,
 )
+from riskframe.llm.shingles import shingle_sets
 from riskframe.sources.storage import read_json, stage, write_json
 
 TOXICITY = "toxicity"
@@ -39,6 +44,9 @@ _BUCKET_BITS = 21
 _SLICE_BYTES = 2**21
 # A subword that makes up this share of a bag, about one word in 200, counts as plainly present.
 _TELLING_SHARE = 2e-4
+# Weights are summed as whole multiples of one part in so many, so that the order of the rows does not matter.
+_WEIGHT_PARTS = 2**30
+_SHINGLE_WORDS, _MIN_HASHES = 4, 15
 _ROWS_PER_STEP = 256
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 3e-4
@@ -46,7 +54,7 @@ _WEIGHT_DECAY = 3e-4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An `embeddings` row for each of the sorted subword `buckets`, and the softmax layer. Other subwords are 0."""
+    """An `embeddings` row for each of the sorted subword `buckets`, and the softmax layer. Unseen subwords are 0."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -55,46 +63,52 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls,
-        labelled: DataFrame,
-        max_rows: int = 12_000,
-        max_subwords: int = 2_048,
-        dimensions: int = 16,
-        steps: int = 600,
-        seed: int = 42,
+        cls, labelled: DataFrame, max_rows: int = 12_000, dimensions: int = 16, steps: int = 600, seed: int = 42
     ) -> "ToxicityModel":
         """Learn from the `text` of the rows whose `toxic` is 0 or 1.
 
-        The layers are fitted on a seeded sample of at most `max_rows`, of which the rarer class gets up
-        to half. It takes `max_rows` times `max_subwords` numbers, however long the texts are. Without
-        rows of both classes, every text gets the smoothed share of toxic rows, or 0.25 without any.
+        Copies of a text with one label count once, and a group of near copies about as much as one text.
+        The layers are fitted on a seeded sample of at most `max_rows` whole texts, of which the rarer class
+        gets up to half; memory follows the words of that sample. Without rows of both classes, every text
+        gets the smoothed share of toxic texts, or 0.25 without any.
         """
         require_columns(labelled, ["text", "toxic"], "The labelled table")
+        if max_rows < 2:
+            raise ValueError("The sample needs a row of each class; raise max_rows")
         rows = labelled.select(_valid_text(), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-        counts = {0: 0, 1: 0} | dict(rows.groupBy("toxic").count().collect())
-        strengths = _telling_subwords(rows, counts, max_subwords) if all(counts.values()) else {}
-        buckets = np.array(list(strengths), np.int64)
-        if not strengths:
-            prior = np.log([counts[0] + 3, counts[1] + 1])
-            return cls(buckets, np.zeros((0, dimensions)), np.zeros((dimensions, 2)), prior)
-
-        shares, labels = _sample(rows, counts, buckets, max_rows, seed)
-        # Shrinking the inputs of weak subwords makes weight decay bear on them most.
-        trust = (np.array(list(strengths.values()), np.float32) / max(strengths.values())) ** 2
-        embeddings, weights, bias = _train(shares, trust, labels, dimensions, steps, seed)
-        rows_per_sampled = np.array([counts[0], counts[1]]) / np.maximum(np.bincount(labels, minlength=2), 1)
-        return cls(buckets, embeddings * trust[:, None] / _TELLING_SHARE, weights, bias + np.log(rows_per_sampled))
+        rows = rows.withColumn("key", F.xxhash64("text", "toxic"))
+        distinct = _distinct_texts(rows)
+        texts, totals = np.zeros(2, np.int64), np.zeros(2)
+        for label, count, weight in distinct.groupBy("toxic").agg(F.count("*"), F.sum("weight")).collect():
+            texts[label], totals[label] = count, weight / _WEIGHT_PARTS
+        if not texts.all():
+            prior = np.log(totals + [3, 1])
+            return cls(np.zeros(0, np.int64), np.zeros((0, dimensions)), np.zeros((dimensions, 2)), prior)
+
+        trust = _trust(*_presence(_once_each(rows, distinct)), totals)
+        bags, labels, text_weights = _sample(rows, distinct, texts, max_rows, seed)
+        scale = trust[bags.buckets] / _TELLING_SHARE
+        embeddings, weights, bias = _train(bags, scale, labels, text_weights, dimensions, steps, seed)
+        embeddings *= scale[:, None]
+        return cls(bags.buckets, embeddings, weights, bias + np.log(totals / np.bincount(labels, text_weights)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one JSON file."""
-        write_json(spark, path, {name: values.tolist() for name, values in vars(self).items()})
+        """Write the softmax layer as a JSON file, and the embeddings as a new Parquet table beside it."""
+        suffix = f".embeddings-{uuid.uuid4().hex[:12]}"
+        starts = np.arange(len(self.buckets) + 1) * len(self.weights)
+        vectors = pa.ListArray.from_arrays(starts, pa.array(self.embeddings.ravel(), pa.float32()))
+        spark.createDataFrame(pa.table({"bucket": self.buckets, "vector": vectors})).write.parquet(path + suffix)
+        write_json(spark, path, {"table_suffix": suffix, "weights": self.weights.tolist(), "bias": self.bias.tolist()})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
-        """Read what `save` wrote."""
+        """Read what `save` wrote, or a JSON file that holds its `buckets` and `embeddings` itself."""
         saved = read_json(spark, path)
+        if "table_suffix" in saved:
+            table = spark.read.parquet(path + saved["table_suffix"]).toArrow().sort_by("bucket")
+            saved |= {"buckets": table["bucket"].to_numpy(), "embeddings": pc.list_flatten(table["vector"]).to_numpy()}
         weights = np.array(saved["weights"], np.float32)
-        embeddings = np.array(saved["embeddings"], np.float32).reshape(-1, len(weights))
+        embeddings = np.asarray(saved["embeddings"], np.float32).reshape(-1, len(weights))
         return cls(np.array(saved["buckets"], np.int64), embeddings, weights, np.array(saved["bias"]))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -105,8 +119,9 @@ class ToxicityModel:
         """
         require_columns(docs, ["text"], "The document table")
         # Averaging is linear, so each embedding can pass the softmax layer beforehand.
-        margins = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
-        score = partial(_probabilities, buckets=self.buckets, margins=margins, offset=self.bias[1] - self.bias[0])
+        margins = np.zeros(2**_BUCKET_BITS, np.float32)
+        margins[self.buckets] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        score = partial(_probabilities, margins=margins, offset=self.bias[1] - self.bias[0])
         return docs.withColumn(TOXICITY, text_function(score, "double", _SLICE_BYTES)(_valid_text()))
 
 
@@ -114,19 +129,21 @@ def _valid_text() -> Column:
     return F.make_valid_utf8("text").alias("text")
 
 
-def _probabilities(texts: pa.Array, buckets: np.ndarray, margins: np.ndarray, offset: float) -> pa.Array:
-    bags, by_bucket = _Bags(texts), np.zeros(2**_BUCKET_BITS, np.float32)
-    by_bucket[buckets] = margins
-    totals = bags.text_sums(np.bincount(bags.word_of, by_bucket[bags.buckets], bags.word_count))
-    return pa.array(np.exp(-np.logaddexp(0, -(totals / bags.sizes + offset))))
+def _probabilities(texts: pa.Array, margins: np.ndarray, offset: float) -> pa.Array:
+    bags = _Bags(texts)
+    totals = bags.text_sums(np.bincount(bags.word_of, margins[bags.buckets], bags.word_count))
+    return pa.array(_logistic(totals / bags.sizes + offset))
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 class _Bags:
     """The subword bags of some texts: the hashed subwords of each distinct word, and the words of each text."""
 
     def __init__(self, texts: pa.Array):
-        tokens, offsets, *_ = split_words(pc.utf8_lower(texts), SPLIT_AT_PUNCTUATION)
-        encoded = tokens.dictionary_encode()
+        encoded, offsets = _encoded_words(texts)
         self._words, self._text_of, self._text_count = encoded.indices.to_numpy(), owners(offsets), len(texts)
         self.word_count = len(encoded.dictionary)
         self.word_of, self.buckets = _subwords(encoded.dictionary.to_numpy(False))
@@ -136,12 +153,10 @@ class _Bags:
         """For each text, the sum of a value over its words."""
         return np.bincount(self._text_of, by_word[self._words], self._text_count)
 
-    def shares(self, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, bucket, its share of the text's bag) for all subwords, or for those `among` some buckets."""
-        chosen = slice(None) if among is None else np.isin(self.buckets, among, kind="table")
-        word_of, buckets = self.word_of[chosen], self.buckets[chosen]
-        by_word = np.sort(word_of << _BUCKET_BITS | buckets) & 2**_BUCKET_BITS - 1
-        per_word = np.bincount(word_of, minlength=self.word_count)
+    def shares(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, bucket, its share of the text's bag) for all subwords."""
+        by_word = np.sort(self.word_of << _BUCKET_BITS | self.buckets) & 2**_BUCKET_BITS - 1
+        per_word = np.bincount(self.word_of, minlength=self.word_count)
         lengths = per_word[self._words]
         occurring = by_word[ranges(offsets_of(per_word)[self._words], lengths)]
         cells, counts = np.unique(np.repeat(self._text_of << _BUCKET_BITS, lengths) | occurring, return_counts=True)
@@ -149,6 +164,12 @@ class _Bags:
         return text_no, cells & 2**_BUCKET_BITS - 1, counts / self.sizes[text_no]
 
 
+def _encoded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The lower-cased words of all texts, and where those of each text start."""
+    tokens, offsets, *_ = split_words(pc.utf8_lower(texts), SPLIT_AT_PUNCTUATION)
+    return tokens.dictionary_encode(), offsets
+
+
 def _subwords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(word number, bucket) for each word itself and for every character n-gram of "<word>"."""
     marked = b"<" + b"><".join(words) + b">" if len(words) else b""
@@ -165,81 +186,190 @@ def _subwords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(word_of), (np.concatenate(hashes) >> 64 - _BUCKET_BITS).view(np.int64)
 
 
-def _telling_subwords(rows: DataFrame, counts: dict[int, int], limit: int) -> dict[int, float]:
-    """The buckets whose presence correlates most with the label over all `rows`, in order, with that strength."""
-    sums = rows.mapInArrow(_presence_sums, "bucket long, present long, present_toxic long")
-    totals = sums.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("present", "present_toxic")))
-    row_count = sum(counts.values())
-    present = F.col("present") / 100
-    surplus = F.col("present_toxic") / 100 - present * counts[1] / row_count
-    strength = F.abs(surplus) / F.sqrt(present * (1 - present / row_count) + 1)
-    ranked = totals.where(surplus != 0).select("bucket", strength.alias("strength"))
-    return dict(sorted(ranked.orderBy(F.desc("strength"), "bucket").take(limit)))
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """The `key`, label, number of `copies` and `weight` of each distinct labelled text.
+
+    The texts of a class that share a min-hash share a random run of words. The median size of those groups is 1
+    for a text that is mostly its own and about the number of its near copies otherwise. It divides the weight.
+    """
+    hashes = text_function(_min_hashes, "array<long>", _SLICE_BYTES)("text").alias("hashes")
+    by_text = rows.select("key", "toxic", hashes).groupBy("key", "toxic")
+    signed = stage(by_text.agg(F.count("*").alias("copies"), F.first("hashes").alias("hashes")))
+    runs = signed.select("key", "toxic", "copies", F.explode_outer("hashes").alias("hash"))
+    shared = stage(runs.groupBy("toxic", "hash").count().where("count > 1"))
+    sized = runs.join(broadcast_if_small(shared), ["toxic", "hash"], "left")
+    weight = F.ceil(_WEIGHT_PARTS / F.median(F.coalesce("count", F.lit(1))))
+    return stage(sized.groupBy("key", "toxic", "copies").agg(weight.alias("weight")))
+
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """For each text, the least hash of its shingles under several hash functions; none without words."""
+    salts = np.arange(1, _MIN_HASHES + 1, dtype=np.uint64)[:, None] * HASH_FACTOR
+    sets = shingle_sets(texts, _SHINGLE_WORDS)
+    least = [mix(shingles ^ salts).min(axis=1).view(np.int64) if len(shingles) else None for shingles in sets]
+    return pa.array(least, pa.list_(pa.int64()))
+
+
+def _once_each(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The `distinct` texts with their `text`. Only those that have copies are shuffled to be merged."""
+    joined = rows.select("key", "text").join(broadcast_if_small(distinct), "key")
+    return joined.where("copies = 1").union(joined.where("copies > 1").distinct())
+
+
+def _presence(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur in `texts`, and for each class the weight of the texts in which they do."""
+    sums = texts.mapInArrow(_presence_sums, "bucket long, clean long, toxic long")
+    totals = sums.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic"))).toArrow()
+    buckets, *by_class = (column.to_numpy() for column in totals.columns)
+    return buckets, np.array(by_class) / _WEIGHT_PARTS
 
 
 def _presence_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each bucket, its presence in percent summed over all texts and over the toxic ones."""
+    """For each bucket, its presence times the text's weight, summed over the clean texts and over the toxic ones."""
     sums = np.zeros((2, 2**_BUCKET_BITS), np.int64)
     for batch in batches:
         for rows in slices(batch["text"], _SLICE_BYTES // 4):
             text_no, buckets, shares = _Bags(batch["text"][rows]).shares()
-            presence = np.ceil(100 * np.minimum(shares / _TELLING_SHARE, 1)).astype(np.int64)
+            presence = np.ceil(128 * np.minimum(shares / _TELLING_SHARE, 1)) / 128
+            weighted = np.ceil(presence * batch["weight"][rows].to_numpy()[text_no]).astype(np.int64)
             labels = batch["toxic"][rows].to_numpy().astype(np.int64)
-            np.add.at(sums.ravel(), (labels << _BUCKET_BITS)[text_no] | buckets, presence)
+            np.add.at(sums.ravel(), (labels << _BUCKET_BITS)[text_no] | buckets, weighted)
     seen = np.flatnonzero(sums.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "present": sums[:, seen].sum(axis=0), "present_toxic": sums[1, seen]})
+    yield pa.record_batch({"bucket": seen, "clean": sums[0, seen], "toxic": sums[1, seen]})
 
 
-def _sample(
-    rows: DataFrame, counts: dict[int, int], buckets: np.ndarray, max_rows: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The shares of `buckets` in the bags of sampled texts, in units of `_TELLING_SHARE`, and their labels.
+def _trust(buckets: np.ndarray, present: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """A positive factor for the input of each of `buckets`. Weight decay bears most on those with a small one.
+
+    Its square follows the probability that the subword goes with the label by more than chance. That
+    levels off, so overwhelming evidence for some subwords takes nothing from others with good evidence.
+    """
+    expected = np.outer(totals / totals.sum(), present.sum(axis=0))
+    evidence = (present * np.log(np.where(present > 0, present / expected, 1))).sum(axis=0)
+    probability = _logistic(evidence - np.log1p(len(buckets)))
+    trust = np.zeros(2**_BUCKET_BITS, np.float32)
+    trust[buckets] = np.sqrt(probability / probability.max(initial=0))
+    return trust
+
+
+class _Lists(NamedTuple):
+    """Lists of numbers, one after another: list i is `items[offsets[i]:offsets[i + 1]]`."""
+
+    items: np.ndarray
+    offsets: np.ndarray
 
-    Copies of a text count once, so that a large group of them cannot fill the sample.
+    @classmethod
+    def joined(cls, items: list[np.ndarray], lengths: list[np.ndarray]) -> "_Lists":
+        none = np.zeros(0, np.int32)
+        return cls(np.concatenate([none, *items]), offsets_of(np.concatenate([none, *lengths])))
+
+    def take(self, chosen: np.ndarray) -> tuple["_Lists", np.ndarray]:
+        """The `chosen` lists, which hold places among their distinct items, and those items in order."""
+        starts = self.offsets[chosen]
+        lengths = self.offsets[chosen + 1] - starts
+        items = self.items[ranges(starts, lengths)].astype(np.intp)
+        places = np.zeros(items.max(initial=0) + 1, np.int32)
+        places[items] = 1
+        distinct = np.flatnonzero(places > 0)
+        places[distinct] = np.arange(len(distinct))
+        return _Lists(places[items].astype(np.intp), offsets_of(lengths)), distinct
+
+    def sums(self, by_item: np.ndarray) -> np.ndarray:
+        """For each list, the sum of a value over its items."""
+        sums, filled = np.zeros(len(self.offsets) - 1), np.flatnonzero(np.diff(self.offsets))
+        sums[filled] = np.add.reduceat(by_item[self.items], self.offsets[filled])
+        return sums
+
+    def spread(self, by_list: np.ndarray) -> np.ndarray:
+        """For each item, the sum of a value over the lists, as often as they hold it."""
+        return np.bincount(self.items, np.repeat(by_list, np.diff(self.offsets)))
+
+
+class _SparseBags:
+    """The bags of many texts in little memory: the `words` of each text and the `subwords` of each distinct word.
+
+    Subwords are places among the sorted `buckets` that occur.
     """
 
-    def dense_shares(texts: pa.Array) -> pa.Array:
-        text_no, found, shares = _Bags(texts).shares(among=buckets)
-        matrix = np.zeros((len(texts), len(buckets)), np.float16)
-        matrix[text_no, np.searchsorted(buckets, found)] = shares / _TELLING_SHARE
-        return pa.array(map(np.ndarray.tobytes, matrix), pa.binary())
+    def __init__(self, texts: pa.ChunkedArray):
+        pieces = [_encoded_words(chunk[rows]) for chunk in texts.chunks for rows in slices(chunk, _SLICE_BYTES)]
+        encoded = pa.chunked_array([words for words, _ in pieces]).combine_chunks()
+        self.words = _Lists.joined([encoded.indices.to_numpy()], [np.diff(offsets) for _, offsets in pieces])
+        by_word, lengths, seen = [], [], np.zeros(2**_BUCKET_BITS, bool)
+        for words in slices(encoded.dictionary, _SLICE_BYTES // 16):
+            word_of, buckets = _subwords(encoded.dictionary[words].to_numpy(False))
+            by_word.append(buckets[np.argsort(word_of, kind="stable")].astype(np.int32))
+            lengths.append(np.bincount(word_of))
+            seen[buckets] = True
+        self.buckets, places = np.flatnonzero(seen), np.cumsum(seen, dtype=np.int32) - 1
+        for buckets in by_word:
+            buckets[:] = places[buckets]
+        self.subwords = _Lists.joined(by_word, lengths)
+
+
+def _sample(
+    rows: DataFrame, distinct: DataFrame, texts: np.ndarray, max_rows: int, seed: int
+) -> tuple[_SparseBags, np.ndarray, np.ndarray]:
+    """The bags, labels and weights of a sample of the `distinct` texts, of which each class has so many `texts`.
 
-    rates = [max(max_rows / 2, max_rows - counts[1 - label]) / counts[label] for label in (0, 1)]
-    draw = F.xxhash64("text", F.lit(seed))
-    drawn = rows.where(F.pmod(draw, 2**32) < F.lit(rates)[F.col("toxic")] * 2**32)
-    bag = text_function(dense_shares, "binary", _SLICE_BYTES)("text")
-    bags = stage(drawn.select(F.xxhash64(draw).alias("draw"), "toxic", bag.alias("bag")).distinct())
-    last_draw = bags.select("draw").orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
-    sample = bags.where(F.col("draw") <= last_draw).toArrow()
-    labels = sample["toxic"].to_numpy()
-    order = np.lexsort((labels, sample["draw"].to_numpy()))[:max_rows]
-    return np.array([np.frombuffer(sample["bag"][row].as_buffer(), np.float16) for row in order]), labels[order]
+    Each class is drawn by priority (Duffield et al., 2007), so that near copies cannot crowd out other texts.
+    Within a class the weights average 1.
+    """
+    priority = F.col("weight") * (2.0**53 / (F.pmod(F.xxhash64("key", F.lit(seed)), 2**53) + 1))
+    toxic_rows = int(min(texts[1], max(max_rows // 2, max_rows - texts[0])))
+    parts = []
+    for label, size in enumerate([max_rows - toxic_rows, toxic_rows]):
+        ranked = distinct.where(F.col("toxic") == label).orderBy(priority.desc(), "key")
+        threshold = ranked.limit(size + 1).agg(F.min(priority)).first()[0] if size < texts[label] else 0.0
+        parts.append(ranked.limit(size).withColumn("weight", F.greatest("weight", F.lit(threshold))))
+    sample = _once_each(rows, stage(parts[0].union(parts[1]))).toArrow().sort_by("key")
+    labels, weights = sample["toxic"].to_numpy(), sample["weight"].to_numpy()
+    return _SparseBags(sample["text"]), labels, weights * (np.bincount(labels) / np.bincount(labels, weights))[labels]
 
 
 def _train(
-    shares: np.ndarray, scale: np.ndarray, labels: np.ndarray, dimensions: int, steps: int, seed: int
-) -> list[np.ndarray]:
-    """Embeddings, softmax weights and bias for the inputs `shares * scale`, by Adam on the cross-entropy."""
-    if not len(labels):
-        raise ValueError("The sample of labelled rows is empty; raise max_rows")
-    draw = np.random.default_rng(seed)
-    initial = [draw.normal(0, 0.01, (len(scale), dimensions)), draw.normal(0, 0.3, (dimensions, 2)), np.zeros(2)]
-    embeddings, weights, bias = layers = [layer.astype(np.float32) for layer in initial]
-    means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
-    for step in range(steps):
-        batch = draw.integers(len(labels), size=_ROWS_PER_STEP)
-        bags = shares[batch] * scale
-        hidden = bags @ embeddings
-        logits = hidden @ weights + bias
-        probabilities = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
-        error = (probabilities - np.eye(2, dtype=np.float32)[labels[batch]]) / _ROWS_PER_STEP
-        gradients = [
-            bags.T @ (error @ weights.T) + _WEIGHT_DECAY * embeddings,
-            hidden.T @ error + _WEIGHT_DECAY * weights,
-            error.sum(axis=0),
-        ]
-        for layer, gradient, mean, square in zip(layers, gradients, means, squares):
+    bags: _SparseBags,
+    scale: np.ndarray,
+    labels: np.ndarray,
+    text_weights: np.ndarray,
+    dimensions: int,
+    steps: int,
+    seed: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Embeddings, softmax weights and bias for the subwords' shares times `scale`, by the cross-entropy.
+
+    The softmax layer moves by Adam. Of the embeddings, a step moves only those in its texts, by RMSprop with
+    one mean square each, and makes up for the weight decay of the steps that passed them by.
+    """
+    draw, signs = np.random.default_rng(seed), np.array([-1, 1], np.float32)
+    weights, bias = draw.normal(0, 0.3, (dimensions, 2)).astype(np.float32), np.zeros(2, np.float32)
+    embeddings = draw.standard_normal((len(scale), dimensions), np.float32)
+    embeddings *= 0.01
+    means, squares = ([np.zeros_like(weights), np.zeros_like(bias)] for _ in range(2))
+    embedding_squares, moved_at = np.zeros(len(scale), np.float32), np.full(len(scale), -1, np.float32)
+    batches = draw.choice(len(labels), (steps, _ROWS_PER_STEP), p=text_weights / text_weights.sum())
+    for step, batch in enumerate(batches):
+        words, distinct_words = bags.words.take(batch)
+        subwords, touched = bags.subwords.take(distinct_words)
+        sizes = np.maximum(words.sums(np.diff(subwords.offsets)), 1)
+        vectors, inputs, direction = embeddings.take(touched, axis=0), scale[touched], weights @ signs
+        margins = words.sums(subwords.sums(inputs * np.einsum("ij,j->i", vectors, direction))) / sizes
+        error = (_logistic(margins + bias @ signs) - labels[batch]) / _ROWS_PER_STEP
+        pull = inputs * subwords.spread(words.spread(error / sizes)).astype(np.float32)
+        rate = _LEARNING_RATE * (1 - step / steps)
+
+        hidden_error = np.einsum("i,ij->j", pull, vectors)
+        gradients = [np.outer(hidden_error, signs) + _WEIGHT_DECAY * weights, error.sum() * signs]
+        for layer, gradient, mean, square in zip((weights, bias), gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            layer -= _LEARNING_RATE * (1 - step / steps) * mean / (np.sqrt(square) + 1e-6)
-    return layers
+            layer -= rate * mean / (np.sqrt(square) + 1e-6)
+
+        gradient = np.einsum("i,j->ij", pull, direction)
+        gradient += (_WEIGHT_DECAY * (step - moved_at[touched]))[:, None] * vectors
+        latest = np.einsum("ij,ij->i", gradient, gradient) / dimensions
+        square = np.where(moved_at[touched] < 0, latest, 0.99 * embedding_squares[touched] + 0.01 * latest)
+        gradient *= (rate / (np.sqrt(square) + 1e-6))[:, None]
+        vectors -= gradient
+        embeddings[touched], embedding_squares[touched], moved_at[touched] = vectors, square, step
+    return embeddings, weights, bias

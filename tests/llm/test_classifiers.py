@@ -14,7 +14,7 @@ from riskframe.llm.language import Encoder, LanguageModel
 from riskframe.llm.toxicity import ToxicityModel
 from riskframe.sources.small import small_table
 from tests.comparing import assert_rows
-from tests.llm.corpora import ODD_TEXTS, documents, prose, untidy
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, untidy
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def insults(spark):
 
 @pytest.fixture(scope="module")
 def toxicity(insults):
-    return ToxicityModel.fit(insults, max_rows=200, max_subwords=256)
+    return ToxicityModel.fit(insults, max_rows=200)
 
 
 def scores(model, docs):
@@ -45,10 +45,43 @@ def test_unseen_misspellings_are_caught_anywhere_in_a_text(spark, toxicity):
 
 
 def test_the_toxicity_model_does_not_depend_on_the_layout(insults, toxicity):
-    again = ToxicityModel.fit(insults.repartition(5), max_rows=200, max_subwords=256)
+    again = ToxicityModel.fit(insults.repartition(5), max_rows=200)
     assert np.array_equal(again.buckets, toxicity.buckets) and np.allclose(again.embeddings, toxicity.embeddings)
 
 
+def test_every_subword_of_the_sample_has_a_say(spark):
+    # Made-up words of one ideograph each. No two share a subword, and each has two: itself and "<word>".
+    words = [chr(0x4E00 + number) for number in range(3_000)]
+    rows = [(" ".join(words[start::30]), start % 2) for start in range(30)]
+    model = ToxicityModel.fit(small_table(spark, rows, "text string, toxic int"))
+    wordless, *found = scores(model, documents(spark, ["", *words]))
+    assert len(model.buckets) > 5_900 and model.embeddings.any(axis=1).all() and wordless not in found
+
+
+def test_copies_of_a_labelled_text_change_nothing(insults, toxicity):
+    copies = insults.where("toxic = 1").orderBy("text").limit(1).withColumn("n", F.explode(F.lit(list(range(200)))))
+    again = ToxicityModel.fit(insults.union(copies.drop("n")), max_rows=200)
+    assert all(np.array_equal(values, getattr(toxicity, name)) for name, values in vars(again).items())
+
+
+@pytest.mark.parametrize("edits", [0, 10], ids=["exact", "near"])
+def test_a_third_of_the_rows_copying_one_toxic_text_hides_no_other_insult(spark, edits):
+    # Made-up texts with mild insults, of which the copied text has only one.
+    draw, mild = random.Random(10), ["blockhead", "nincompoop", "dimwit", "numskull", "twerp"]
+    rows = [(f"{prose(draw, 60)} {draw.choice(mild) * toxic}", toxic) for toxic in [1, 0, 0, 0] * 300]
+    learnt, held_out, copied = rows[:800], rows[800:], f"{prose(draw, 400, vocabulary=10**5)} blockhead"
+    learnt += [(edited(draw, copied, edits), 1) for _ in range(400)]
+    model = ToxicityModel.fit(small_table(spark, learnt, "text string, toxic int"), max_rows=600)
+    found = scores(model, documents(spark, [text for text, _ in held_out]))
+    cells = Counter((toxic, score >= 0.5) for (_, toxic), score in zip(held_out, found))
+    assert cells[1, True] >= 95 and cells[0, True] <= 3
+
+
+def test_labelled_texts_without_words_give_the_base_rate(spark):
+    labelled = small_table(spark, [(None, 0), ("", 0), ("?", 0), ("!", 1)], "text string, toxic int")
+    assert scores(ToxicityModel.fit(labelled), documents(spark, ["words"])) == pytest.approx([0.25], abs=0.02)
+
+
 def test_without_both_classes_every_text_gets_the_base_rate(spark, insults):
     docs = documents(spark, ["blockhead", None])
     assert scores(ToxicityModel.fit(insults.limit(0)), docs) == pytest.approx([0.25] * 2)
