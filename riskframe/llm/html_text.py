@@ -6,14 +6,15 @@
 2. The text lengths in a sliding window of lines form a curve with a hill for each stretch of prose. A
    hill begins where the curve surges from zero and ends where it dives back.
 3. The main hill is the one with most text, counting more if it lies in an `<article>` or has the title.
-   Text is kept from the first surge to the last dive of the hills that stand in the same place of the
-   layout, so that neither a picture nor an advert cuts an article short.
+   Text is kept from the first surge to the last dive of the hills that stand with it in the layout,
+   however short they are, so that no picture, advert or new section cuts an article short.
 """
 
 import math
 import re
 from collections import Counter
 from collections.abc import Callable, Set
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -29,13 +30,13 @@ WINDOW_LINES = 3
 
 _SLICE_BYTES = 2**22
 _MARKED_WEIGHT = 4
-_SURGE_SHARE = 0.2
 
 # HTML elements by their effect on lines.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLES = frozenset(["article", "main"])
 _LAYOUT = frozenset("aside body center div footer form header nav section table td".split()) | _ARTICLES
-_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_PROSE = frozenset("blockquote h1 p pre".split()) | _SUBHEADINGS
 _ITEMS = frozenset("dd dt li td th tr".split())
 _BLOCKS = _LAYOUT | _PROSE | _ITEMS | set("address br caption details dl figcaption figure hr ol summary ul".split())
 _NEVER_CONTENT = frozenset(
@@ -54,19 +55,34 @@ _BOILERPLATE_WORDS = frozenset(
 _LAYOUT_WORDS = frozenset(["has", "no", "with", "without"])
 
 
+@dataclass(eq=False, slots=True)
+class _Container:
+    """A layout element that holds the lines from `start` up to `stop`; by default the whole page.
+
+    `place` is equal for those of the same `_kind` whose ancestors are of the same kinds too.
+    `follows_menu` tells whether its `parent` holds navigation before it.
+    """
+
+    tag: str = "body"
+    parent: "_Container | None" = None
+    start: int = 0
+    stop: float = math.inf
+    place: int = 0
+    is_section: bool = False
+    follows_menu: bool = False
+
+
 class _Element(NamedTuple):
     """An open element, with what it and its ancestors imply for the text in it.
 
-    `container` identifies the nearest layout element; `place` is equal for those with the same tags and names.
+    `container` is the `article` or `main` that it lies in, however deeply, or else the nearest layout element.
     `marked_by` is the nearest `article` or `main` tag. `number` counts the page's elements from 1.
     """
 
     tag: str = ""
     number: int = 0
     block: str = ""
-    container: int = 0
-    place: int = 0
-    is_section: bool = False
+    container: _Container = _Container()
     marked_by: str = ""
     in_link: bool = False
     is_hidden: bool = False
@@ -126,20 +142,33 @@ def _length(hill: list[_Line]) -> int:
 
 
 def _continuation_test(main: list[_Line]) -> Callable[[list[_Line]], bool]:
-    """A test for the hills of the same article as `main`: those in its container, or in one like it.
+    """A test for the hills of the same article as `main`, whatever their length.
 
-    Where every paragraph has a container of its own, any such hill counts. Otherwise it has to be a
-    section or bear a class, and to surge to a fair share of the main hill.
+    They are those in its `article` or `main` tag. Without one, they are all under its container's parent, and
+    those in containers like its own. A parent that frames the page, being the body, a table or the holder of
+    its menu, has other columns too, so there likeness alone decides. The body's plain containers are all
+    alike, so they count only if every paragraph has one, or if they go on under a subheading.
     """
-    home = max(main, key=lambda line: len(line.text)).element
-    is_lone_paragraph = sum(1 for text, element in main if text and element.container == home.container) == 1
-    least_length = 0 if is_lone_paragraph else _SURGE_SHARE * _length(main) if home.is_section else math.inf
+    home = max(main, key=lambda line: len(line.text)).element.container
+    parent = home.parent or home
+    whole = home if parent.tag in ("body", "table") or home.follows_menu else parent
+    places = {home.place, parent.place} if parent.tag == "section" else {home.place}
+    is_lone_paragraph = sum(1 for text, element in main if text and element.container is home) == 1
+    likeness_tells = home.is_section or parent.tag != "body" or is_lone_paragraph
+
+    def belongs(element: _Element) -> bool:
+        at = element.container
+        if home.tag in _ARTICLES:
+            return at is home
+        goes_on = element.block in _SUBHEADINGS and at.start > home.start
+        return whole.start <= at.start < whole.stop or (at.place in places and (likeness_tells or goes_on))
+
+    return lambda hill: any(belongs(element) for text, element in hill if text)
 
-    def continues(hill: list[_Line]) -> bool:
-        alike = [element for text, element in hill if text and element.place == home.place]
-        return bool(alike) and (_length(hill) >= least_length or any(at.container == home.container for at in alike))
 
-    return continues
+def _kind(tag: str, attributes: dict[str, str | None]) -> tuple[str, str]:
+    """What the parts of one article share: being sections, or else a class, or else an id but for its number."""
+    return tag, "" if tag == "section" else attributes.get("class") or re.sub(r"\d+", "", attributes.get("id") or "")
 
 
 class _WrapperFinder:
@@ -175,6 +204,7 @@ class _LineReader(HTMLParser):
         self._lines = [_Line()]
         self._stack, self._open = [_Element()], Counter()
         self._pieces, self._link_chars = [], 0
+        self._menu_at = -1
 
     @classmethod
     def lines_of(cls, html: str) -> list[_Line]:
@@ -203,16 +233,23 @@ class _LineReader(HTMLParser):
         if tag in _VOID:
             return
         parent, attributes, number = self._stack[-1], dict(attrs), self._finder.open(tag)
-        # Everything in one <article> stands in the same place, however it is nested.
-        step = len(self._lines) if tag == "article" else (tag, attributes.get("class"), attributes.get("id"))
-        moves = tag in _LAYOUT and not self._open["article"]
+        container = parent.container
+        if tag in _LAYOUT and container.tag != "article" and (container.tag != "main" or tag == "article"):
+            container = _Container(
+                tag,
+                parent=container,
+                start=len(self._lines),
+                place=hash((container.place, _kind(tag, attributes))),
+                is_section=tag == "section" or "class" in attributes,
+                follows_menu=self._menu_at >= container.start,
+            )
+        if tag == "nav":
+            self._menu_at = len(self._lines)
         element = _Element(
             tag,
             number,
             block=tag if tag in _BLOCKS else parent.block,
-            container=len(self._lines) if moves else parent.container,
-            place=hash((parent.place, step)) if moves else parent.place,
-            is_section=(tag == "section" or "class" in attributes) if moves else parent.is_section,
+            container=container,
             marked_by=tag if tag in _ARTICLES else parent.marked_by,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             is_hidden=parent.is_hidden or self._is_boilerplate(tag, attributes, number in self._wrappers),
@@ -227,8 +264,11 @@ class _LineReader(HTMLParser):
         while self._open[tag] > max(still_open, 0):
             if self._stack[-1].tag in _BLOCKS:
                 self._end_line()
-            self._finder.close(self._stack[-1])
-            self._open[self._stack.pop().tag] -= 1
+            element = self._stack.pop()
+            self._finder.close(element)
+            self._open[element.tag] -= 1
+            if element.container is not self._stack[-1].container:
+                element.container.stop = len(self._lines)
 
     def handle_data(self, data: str) -> None:
         element = self._stack[-1]
@@ -242,6 +282,7 @@ class _LineReader(HTMLParser):
             text, element = " ".join("".join(self._pieces).split()), self._stack[-1]
             is_menu = 2 * self._link_chars > len(text) and not (element.marked_by and element.block in _PROSE)
             if text:
+                self._menu_at = len(self._lines) if is_menu else self._menu_at
                 self._lines.append(_Line() if is_menu else _Line(text, element))
             self._pieces, self._link_chars = [], 0
         if tag in _LAYOUT:

@@ -44,6 +44,45 @@ def test_the_whole_article_is_kept_and_nothing_else(page):
     assert main_text(page) == f"Flood {FIRST} {SECOND} End."
 
 
+PARTS = {
+    "short_closing_section": "<section>{}</section><section>{}</section>",
+    "different_ids": '<section id="story">{}</section><section id="outlook">{}</section>',
+    "different_classes": '<section class="story">{}</section><section class="outlook">{}</section>',
+    "one_class": '<div class="part" id="story">{}</div><div class="part" id="outlook">{}</div>',
+    "nested": '<section id="story"><div class="inner">{}</div></section><section id="outlook">{}</section>',
+}
+STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>{SECOND}</p>"
+ENDINGS = pytest.mark.parametrize("ending", ["End.", " ".join([SECOND] * 3)], ids=["short", "long"])
+
+
+@ENDINGS
+@pytest.mark.parametrize("around", ["{}", "<main>{}</main>", '<div class="post">{}</div>'])
+@pytest.mark.parametrize("parts", PARTS.values(), ids=PARTS)
+def test_every_section_is_kept_whatever_its_length_or_id(parts, around, ending):
+    article = around.format(parts.format(STORY, f"<p>{ending}</p>"))
+    assert main_text(f"<body><div>{OTHER}</div>{article}<div>{OTHER}</div>") == f"Flood {FIRST} {SECOND} {ending}"
+
+
+@ENDINGS
+@pytest.mark.parametrize("around", ["<main>{}</main>", "<div>{}</div>"])
+@pytest.mark.parametrize("part", ["<div>{}</div>", '<div id="more">{}</div>', '<div class="end"><div>{}</div></div>'])
+def test_all_parts_under_one_parent_are_kept_but_its_boilerplate(part, around, ending):
+    parts = f'<div>{STORY}</div><div class="ad">{OTHER}</div>{part.format(ending)}<div>{MENU}</div><aside>{OTHER}'
+    page = f"<div>{OTHER}</div>{around.format(parts)}<div>{OTHER}</div>"
+    assert main_text(page) == f"Flood {FIRST} {SECOND} {ending}"
+
+
+@pytest.mark.parametrize("menu", [f"<nav>{MENU}</nav>", f"<div>{MENU}</div>"], ids=["nav", "links"])
+def test_the_other_columns_of_a_page_wide_wrapper_stay_out(menu):
+    page = f'<div>{menu}<div id="left">{OTHER}</div><div>{STORY}</div><div>End.</div><div class="right">{OTHER}'
+    assert main_text(page) == f"Flood {FIRST} {SECOND} End."
+
+
+def test_a_plain_container_of_the_body_goes_on_under_a_subheading():
+    page = f"<div><h2>Site</h2>{OTHER}</div><div>{STORY}</div><div><h2>Later</h2><p>End.</div><div>{OTHER}</div>"
+    assert main_text(page) == f"Flood {FIRST} {SECOND} Later End."
+
+
 @pytest.mark.parametrize(
     "wrapper",
     [
