@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import require_columns
+from riskframe.execution import free_finished_shuffles
 from riskframe.operators.features import MATRIX_INPUTS
 from riskframe.operators.transactions import clean
 from riskframe.operators.upkeep import BEHAVIOR_KEYS, DELIVERY_NO
@@ -19,6 +20,7 @@ def fit_stages(spark: SparkSession, input_path: str, model_path: str) -> None:
     if storage.exists(spark, model_path):
         raise FileExistsError(f"{model_path} exists already")
     risk_pipeline(BEHAVIOR_KEYS).fit(_delivery(spark, input_path, 0)).save(model_path)
+    free_finished_shuffles(spark)
 
 
 def score_with_stages(

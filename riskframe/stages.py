@@ -29,6 +29,7 @@ from riskframe.columns import (
     VALUE,
     require_columns,
 )
+from riskframe.execution import free_finished_shuffles
 from riskframe.functions.risk import risk_class
 from riskframe.functions.times import cyclical_features
 from riskframe.models import learners
@@ -47,6 +48,13 @@ from riskframe.sources import storage
 FITTED_CLUSTER = "fitted_cluster"
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """`rows` in the shared folder, without the shuffle that made them."""
+    stored = storage.stage(rows)
+    free_finished_shuffles(rows.sparkSession)
+    return stored
+
+
 class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
     """Takes its parameters as keywords, and is saved and loaded with them."""
 
@@ -116,7 +124,7 @@ class CustomerMeasuresModel(_Stage, Model, _HasSnapshot):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset, [ROW_NO, *rfm.INPUTS])
         customers = rfm.customer_rfm(clean(dataset), self._snapshot_or_latest(), rfm.Frequency.IDS)
-        return storage.stage(attach_to_rows(clean(dataset), customers))
+        return _stored(attach_to_rows(clean(dataset), customers))
 
 
 class BehaviorFeatures(_Stage, Transformer, _HasKeys):
@@ -149,7 +157,7 @@ class FeatureEncoderModel(_Stage, Model, _HasState, _HasKeys):
     """A fitted `FeatureEncoder`. The matrix is stored, since the stages after it read it several times."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return storage.stage(MatrixEncoder.from_json(self.getOrDefault(self.state)).encode(dataset, self._keys()))
+        return _stored(MatrixEncoder.from_json(self.getOrDefault(self.state)).encode(dataset, self._keys()))
 
 
 class ProxyLabeller(_Stage, Estimator):
