@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.columns import require_columns
-from riskframe.execution import free_finished_shuffles
+from riskframe.execution import compiled_code_only, free_finished_shuffles
 from riskframe.operators.features import MATRIX_INPUTS
 from riskframe.operators.transactions import clean
 from riskframe.operators.upkeep import BEHAVIOR_KEYS, DELIVERY_NO
@@ -19,7 +19,8 @@ def fit_stages(spark: SparkSession, input_path: str, model_path: str) -> None:
     storage.require_apart(spark, input_path, model_path)
     if storage.exists(spark, model_path):
         raise FileExistsError(f"{model_path} exists already")
-    risk_pipeline(BEHAVIOR_KEYS).fit(_delivery(spark, input_path, 0)).save(model_path)
+    with compiled_code_only(spark):
+        risk_pipeline(BEHAVIOR_KEYS).fit(_delivery(spark, input_path, 0)).save(model_path)
     free_finished_shuffles(spark)
 
 
@@ -37,7 +38,8 @@ def score_with_stages(
     if delivery_path:
         storage.require_apart(spark, delivery_path, output_path)
         transactions = transactions.unionByName(_delivery(spark, delivery_path, 1))
-    return write_parquet(PipelineModel.load(model_path).transform(transactions), f"{output_path}/scores")
+    with compiled_code_only(spark):
+        return write_parquet(PipelineModel.load(model_path).transform(transactions), f"{output_path}/scores")
 
 
 def _delivery(spark: SparkSession, path: str, number: int) -> DataFrame:

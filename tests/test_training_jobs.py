@@ -159,3 +159,17 @@ def test_the_chain_continues_after_the_last_finished_stage(spark, awkward_data,
     assert json.loads((tmp_path / "model/v0002/model.json").read_text())["parameters"]["tree_count"] == 3
     with pytest.raises(InterruptedError):
         run("new_transactions")
+
+
+@pytest.mark.parametrize(("own_limit", "used_limit"), [(None, "8000"), ("20000", "20000")])
+def test_the_chain_keeps_generated_methods_compilable(spark, small_data, tmp_path, monkeypatch, own_limit, used_limit):
+    def stop(*args, **options):
+        raise InterruptedError(session.conf.get(setting))
+
+    session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    if own_limit:
+        session.conf.set(setting, own_limit)
+    monkeypatch.setattr(end_to_end, "build_matrix", stop)
+    with pytest.raises(InterruptedError, match=used_limit):
+        end_to_end.run_all(session, location(small_data, "raw_transactions"), str(tmp_path))
+    assert session.conf.get(setting, None) == own_limit
