@@ -4,7 +4,7 @@ One form serves forests saved by other software and those that MLlib grows here.
 single grown ensemble be scored as any smaller one (see `Cut`), which is what makes tuning cheap.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -253,28 +253,43 @@ def _leaf_sums(arrays, width: int, cuts: Sequence[tuple[int, int, int]]):
     @F.arrow_udf("array<double>")
     def leaf_sums(values: pa.Array) -> pa.Array:
         nodes, size = arrays.value, len(values)
+        children, thresholds = nodes["children"], nodes["threshold"]
         flat = values.flatten().to_numpy(zero_copy_only=False)
-        row_starts = np.arange(size) * width
         has_gaps = np.isnan(flat).any()
+        flat = flat.reshape(size, width).T.ravel()
 
-        def descend(root: int, depth: int, min_split: int) -> np.ndarray:
-            at = np.full(size, root)
-            for _ in range(depth if width else 0):
-                x = flat[row_starts + nodes["feature"][at]]
-                goes_left = x <= nodes["threshold"][at]
+        def descend(start: np.ndarray, rows: np.ndarray, levels: int, min_split: int = 0) -> np.ndarray:
+            reached, at, moving = start.copy(), start, np.arange(len(rows))
+            for level in range(1, levels + 1 if width else 0):
+                x = flat.take(nodes["feature"].take(at) * np.intp(size) + rows)
+                goes_left = x <= thresholds.take(at)
                 if has_gaps:
-                    goes_left |= np.isnan(x) & nodes["missing_left"][at]
-                below = nodes["children"].ravel()[2 * at + goes_left].astype(np.intp)
+                    gaps = np.flatnonzero(np.isnan(x))
+                    goes_left[gaps] = nodes["missing_left"].take(at.take(gaps))
+                above, at = at, children.take(2 * at + goes_left).astype(np.intp)
                 if min_split:
-                    below = np.where(nodes["row_count"][at] >= min_split, below, at)
-                if np.array_equal(below, at):
-                    break
-                at = below
-            return nodes["output"][at]
+                    at = np.where(nodes["row_count"].take(above) >= min_split, at, above)
+                if level % 4 == 3 and level + 2 < levels:
+                    reached[moving], kept = at, np.flatnonzero(at != above)
+                    at, rows, moving = at.take(kept), rows.take(kept), moving.take(kept)
+                    if not len(at):
+                        break
+            reached[moving] = at
+            return reached
+
+        def answers(root: int, limits: set[tuple[int, int]]) -> Iterator[tuple]:
+            """One descent serves all limits. Only a row that ends in a node under `min_split` can stop above it."""
+            at, reached_depth = np.full(size, root), 0
+            for depth, min_split in sorted(limits):
+                at, reached_depth = descend(at, np.arange(size), depth - reached_depth), depth
+                output = nodes["output"].take(at)
+                if min_split and len(few := np.flatnonzero(nodes["row_count"].take(at) < min_split)):
+                    output[few] = nodes["output"].take(descend(np.full(len(few), root), few, depth, min_split))
+                yield (depth, min_split), output
 
         sums = np.zeros((len(cuts), size))
         for tree_no, root in enumerate(nodes["roots"]):
-            outputs = {limits: descend(root, *limits) for limits in {cut[1:] for cut in cuts if tree_no < cut[0]}}
+            outputs = dict(answers(root, {cut[1:] for cut in cuts if tree_no < cut[0]}))
             for total, (trees, *limits) in zip(sums, cuts):
                 if tree_no < trees:
                     total += outputs[tuple(limits)]

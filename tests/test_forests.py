@@ -1,9 +1,12 @@
 """Growing forests from tallies of binned rows."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskframe.models import forests, learners
+from riskframe.models import forests, learners, trees
 from riskframe.models.learners import Forest
 from riskframe.operators.evaluation import Ranking
 from riskframe.operators.sampling import split_rows
@@ -81,3 +84,28 @@ def test_a_forest_ranks_unseen_rows_at_least_as_well_as_one_by_mllib(spark):
     models = (learners.fit(Forest(30, 6, solver=solver), split, FEATURES) for solver in ("histograms", "mllib"))
     one, other = (Ranking.of(model.score(split.test)).roc_auc().first().roc_auc for model in models)
     assert one >= other
+
+
+def test_the_cuts_of_a_grid_share_one_descent_per_tree():
+    class Counted(np.ndarray):
+        def take(self, places):
+            lookups.append(len(places))
+            return np.asarray(self).take(places)
+
+        __getitem__ = take
+
+    # A full tree of depth 10. Every row goes left, through nodes 0, 1, 3, 7 and so on.
+    own, lookups = np.arange(2**11 - 1), []
+    nodes = {
+        "roots": own[:1],
+        "children": np.where(own[:, None] < 2**10 - 1, 2 * own[:, None] + [2, 1], own[:, None]),
+        "feature": 0 * own,
+        "threshold": np.ones(len(own)).view(Counted),
+        "output": own.astype(float),
+        "row_count": np.full(len(own), 9),
+    }
+    leaf_sums = trees._leaf_sums(SimpleNamespace(value=nodes), 1, [(1, 5, 2), (1, 5, 5), (1, 10, 2), (1, 10, 5)]).func
+    assert leaf_sums(pa.array([[0.0]])).to_pylist() == [[31, 31, 1023, 1023]]
+    assert sum(lookups) == 10
+    nodes["row_count"][255:] = 4
+    assert leaf_sums(pa.array([[0.0]])).to_pylist() == [[31, 31, 1023, 255]]
