@@ -152,7 +152,7 @@ class Forest:
     """A random forest that splits nodes of `min_split` or more drawn rows. No `max_depth` is MLlib's limit of 30.
 
     With `grown_to`, trees are grown to that depth and then cut back to `max_depth`. Settings that agree
-    on it share their fits in a search, and the winner is refitted in the very same way.
+    on it share their fits in a search, and the winner's refit has the very trees that such a cut gives.
 
     Trees are grown `batch_size` at a time and go straight to a table of nodes. Lower it for deep trees on
     many rows. Both solvers split by Gini impurity over 32 bins, but their random draws differ. `mllib` needs
@@ -196,6 +196,8 @@ class Forest:
         }
 
     def fit(self, data: TrainingSet) -> TreeEnsemble:
+        if self.solver == "histograms":
+            return replace(self, grown_to=0)._grow(data).without_splits_under(self.min_split)
         grown = self._grow(data).without_splits_under(self.min_split)
         return grown.cut_to_depth(self.cut.depth) if self.cut.depth < self._grown_depth else grown
 

@@ -1,6 +1,7 @@
 """Growing forests from tallies of binned rows."""
 
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +110,13 @@ def test_the_cuts_of_a_grid_share_one_descent_per_tree():
     assert sum(lookups) == 10
     nodes["row_count"][255:] = 4
     assert leaf_sums(pa.array([[0.0]])).to_pylist() == [[31, 31, 1023, 255]]
+
+
+def test_a_shallow_winner_is_refitted_without_growing_the_levels_below_it(spark, monkeypatch):
+    monkeypatch.setattr(forests, "SMALL_NODE_ROWS", 100)
+    monkeypatch.setattr(forests, "_split_level", Mock(wraps=forests._split_level))
+    with learners.training_set(noisy_split(spark, 3_000), FEATURES) as data:
+        shallow = Forest(3, 2, grown_to=5).fit(data)
+        assert forests._split_level.call_count == 2
+        cut = Forest(3, 5).fit(data).cut_to_depth(2)
+    assert_rows(*(model.nodes.select("tree_id", "node_no", "feature", "output") for model in (shallow, cut)))
