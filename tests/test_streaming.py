@@ -177,3 +177,10 @@ def test_the_hourly_job_inherits_the_settings_of_the_session_and_leaves_them_alo
     own = runner.with_state_partitions(spark, 3)
     assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["3", "8"]
     assert own.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+
+
+def test_settings_of_the_shared_context_do_not_stop_the_hourly_job(spark):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.cleaner.periodicGC.interval", "7min")
+    session.conf.set(runner.FILES_PER_BATCH_SETTING, "5")
+    assert runner.with_state_partitions(session, 3).conf.get(runner.FILES_PER_BATCH_SETTING) == "5"
