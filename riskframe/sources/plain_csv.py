load_plain_csv: scan the stored lines twice, not six times

Symptom: Loading 2.2 million CSV records read 24.5 million rows.
Evidence: The event log shows six full scans of the stored lines: split totals, the quoting test, two for the header and two for the records.
Fix: One scan sets aside the headers and the lines of multi-line records for the steps that need only those. Split totals come from each split's last line, through a filter that Parquet applies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1234 -> 1020 s, shuffle 2.35 -> 2.35 GB, spill 0.09 -> 0.00 GB, read 8.25 -> 5.58 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 6176 -> 3597 s, shuffle 14.07 -> 14.07 GB, spill 1.80 -> 1.75 GB, read 50.07 -> 34.08 GB, longest task 69 -> 31 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 1258 -> 1004 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.08 GB, read 8.15 -> 5.53 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 369 -> 705 MB.

@@ -38,7 +38,10 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _lines(spark.read.text(path, lineSep="\n"))
     is_header = F.col("is_header")
-    spellings = _records(lines.where(is_header)).select("record").distinct()
+    # Headers and the lines of longer records are needed several times, so one scan sets them aside.
+    aside = stage(lines.where(is_header | ~F.col("is_whole")))
+    require_well_formed(aside.withColumn(FAULT, _line_fault()))
+    spellings = _joined(aside.where(is_header)).select("record").distinct()
     texts = [row.record for row in collect_at_most(spellings, _MAX_HEADER_SPELLINGS, "different headers")]
     headers = {tuple(fields) for fields in csv.reader(texts)}
     if len(headers) != 1:
@@ -47,7 +50,8 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
 
     fields = F.col("fields")
     fault = F.when(fields.isNull(), "Broken quoting").when(F.size(fields) > len(header), "More fields than the header")
-    records = _records(lines.where(~is_header)).withColumn("fields", split_fields(F.col("record")))
+    records = _records(lines.where(~is_header), aside.where(~is_header))
+    records = records.withColumn("fields", split_fields(F.col("record")))
     uses = Counter(name.lower() for name in header)
 
     def column(place: int, name: str) -> Column:
@@ -71,10 +75,24 @@ def _complaint(fault: Column, text: Column) -> Column:
     return F.concat(fault, F.lit(" in "), F.col(FILE), F.lit(": "), F.left(text, F.lit(_SHOWN_CHARS)))
 
 
+def _line_fault() -> Column:
+    """The `FAULT` of a line that begins or ends inside quotes and cannot be part of a well-formed record."""
+    line = F.col("line")
+    closed = F.concat(
+        F.when(F.col("starts_inside"), '"').otherwise(""),
+        F.when(F.col("ends_inside"), F.concat(line, F.lit('"'))).otherwise(without_carriage_return(line)),
+    )
+    return _complaint(F.when(~F.col("is_whole") & split_fields(closed).isNull(), "Broken quoting"), line)
+
+
 def _lines(scan: DataFrame) -> DataFrame:
-    """Each `line` that belongs to a record, with its `RECORD_NO`, `is_header` and whether it `is_whole`."""
+    """Each `line` that belongs to a record, with its place, its `RECORD_NO` and `is_header`.
+
+    A line `is_whole` if it neither `starts_inside` nor `ends_inside` quotes.
+    """
     line = F.col("line")
-    so_far = Window.partitionBy(*SPLIT).orderBy(SERIAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_split = Window.partitionBy(*SPLIT).orderBy(SERIAL)
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     # A split may begin outside or inside quotes, so the records that it starts are counted for both cases.
     starts = [F.count_if((F.col("parity") == state) & ~line.isin("", "\r")).over(so_far) for state in (0, 1)]
@@ -83,31 +101,33 @@ def _lines(scan: DataFrame) -> DataFrame:
         .withColumnRenamed("value", "line")
         .withColumn("flips", quotes % 2)
         .withColumn("parity", (F.sum("flips").over(so_far) - F.col("flips")) % 2)
-        .withColumn("starts", F.array(*starts))
+        .withColumns({"starts": F.array(*starts), "ends_split": F.lead(SERIAL).over(in_split).isNull()})
     )
 
     state = F.col("state")
     placed = lines.join(broadcast_if_small(_splits(lines)), list(SPLIT))
-    placed = placed.withColumn(RECORD_NO, F.col("offset") + F.col("starts")[state])
+    record_no = F.col("offset") + F.col("starts")[state]
     starts_inside = F.col("parity") != state
     ends_inside = starts_inside != (F.col("flips") == 1)
-    closed = F.concat(
-        F.when(starts_inside, '"').otherwise(""),
-        F.when(ends_inside, F.concat(line, F.lit('"'))).otherwise(without_carriage_return(line)),
-    )
-    fault = F.when((starts_inside | ends_inside) & split_fields(closed).isNull(), "Broken quoting")
-    require_well_formed(placed.withColumn(FAULT, _complaint(fault, line)))
-    return placed.where(starts_inside | ~line.isin("", "\r")).withColumns(
-        {"is_whole": ~starts_inside & ~ends_inside, "is_header": F.col(RECORD_NO) == F.col("header_no")}
+    return placed.where(starts_inside | ~line.isin("", "\r")).select(
+        *SPLIT,
+        SERIAL,
+        line,
+        record_no.alias(RECORD_NO),
+        (record_no == F.col("header_no")).alias("is_header"),
+        starts_inside.alias("starts_inside"),
+        ends_inside.alias("ends_inside"),
+        (~starts_inside & ~ends_inside).alias("is_whole"),
     )
 
 
 def _splits(lines: DataFrame) -> DataFrame:
     """Per split: the quoting `state` at its start, the `offset` of its record numbers, and its header's number."""
     in_file = Window.partitionBy(FILE)
+    # A split's last line holds its totals, and Parquet's statistics let the scan skip the pages without one.
     splits = checkpoint(
-        lines.groupBy(*SPLIT)
-        .agg(F.sum("flips").alias("flips"), F.max("starts").alias("starts"))
+        lines.where("ends_split")
+        .select(*SPLIT, (F.col("parity") + F.col("flips")).alias("flips"), "starts")
         .withColumn("state", ((F.sum("flips").over(in_file.orderBy(BLOCK)) - F.col("flips")) % 2).cast("int"))
         .withColumn("is_unclosed", F.sum("flips").over(in_file) % 2 == 1)
         .withColumn("started", F.col("starts")[F.col("state")])
@@ -123,9 +143,14 @@ def _splits(lines: DataFrame) -> DataFrame:
     return checkpoint(totals.select(*SPLIT, "state", offset.alias("offset"), header_no.alias("header_no")))
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The text of each `record`. Only the lines of those that span several are shuffled."""
-    whole = lines.where("is_whole").select(FILE, RECORD_NO, F.col("line").alias("record"))
+def _records(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """The text of each `record`, from the whole `lines` and the `parts` of longer ones. Only the parts are shuffled."""
+    whole = lines.where("is_whole").select(FILE, RECORD_NO, without_carriage_return(F.col("line")).alias("record"))
+    return whole.union(_joined(parts))
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """The text of each `record`, put together from its lines."""
     in_order = F.sort_array(F.collect_list(F.struct(BLOCK, SERIAL, "line")))["line"]
-    joined = lines.where("NOT is_whole").groupBy(FILE, RECORD_NO).agg(F.array_join(in_order, "\n").alias("record"))
-    return whole.union(joined).withColumn("record", without_carriage_return(F.col("record")))
+    joined = lines.groupBy(FILE, RECORD_NO).agg(F.array_join(in_order, "\n").alias("record"))
+    return joined.withColumn("record", without_carriage_return(F.col("record")))

@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from riskframe.operators.skew import MIN_HOT_ROWS_SETTING
 from tests import awkward
@@ -38,6 +38,29 @@ def tiny_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(MIN_HOT_ROWS_SETTING)
 
 
+@pytest.fixture
+def scans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> dict[str, list[str]]:
+    """For each path that actions read from now on, the filters that each of its scans hands to the files."""
+    found = {}
+
+    def recording(action):
+        def run(self, *args, **options):
+            df = self._df if isinstance(self, DataFrameWriter) else self
+            leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+                    path = leaf.relation().location().rootPaths().head().toUri().getPath()
+                    found.setdefault(path, []).append(leaf.metadata().apply("PushedFilters"))
+            return action(self, *args, **options)
+
+        return run
+
+    frame = type(spark.range(0))
+    for owner, name in ((frame, "collect"), (frame, "count"), (frame, "checkpoint"), (DataFrameWriter, "parquet")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return found
+
+
 def _data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)

@@ -43,6 +43,30 @@ def test_records_that_span_lines_and_splits_are_numbered_in_file_order(spark, tm
     assert_rows(split_rows(read_matrix(spark, str(tmp_path))).test, split_rows(in_splits).test)
 
 
+def test_files_are_read_once_and_their_lines_twice_in_full(spark, tmp_path, scans):
+    source = tmp_path / "in.csv"
+    source.write_text(HEADER + 't,"two\nlines",2018-11-15,1,0\nt,c,2018-11-15,2,0\n')
+    load_csv(spark, str(source), f"{tmp_path}/out")
+    of_files, of_lines, *_ = scans.values()
+    assert len(of_files) == 1
+    assert ["EqualTo(ends_split,true)" in pushed for pushed in of_lines] == [True, False, False]
+
+
+@pytest.mark.parametrize("split_bytes", ["7", "700"])
+def test_blank_repeated_and_short_records_load_wherever_a_split_ends(spark, tmp_path, small_splits, split_bytes):
+    spark.conf.set(SPLIT_BYTES, split_bytes)
+    header = '"a long\n\nname",note'
+    (tmp_path / "a.csv").write_bytes(("\n" * 20 + f'{header}\r\nx,y\nx,y\n,\n\r\nNA\n"\n\n",""""\n\n').encode())
+    (tmp_path / "b.csv").write_text("")
+    (tmp_path / "c.csv").write_text("\n\n")
+    (tmp_path / "d.csv").write_text(header)
+    (tmp_path / "e.csv").write_text(f'{header}\nx,"y\nz"')
+    table = read_matrix(spark, str(tmp_path))
+    records = [("x", "y"), ("x", "y"), (None, None), (None, None), ("\n\n", '"'), ("x", "y\nz")]
+    assert table.columns == ["row_no", "a long\n\nname", "note"]
+    assert_rows(table, [(number, *record) for number, record in enumerate(records)])
+
+
 def test_parquet_rows_and_loose_exports_are_numbered_in_file_order(spark, tmp_path, small_splits):
     spark.range(900, numPartitions=2).write.option("parquet.block.size", 500).parquet(f"{tmp_path}/table")
     assert_rows(read_matrix(spark, f"{tmp_path}/table"), zip(range(900), range(900)))
