load_plain_csv: parse records in code that the JVM compiles

Symptom: Splitting and typing the fields took half of the load's CPU time.
Evidence: Spark fused these steps into one method of 9,860 bytes, and the JVM only interprets methods of over 8,000. The stage took 51 CPU seconds for 2.2 million records.
Fix: The load job reads its input under compiled_code_only, as the other jobs with wide projections do.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1234 -> 1020 s, shuffle 2.35 -> 2.35 GB, spill 0.09 -> 0.00 GB, read 8.25 -> 5.58 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 6176 -> 3597 s, shuffle 14.07 -> 14.07 GB, spill 1.80 -> 1.75 GB, read 50.07 -> 34.08 GB, longest task 69 -> 31 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 1258 -> 1004 s, shuffle 2.31 -> 2.31 GB, spill 0.00 -> 0.08 GB, read 8.15 -> 5.53 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 369 -> 705 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import REQUIRED_COLUMNS, ROW_NO, require_columns
-from riskframe.execution import run_together
+from riskframe.execution import compiled_code_only, run_together
 from riskframe.operators.transactions import clean
 from riskframe.sources import exports, storage
 from riskframe.sources.numbering import numbered
@@ -20,7 +20,8 @@ def load_csv(
     become null or, with `strict_times`, stop the job. So do broken quoting and surplus fields.
     """
     storage.require_apart(spark, input_path, output_path)
-    raw = read_transactions(spark, input_path, time_format, strict_times)
+    with compiled_code_only(spark):
+        raw = read_transactions(spark, input_path, time_format, strict_times)
     require_columns(raw, REQUIRED_COLUMNS)
     return write_parquet(clean(raw), f"{output_path}/transactions")
 

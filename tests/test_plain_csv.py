@@ -8,9 +8,11 @@ from datetime import datetime
 import pytest
 
 from riskframe.columns import MissingColumnsError
+from riskframe.execution import METHOD_LIMIT_SETTING
 from riskframe.operators.sampling import split_rows
 from riskframe.plans.ingest import load_csv, load_exports
 from riskframe.plans.labels import label_transactions
+from riskframe.sources import tables
 from riskframe.sources.plain_csv import MalformedCsvError
 from riskframe.sources.tables import BadTimeError, read_matrix
 from tests.comparing import assert_rows
@@ -113,6 +115,20 @@ def test_other_time_formats_and_terse_numbers_load_and_strict_times_stop_a_job(s
             job(spark, str(source), output, time_format=pattern, strict_times=True)
 
 
+def test_records_are_parsed_by_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    stage, limits = tables.stage, []
+
+    def noting_the_limit(parsed):
+        limits.append(spark.conf.get(METHOD_LIMIT_SETTING))
+        return stage(parsed)
+
+    monkeypatch.setattr(tables, "stage", noting_the_limit)
+    (tmp_path / "in.csv").write_text(HEADER + "t,,,5.\n" * 2)
+    loaded = load_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out")
+    assert_rows(loaded, [(number, "t", None, None, 5.0, None) for number in range(2)])
+    assert limits == ["8000"] and spark.conf.get(METHOD_LIMIT_SETTING, None) is None
+
+
 def test_the_load_needs_the_transaction_columns(spark, tmp_path):
     (tmp_path / "in.csv").write_text("TransactionId,Value\nt,1\n")
     with pytest.raises(MissingColumnsError, match="customerid"):
