@@ -36,6 +36,14 @@ def test_no_slice_holds_a_large_share_even_of_tied_or_ownerless_rows(skewed):
     assert_rows(split.select("customerid"), [("hot",), (None,)])
 
 
+def test_only_the_rows_of_hot_groups_are_set_aside_and_cut(skewed):
+    sizes = skewed.groupBy("customerid").agg(F.count("*").alias("row_count"))
+    keep = ["customerid", "transactionstarttime", "row_no"]
+    slicing = Slicing.of(skewed, ["customerid"], behavior.history_order(), sizes, keep)
+    assert_same_tables(slicing.hot_rows, skewed.where("customerid = 'hot' OR customerid IS NULL").select(*keep))
+    assert slicing.assign(skewed).groupBy("customerid", SLICE).count().agg(F.max("count")).first()[0] < ROWS / 8
+
+
 def test_sliced_features_equal_a_plain_window(skewed):
     ordered = Window.partitionBy("customerid").orderBy("transactionstarttime", "row_no")
     elapsed = F.col("transactionstarttime") - F.lag("transactionstarttime").over(ordered)

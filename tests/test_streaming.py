@@ -154,6 +154,36 @@ def test_a_delivery_is_merged_once_even_from_another_location(spark, awkward_dat
     assert_rows(merged.drop("delivery_no"), query(spark, awkward_data).drop("origin"))
 
 
+@pytest.mark.parametrize(("sliced", "expected"), [(False, 2), (True, 3)])
+def test_a_merge_scans_its_rows_twice_and_once_more_for_hot_customers(
+    spark, awkward_data, request, scans, sliced, expected
+):
+    if sliced:
+        request.getfixturevalue("tiny_slices")
+    merged = features.behavior_incremental_merge(spark, awkward_data)
+    assert len(scans[location(awkward_data, "raw_transactions")]) == max(map(len, scans.values())) == expected
+    assert_matches_sql(merged, features.BEHAVIOR_INCREMENTAL_MERGE_SQL, awkward_data)
+
+
+def test_a_merge_takes_gaps_repeated_rows_and_an_empty_delivery(spark, output, tmp_path, tiny_slices):
+    schema = "row_no bigint, customerid string, transactionstarttime string, value double, productcategory string"
+    twice, ownerless = (1, "a", "2018-01-05", 1.0, "tv"), (2, None, "2018-01-01", 5.0, "tv")
+    history = [twice, twice, ownerless, (3, "a", None, 2.0, None), (4, "", "junk", None, None)]
+    for number, rows in enumerate([history, [], [(1, "a", "2018-01-02", 3.0, "tv"), ownerless]]):
+        source = awkward.write_table(tmp_path / f"{number}.parquet", schema, rows)
+        merged = incremental.merge_behavior(spark, source, output)
+    assert_rows(
+        merged,
+        [
+            (2, 1, "a", None, 1.0, 1),
+            (0, 1, "a", 3, -1.0, 1),
+            (0, 3, "a", None, 0.0, 2),
+            (0, 4, "", None, None, 1),
+            *((delivery_no, 2, None, None, None, None) for delivery_no in (0, 2)),
+        ],
+    )
+
+
 def test_a_small_batch_opens_only_the_files_of_its_bucket_and_months(spark, output):
     def arrivals(rows):
         schema = "row_no long, customerid string, transactionstarttime timestamp_ntz, productcategory string"
