@@ -5,6 +5,7 @@ import re
 import pytest
 
 from riskframe.models.trees import TreeEnsemble
+from riskframe.operators.behavior import with_behavior_features
 from riskframe.operators.evaluation import classification_metrics
 from riskframe.operators.features import with_unscaled_features
 from riskframe.queries import features, ingest, profiling, scoring, segments, training
@@ -95,6 +96,14 @@ def test_slicing_adds_one_scan_of_the_hot_customers_alone(spark, small_data, pla
     assert re.search(r"Filter .*xxhash64\(0, customerid#\d+, 42\) (IN|=)", plan.split("FileScan")[1])
 
 
+def test_successive_windows_over_a_customer_share_their_sort(spark, small_data, plan_of):
+    plan = plan_of(with_behavior_features(history(spark, small_data)))
+    all_rows, hot_rows, _ = plan.split("FileScan")
+    by_time, by_slice = r"Sort \[.*transactionstarttime", r"Sort \[.*_slice#\d+ ASC NULLS FIRST\]"
+    assert len(re.findall(by_time, all_rows)) == len(re.findall(by_time, hot_rows)) == 1
+    assert len(re.findall(by_slice, hot_rows)) == 1 and len(shuffles(hot_rows)) == 2
+
+
 def test_the_labelled_matrix_is_returned_without_running_its_join_again(spark, small_data, plan_of):
     plan = plan_of(segments.label_feature_matrix(spark, small_data))
     assert plan.count("FileScan") == 1 and "Join" not in plan
